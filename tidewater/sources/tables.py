@@ -16,16 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """Read table `name` of `data_dir` as a file stream.
 
     A streaming file source must be pointed at a folder, so the folder is
     watched with a glob that admits only this table's file(s).  The schema
-    is taken from the table itself, as a file stream needs it up front.
+    is `schema` when given (a DDL string or StructType; columns it leaves
+    out are not read), else the table's own, as a file stream needs it up
+    front.
     """
     path = table_path(data_dir, name)
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(schema if schema is not None else batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = batch.inputFiles()
