@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class PatternTokenizer:
@@ -83,7 +84,7 @@ def attach_side_file(spark: SparkSession, df: DataFrame, path: str,
     """
     spark.sparkContext.addFile(path)
     name = os.path.basename(path.rstrip("/"))
-    schema = df.schema.add(column, "bigint")
+    schema = StructType(df.schema.fields + [StructField(column, LongType(), False)])
 
     def per_task(batches):
         with open(SparkFiles.get(name), "rb") as handle:

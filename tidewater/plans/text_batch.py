@@ -13,7 +13,9 @@ from tidewater.functions import text as tokens
 from tidewater.operators import user_functions, words
 from tidewater.session import shared_dir
 from tidewater.sources import text as text_io
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming import word_merge
+from tidewater.streaming.runner import FiniteRun
 
 # Oracles in DuckDB's dialect over a view named text_lines.  The class
 # [\t\n\x0B\f\r ] is the six ASCII white-space characters.
@@ -167,3 +169,19 @@ def counted_text_write(spark: SparkSession, data_dir: str) -> DataFrame:
     counting; returns (rows_written)."""
     written = write_counted(_lines(spark, data_dir, "line"), shared_dir(spark, "counted-text"))
     return spark.createDataFrame([(written,)], "rows_written bigint")
+
+
+def incremental_word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals kept current by merging each arriving batch of files:
+    (word, total)."""
+    run = FiniteRun(spark, "incremental-word-count-merge")
+    root = f"{run.base}/table"
+    lines = read_table_stream(spark, data_dir, "text_lines").select("file_path", "line")
+    word_merge.start_word_merge(lines, root, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
+    return word_merge.current_totals(spark, root)
+
+
+def side_file_passthrough(spark: SparkSession, data_dir: str, side_file: str) -> DataFrame:
+    """Every line (line_id, line) with the line count of `side_file`, which
+    is shipped to the workers and read once per task."""
+    return user_functions.attach_side_file(spark, _lines(spark, data_dir, "line_id", "line"), side_file)
