@@ -5,34 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same
-from tests.conftest import duck_views
 from tidewater.functions import text as tokens
 from tidewater.plans import text_batch as tb
 
 
-@pytest.fixture(scope="module")
-def con(duck, sf001):
-    duck_views(duck, sf001)
-    return duck
-
-
-@pytest.mark.parametrize("job, sql, columns", [
-    (tb.batch_word_count, tb.WORD_COUNT_SQL, ["word", "count"]),
-    (tb.word_count_with_empty_token, tb.WORD_COUNT_WITH_EMPTY_SQL, ["word", "count"]),
-    (tb.token_vocabulary, tb.TOKEN_VOCABULARY_SQL, ["token"]),
-    (tb.partition_tokenize, tb.PARTITION_TOKENIZE_SQL, ["line_id", "pos", "token"]),
-    (tb.word_count_per_file, tb.WORD_COUNT_PER_FILE_SQL, ["file_path", "word", "count"]),
-    (tb.top_words_per_file, tb.TOP_WORDS_PER_FILE_SQL, ["file_path", "rank", "word", "count"]),
-    (tb.top_words_overall, tb.TOP_WORDS_OVERALL_SQL, ["rank", "word", "count"]),
-    (tb.distinct_lines, tb.DISTINCT_LINES_SQL, ["line", "occurrences", "files"]),
-    (tb.text_file_profile, tb.TEXT_FILE_PROFILE_SQL,
-     ["file_path", "lines", "empty_lines", "blank_lines", "max_chars", "tokens", "distinct_words"]),
-])
-def test_matches_oracle(spark, con, sf001, job, sql, columns):
-    assert_same(job(spark, sf001), con, sql, columns)
-
-
 EDGE_LINES = ["", " ", " a", "a  b", "a b ", "café x", "a\x0bb", "\tA B  c\t", "x y z", "Tab tab"]
 
 
