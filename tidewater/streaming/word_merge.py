@@ -10,7 +10,9 @@ cannot count a file twice.
 Both tables are versioned (`tidewater.sources.versioned`); version n of
 the totals is written before version n of the ledger, and the committed
 state is the ledger's latest version with the totals of the same number.
-A stop at any point therefore resumes from the last merged batch.
+Batch n builds on the state committed before n, so a stop at any point
+resumes from the last merged batch and a replayed batch rewrites the same
+version.
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ def ledger_root(root: str) -> str:
     return f"{root.rstrip('/')}/ledger"
 
 
-def current_totals(spark, root: str) -> DataFrame:
-    """The committed word totals."""
-    committed = versioned.latest_version(spark, ledger_root(root))
+def current_totals(spark, root: str, before: int | None = None) -> DataFrame:
+    """The committed word totals (as committed before batch `before`, if given)."""
+    committed = versioned.latest_version(spark, ledger_root(root), before)
     if committed is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.schema(TOTALS_SCHEMA).parquet(versioned.version_path(totals_root(root), committed))
@@ -46,10 +48,10 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, text_col: str = "lin
                 file_col: str = "file_path") -> None:
     """foreachBatch body: merge the files of one batch into the totals."""
     spark = batch.sparkSession
-    ledger = versioned.read_latest(spark, ledger_root(root), LEDGER_SCHEMA)
+    ledger = versioned.read_latest(spark, ledger_root(root), LEDGER_SCHEMA, before=batch_id)
     fresh = batch.join(ledger.select(F.col("file_path").alias(file_col)), file_col, "left_anti")
     counts = word_count(fresh.select(text_col), text_col).select("word", F.col("count").alias("total"))
-    merged = (current_totals(spark, root).unionByName(counts)
+    merged = (current_totals(spark, root, before=batch_id).unionByName(counts)
               .groupBy("word").agg(F.sum("total").alias("total")))
     versioned.write_version(merged, totals_root(root), batch_id)
     new_files = fresh.select(F.col(file_col).alias("file_path")).distinct() \
