@@ -8,6 +8,12 @@
   first row.
 * `count_rows` tallies rows across all tasks while passing them on, and is
   read after the action that consumed them (Spark's ``Observation``).
+* `vectorized` turns a pandas function into a Column function (Arrow
+  batches, no per-row calls), usable wherever an operator takes a Column.
+* `TokenTable` is a table function emitting one row per token, for user
+  code that yields any number of rows per input.
+* `window_reduce` folds each window with a user's binary Column function;
+  `window_apply` hands each (key, window) group to a pandas function.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -104,3 +110,63 @@ def count_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observatio
     """
     observation = Observation(f"count_{name}")
     return df.observe(observation, F.count(F.lit(1)).alias(name)), observation
+
+
+def vectorized(fn, return_type: str):
+    """A Column function from ``fn(pandas.Series, ...) -> pandas.Series``."""
+    return F.pandas_udf(fn, return_type)
+
+
+class TokenTable:
+    """Table function: one (pos, token) row per Java-style token of a text.
+
+    Register with ``F.udtf(TokenTable, returnType="pos int, token string")``
+    and call it in a lateral join.  Native `explode` over
+    `tidewater.functions.text` is faster; this is the shape for user code
+    that cannot be written as an expression.
+    """
+
+    def __init__(self):
+        import re
+        self._separator = re.compile("[^A-Za-z0-9_]+")
+        self._trailing = re.compile("[^A-Za-z0-9_]+\\Z")
+
+    def eval(self, text):
+        if text is None:
+            return
+        if text == "":
+            yield (1, "")
+            return
+        stripped = self._trailing.sub("", text)
+        if stripped == "":
+            return
+        for pos, token in enumerate(self._separator.split(stripped), 1):
+            yield (pos, token)
+
+
+def window_reduce(df: DataFrame, time_col: str, size: str, value: str, merge,
+                  keys: list[str] | None = None, name: str = "reduced") -> DataFrame:
+    """Fold the values of each (keys, window) in arrival order with
+    ``merge(acc, x) -> Column``.
+
+    Where a native aggregate exists (sum, max, ...) use it instead: it is
+    incremental.  This buffers the window's values, so it suits windows of
+    bounded size.
+    """
+    from tidewater.operators.windows import window_agg
+    order = [F.col(time_col)]
+    collected = window_agg(df, time_col, size,
+                           [F.sort_array(F.collect_list(F.struct(*order, F.col(value).alias("v")))).alias("_items")],
+                           keys)
+    values = F.transform("_items", lambda item: item["v"])
+    folded = F.aggregate(F.slice(values, 2, F.size(values)), F.element_at(values, 1), merge)
+    return collected.withColumn(name, folded).drop("_items")
+
+
+def window_apply(df: DataFrame, time_col: str, size: str, keys: list[str], fn, schema: str) -> DataFrame:
+    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` on every (keys,
+    window) group of a table; the group carries ``window_start`` and
+    ``window_end`` columns."""
+    windowed = df.withColumn("_w", F.window(time_col, size)).select(
+        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w")
+    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)

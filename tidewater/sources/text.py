@@ -66,3 +66,15 @@ def render_tuple(*cols: Column | str) -> Column:
     """Render fields as a tuple, ``(1,zs)``; a null field prints as ``null``."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("null")) for c in cols]
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+
+
+def console_lines(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows rendered as tuples, ``(1,zs)``, in one column ``line``, ready to
+    print with ``show`` or stream to the console sink."""
+    return df.select(render_tuple(*(cols or df.columns)).alias("line"))
+
+
+def start_console(stream: DataFrame, output_mode: str = "append", rows: int = 20):
+    """Print a stream's rows to standard output as they are emitted."""
+    return (stream.writeStream.format("console").outputMode(output_mode)
+            .option("numRows", str(rows)).option("truncate", "false").start())
