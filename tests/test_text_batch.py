@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import duck_views
 from tidewater.functions import text as tokens
 from tidewater.plans import text_batch as tb
 
@@ -50,6 +51,17 @@ def test_word_count_file_job(spark, tmp_path):
     assert sorted(parts[0].read_text().splitlines()) == ["hello 2", "me 1", "you 1"]
 
 
-def test_counted_text_write(spark, sf001, con):
+def test_counted_text_write(spark, sf001, duck):
+    duck_views(duck, sf001)
     got = tb.counted_text_write(spark, sf001).collect()[0].rows_written
-    assert got == con.execute("select count(*) from text_lines").fetchone()[0]
+    assert got == duck.execute("select count(*) from text_lines").fetchone()[0]
+
+
+def test_long_separator_runs_do_not_backtrack(spark):
+    # A made-up line with long separator runs in the middle and at the end.
+    line = "a" + " " * 5000 + "b" + "!" * 5000 + "c" + "\t" * 3000
+    df = spark.createDataFrame([(line,)], "s string")
+    got = df.select(tokens.words_with_empty("s"), tokens.socket_tokens("s"), tokens.word_tokens("s")).first()
+    assert got[0] == ["a", "b" + "!" * 5000 + "c"]
+    assert len(got[1]) == 5001 and got[1][0] == "a" and got[1][-1] == "b" + "!" * 5000 + "c"
+    assert got[2] == ["a", "b", "c"]

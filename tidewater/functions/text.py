@@ -24,30 +24,33 @@ from pyspark.sql import functions as F
 # form feed, carriage return and space.  No-break and other Unicode spaces
 # are deliberately not separators.
 ASCII_WHITESPACE = "[\\t\\n\\x0B\\f\\r ]"
-# One or more ASCII white-space characters.
+# Characters other than ASCII letters, ASCII digits and underscore (Java's
+# ASCII-only \\W): accented letters and CJK characters separate tokens.
+NON_WORD = "[^A-Za-z0-9_]"
+# One or more of them.
 WHITESPACE_RUN = ASCII_WHITESPACE + "+"
-# One or more characters other than ASCII letters, ASCII digits and underscore
-# (Java's ASCII-only \W+): accented letters and CJK characters separate tokens.
-NON_WORD_RUN = "[^A-Za-z0-9_]+"
+NON_WORD_RUN = NON_WORD + "+"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def java_split(text: Column | str, separator: str) -> Column:
-    """array<string> of the pieces Java's ``text.split(separator)`` returns.
+def java_split(text: Column | str, separator_class: str, runs: bool) -> Column:
+    """array<string> of the pieces Java's ``text.split(regex)`` returns,
+    where regex is `separator_class` (a single character class) alone or,
+    with `runs`, repeated.  A null input gives null.
 
-    `separator` is a regular expression matching one separator occurrence
-    (a single character class, or a run such as ``WHITESPACE_RUN``).
-    A null input gives null.
+    The trailing separators are removed with one flat ``class+\\z``; a
+    nested quantifier there would backtrack exponentially on long runs of
+    separators inside a line.
     """
     text = _col(text)
-    trailing = f"(?:{separator})+\\z"
-    stripped = F.regexp_replace(text, trailing, "")
+    stripped = F.regexp_replace(text, separator_class + "++\\z", "")
+    pattern = separator_class + ("+" if runs else "")
     return (F.when(text == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, separator)))
+            .otherwise(F.split(stripped, pattern)))
 
 
 def words(text: Column | str, lower: bool = True) -> Column:
@@ -62,15 +65,15 @@ def words(text: Column | str, lower: bool = True) -> Column:
 def words_with_empty(text: Column | str) -> Column:
     """Lower-cased words cut at runs of ASCII white space with Java's rules:
     an empty line and a leading separator each give one empty word."""
-    return java_split(F.lower(_col(text)), WHITESPACE_RUN)
+    return java_split(F.lower(_col(text)), ASCII_WHITESPACE, runs=True)
 
 
 def socket_tokens(text: Column | str) -> Column:
     """Tokens of the streaming word count: case kept, cut at every single
     ASCII white-space character, so adjacent separators give empty tokens."""
-    return java_split(_col(text), ASCII_WHITESPACE)
+    return java_split(_col(text), ASCII_WHITESPACE, runs=False)
 
 
 def word_tokens(text: Column | str) -> Column:
     """Case-sensitive tokens cut at runs of non-word characters (ASCII \\W+)."""
-    return java_split(_col(text), NON_WORD_RUN)
+    return java_split(_col(text), NON_WORD, runs=True)

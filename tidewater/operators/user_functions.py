@@ -32,12 +32,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 class PatternTokenizer:
     """Cuts text with Java ``String.split`` rules, on Arrow arrays.
 
-    The pattern is an RE2 expression for one separator occurrence.
+    `separator_class` is an RE2 character class; with `runs` a separator is
+    a run of such characters, else a single one.
     """
 
-    def __init__(self, separator: str):
-        self.separator = separator
-        self.trailing = f"(?:{separator})+\\z"
+    def __init__(self, separator_class: str, runs: bool = True):
+        self.separator = separator_class + ("+" if runs else "")
+        self.trailing = separator_class + "+\\z"
 
     def split(self, text: pa.Array) -> pa.ListArray:
         stripped = pc.replace_substring_regex(text, self.trailing, "")
@@ -48,13 +49,13 @@ class PatternTokenizer:
         return pc.if_else(only_separators, empty, pieces)
 
 
-# Separators of the case-sensitive vocabulary: runs of characters other
-# than ASCII letters, ASCII digits and underscore.
-NON_WORD_RUN_RE2 = "[^A-Za-z0-9_]+"
+# Separators of the case-sensitive vocabulary: characters other than
+# ASCII letters, ASCII digits and underscore (cut at runs of them).
+NON_WORD_RE2 = "[^A-Za-z0-9_]"
 
 
 def tokenize_partitions(df: DataFrame, id_col: str = "line_id", text_col: str = "line",
-                        separator: str = NON_WORD_RUN_RE2) -> DataFrame:
+                        separator_class: str = NON_WORD_RE2) -> DataFrame:
     """One row per token occurrence: (id, pos, token), pos 1-based per line.
 
     The tokenizer is built once per partition; each Arrow batch is cut in
@@ -63,7 +64,7 @@ def tokenize_partitions(df: DataFrame, id_col: str = "line_id", text_col: str =
     schema = f"{id_col} bigint, pos int, token string"
 
     def per_partition(batches):
-        tokenizer = PatternTokenizer(separator)
+        tokenizer = PatternTokenizer(separator_class, runs=True)
         for batch in batches:
             ids = batch.column(id_col)
             lists = tokenizer.split(batch.column(text_col))

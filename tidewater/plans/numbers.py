@@ -62,7 +62,8 @@ def _window_sum(stream: DataFrame) -> DataFrame:
 def incremental_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of valid integers per 5-second arrival window, under the key 1."""
     return run_finite(spark, read_table_stream(spark, data_dir, "number_lines"), _window_sum,
-                      "incremental-window-sum", time_col="arrived_at", end_values=END_VALUES)
+                      "incremental-window-sum", time_col="arrived_at", end_values=END_VALUES,
+                      single_batch=True)
 
 
 def _window_report(stream: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def _window_report(stream: DataFrame) -> DataFrame:
 def window_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per 5-second arrival window, with the printed report line."""
     return run_finite(spark, read_table_stream(spark, data_dir, "number_lines"), _window_report,
-                      "window-count-report", time_col="arrived_at", end_values=END_VALUES)
+                      "window-count-report", time_col="arrived_at", end_values=END_VALUES,
+                      single_batch=True)
 
 
 def number_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def _global_sum(stream: DataFrame) -> DataFrame:
 def ticks_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all values per global 2-second window."""
     return run_finite(spark, _stream(spark, data_dir), _global_sum, "ticks-window-sum",
-                      time_col="emitted_at")
+                      time_col="emitted_at", single_batch=True)
 
 
 def even_ticks_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def even_ticks_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         return _global_sum(routing.keep_even(stream, "value"))
     # The end-of-input row carries an even value so that it passes the filter.
     return run_finite(spark, _stream(spark, data_dir), job, "even-ticks-window-sum", time_col="emitted_at",
-                      end_values={"value": 0})
+                      end_values={"value": 0}, single_batch=True)
 
 
 def tick_union_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two independent subscriptions to the ticks stream, merged, summed
     per global 2-second window (every row counts twice)."""
     merged = routing.union_streams(_stream(spark, data_dir), _stream(spark, data_dir))
-    return run_finite(spark, merged, _global_sum, "tick-union-window-sum", time_col="emitted_at")
+    return run_finite(spark, merged, _global_sum, "tick-union-window-sum", time_col="emitted_at", single_batch=True)
 
 
 def ticks_keyed_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def ticks_keyed_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(stream):
         summed = windows.window_sum(stream, "emitted_at", "5 seconds", "value", keys=["source_id"])
         return summed.select("source_id", "window_start", "window_end", "total")
-    return run_finite(spark, _stream(spark, data_dir), job, "ticks-keyed-window-sum", time_col="emitted_at")
+    return run_finite(spark, _stream(spark, data_dir), job, "ticks-keyed-window-sum", time_col="emitted_at", single_batch=True)
 
 
 def ticks_sum_per_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 2-second window sliding by 1 second on arrival, and word, the
     number of tokens; every window emitted once when it closes."""
     return run_finite(spark, _stream(spark, data_dir), sliding_word_counts, "sliding-word-count",
-                      time_col="arrived_at")
+                      time_col="arrived_at", single_batch=True)
 
 
 def checkpointed_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,4 +158,4 @@ def processing_clock_word_count(spark: SparkSession, data_dir: str) -> DataFrame
     def job(stream):
         return processing_time_word_counts(stream, end_marker=END_OF_INPUT_TIME)
     return run_finite(spark, _stream(spark, data_dir), job, "processing-clock-word-count",
-                      time_col="arrived_at", set_watermark=False)
+                      time_col="arrived_at", set_watermark=False, single_batch=True)

@@ -16,6 +16,12 @@ care:
   column below the watermark operator, so the control row must pass the
   job's row filters to reach it: a job with filters supplies field values
   that do (`end_values`); other fields are null.
+* When every input is consumed in a single micro-batch (a file source
+  without per-trigger limits, run with ``availableNow``), the control row
+  may be written before the start instead: it joins the data's only
+  batch, where nothing is judged late yet, and the following no-data
+  batch emits every real window.  That saves a restart and two
+  micro-batches (`single_batch`).
 * The result must be exactly once.  The sink is a file sink with a
   checkpoint under the session's shared folder, so a restarted run neither
   loses nor repeats output; it is returned read back as a batch table.
@@ -77,7 +83,8 @@ def start_to_files(result: DataFrame, sink: str, checkpoint: str, output_mode: s
 def run_finite(spark: SparkSession, source: DataFrame, job: Callable[[DataFrame], DataFrame],
                name: str, time_col: str | None = None, delay: str = "0 seconds",
                output_mode: str = "append", run: FiniteRun | None = None,
-               set_watermark: bool = True, end_values: dict | None = None) -> DataFrame:
+               set_watermark: bool = True, end_values: dict | None = None,
+               single_batch: bool = False) -> DataFrame:
     """Run ``job(source)`` over all currently available input and return
     its complete output as a batch DataFrame.
 
@@ -86,7 +93,8 @@ def run_finite(spark: SparkSession, source: DataFrame, job: Callable[[DataFrame]
     closes every window, as described in the module docstring.  A job
     that derives its own time column passes ``set_watermark=False`` and
     declares the watermark itself; the control row still arrives with
-    `time_col` set to `END_OF_INPUT_TIME`.
+    `time_col` set to `END_OF_INPUT_TIME`.  Pass ``single_batch=True``
+    only when `source` delivers all its input in one micro-batch.
     """
     run = run or FiniteRun(spark, name)
     stream = source
@@ -95,8 +103,10 @@ def run_finite(spark: SparkSession, source: DataFrame, job: Callable[[DataFrame]
         if set_watermark:
             stream = stream.withWatermark(time_col, delay)
     result = job(stream)
+    if time_col and single_batch:
+        run.end_input(source.schema, time_col, end_values)
     start_to_files(result, run.sink, run.checkpoint, output_mode).awaitTermination()
-    if time_col:
+    if time_col and not single_batch:
         run.end_input(source.schema, time_col, end_values)
         start_to_files(result, run.sink, run.checkpoint, output_mode).awaitTermination()
     return spark.read.parquet(run.sink)
