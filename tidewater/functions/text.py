@@ -30,27 +30,45 @@ NON_WORD = "[^A-Za-z0-9_]"
 # One or more of them.
 WHITESPACE_RUN = ASCII_WHITESPACE + "+"
 NON_WORD_RUN = NON_WORD + "+"
+# The characters of ASCII_WHITESPACE, for rtrim.
+WHITESPACE_CHARS = "\t\n\x0b\f\r "
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def java_split(text: Column | str, separator_class: str, runs: bool) -> Column:
+def java_split(text: Column | str, separator_class: str, runs: bool,
+               trim_chars: str | None = None) -> Column:
     """array<string> of the pieces Java's ``text.split(regex)`` returns,
     where regex is `separator_class` (a single character class) alone or,
     with `runs`, repeated.  A null input gives null.
 
-    The trailing separators are removed with one flat ``class+\\z``; a
-    nested quantifier there would backtrack exponentially on long runs of
-    separators inside a line.
+    No regular expression is spent on the trailing separators:
+
+    * with `trim_chars` (the characters of the class), they are removed
+      with ``rtrim`` before splitting;
+    * otherwise (`runs` required) the line is split as it is; a trailing
+      separator run then leaves exactly one trailing empty piece, which is
+      dropped when the last character is a separator, and a line of
+      separators only, which splits into two empty pieces, gives none.
     """
     text = _col(text)
-    stripped = F.regexp_replace(text, separator_class + "++\\z", "")
     pattern = separator_class + ("+" if runs else "")
+    if trim_chars is not None:
+        stripped = F.rtrim(text, F.lit(trim_chars))
+        return (F.when(text == "", F.array(F.lit("")))
+                .when(stripped == "", F.array().cast("array<string>"))
+                .otherwise(F.split(stripped, pattern)))
+    if not runs:
+        raise ValueError("single-character separators need trim_chars")
+    pieces = F.split(text, pattern)
+    ends_with_separator = F.substring(text, -1, 1).rlike(separator_class)
+    only_separators = (F.size(pieces) == 2) & (F.element_at(pieces, 1) == "")
     return (F.when(text == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, pattern)))
+            .when(ends_with_separator & only_separators, F.array().cast("array<string>"))
+            .when(ends_with_separator, F.slice(pieces, 1, F.size(pieces) - 1))
+            .otherwise(pieces))
 
 
 def words(text: Column | str, lower: bool = True) -> Column:
@@ -65,13 +83,13 @@ def words(text: Column | str, lower: bool = True) -> Column:
 def words_with_empty(text: Column | str) -> Column:
     """Lower-cased words cut at runs of ASCII white space with Java's rules:
     an empty line and a leading separator each give one empty word."""
-    return java_split(F.lower(_col(text)), ASCII_WHITESPACE, runs=True)
+    return java_split(F.lower(_col(text)), ASCII_WHITESPACE, runs=True, trim_chars=WHITESPACE_CHARS)
 
 
 def socket_tokens(text: Column | str) -> Column:
     """Tokens of the streaming word count: case kept, cut at every single
     ASCII white-space character, so adjacent separators give empty tokens."""
-    return java_split(_col(text), ASCII_WHITESPACE, runs=False)
+    return java_split(_col(text), ASCII_WHITESPACE, runs=False, trim_chars=WHITESPACE_CHARS)
 
 
 def word_tokens(text: Column | str) -> Column:

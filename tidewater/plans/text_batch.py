@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text as tokens
 from tidewater.operators import user_functions, words
+from tidewater.operators.parallelism import spread
 from tidewater.session import shared_dir
 from tidewater.sources import text as text_io
 from tidewater.sources.tables import read_table, read_table_stream
@@ -103,9 +104,15 @@ def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines").select(*cols)
 
 
+def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Lines about to be tokenized, spread over all cores if the table is
+    stored in too few splits."""
+    return spread(_lines(spark, data_dir, *cols))
+
+
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased words cut at runs of ASCII white space, counted: (word, count)."""
-    return words.word_count(_lines(spark, data_dir, "line"))
+    return words.word_count(_text(spark, data_dir, "line"))
 
 
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -118,22 +125,22 @@ def word_count_files(spark: SparkSession, input_path: str, output_path: str) ->
 def word_count_with_empty_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count that also counts the empty word of empty lines and of
     lines starting with white space."""
-    return words.word_count(_lines(spark, data_dir, "line"), tokenizer=tokens.words_with_empty)
+    return words.word_count(_text(spark, data_dir, "line"), tokenizer=tokens.words_with_empty)
 
 
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct case-sensitive tokens cut at runs of non-word characters."""
-    return words.vocabulary(_lines(spark, data_dir, "line"))
+    return words.vocabulary(_text(spark, data_dir, "line"))
 
 
 def partition_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence (line_id, pos, token), cut per partition."""
-    return user_functions.tokenize_partitions(_lines(spark, data_dir, "line_id", "line"))
+    return user_functions.tokenize_partitions(_text(spark, data_dir, "line_id", "line"))
 
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """(file_path, word, count) for every word of every file."""
-    return words.word_count(_lines(spark, data_dir, "file_path", "line"), by=["file_path"])
+    return words.word_count(_text(spark, data_dir, "file_path", "line"), by=["file_path"])
 
 
 def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -153,7 +160,7 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file quality profile of the text input."""
-    return words.file_profile(_lines(spark, data_dir, "file_path", "line"))
+    return words.file_profile(_text(spark, data_dir, "file_path", "line"))
 
 
 def write_counted(df: DataFrame, path: str, text_col: str = "line") -> int:

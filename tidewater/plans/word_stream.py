@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import words
 from tidewater.operators import sketches, windows
+from tidewater.operators.parallelism import spread
 from tidewater.operators.words import top_words
 from tidewater.session import shared_dir
 from tidewater.sources import kv_list
@@ -57,7 +58,7 @@ FROM tokens GROUP BY 1"""
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_stream(spark, data_dir, "word_lines")
+    return spread(read_table_stream(spark, data_dir, "word_lines"))
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def word_list_push(spark: SparkSession, data_dir: str, list_key: str = "l_words"
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "word_lines").select("arrived_at", "line")
+    lines = spread(read_table(spark, data_dir, "word_lines").select("arrived_at", "line"))
     return lines.select("arrived_at", F.explode(words(F.col("line"))).alias("word"))
 
 
