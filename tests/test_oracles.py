@@ -74,3 +74,19 @@ def test_job_matches_oracle(spark, duck, data_root, dataset, job, sql):
     data_dir = f"{data_root}/{dataset}"
     duck_views(duck, data_dir)
     assert_same(job(spark, data_dir), duck, sql)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (event_time.event_time_window_summary, event_time.EVENT_TIME_WINDOW_SUMMARY_SQL),
+    (event_time.watermark_trace, event_time.WATERMARK_TRACE_SQL),
+    (numbers.window_count_report, numbers.WINDOW_COUNT_REPORT_SQL),
+    (word_stream.top_words_per_hour, word_stream.TOP_WORDS_PER_HOUR_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_reports_print_utc_in_any_session_zone(spark, duck, sf001, job, sql):
+    duck_views(duck, sf001)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, sf001), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -32,7 +32,7 @@ from tidewater.operators.running import prior_max
 
 WINDOW_MS = 3000
 DELAY_MS = 10000
-# Print format of event times and window bounds (UTC in the jobs' sessions).
+# Print format of event times and window bounds, in UTC.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
@@ -58,7 +58,10 @@ def window_start_ms(event_ms: Column, size_ms: int) -> Column:
 
 
 def format_millis(millis: Column) -> Column:
-    return F.date_format(F.timestamp_millis(millis), TIME_FORMAT)
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, whatever
+    the session time zone (``date_format`` prints in the session zone, so
+    the instant is shifted by that zone's offset first)."""
+    return F.date_format(F.to_utc_timestamp(F.timestamp_millis(millis), F.current_timezone()), TIME_FORMAT)
 
 
 def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,

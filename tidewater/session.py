@@ -10,11 +10,13 @@ and no web UI.
 Streaming runs, staged files and lineage cuts need a folder that every
 executor can reach.  `shared_dir` takes it from the session's checkpoint
 directory (`spark.checkpoint.dir`), which a cluster points at shared
-storage; the package never falls back to a machine-local folder.
+storage.  Only a local-mode session (one machine, nothing to lose) without
+one gets a fresh scratch folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 
     Reads `spark.checkpoint.dir` (or the directory set through
-    `SparkContext.setCheckpointDir`).  Raises when neither is set, because
-    a streaming checkpoint in a machine-local folder would not survive the
+    `SparkContext.setCheckpointDir`).  When neither is set, a local-mode
+    session gets a scratch folder; any other session raises, because a
+    streaming checkpoint in a machine-local folder would not survive the
     loss of that machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -60,6 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared checkpoint folder: set spark.checkpoint.dir "
         "(or call SparkContext.setCheckpointDir) to a path all executors reach")
