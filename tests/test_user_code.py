@@ -122,8 +122,8 @@ class RecordingSource(generators.CountingSource):
 def test_lifecycle_source_releases_every_instance(spark, tmp_path):
     folder = tmp_path / "hooks"
     folder.mkdir()
-    spark.dataSource.register(RecordingSource)
-    stream = (spark.readStream.format("recording_counting").option("instances", "2")
+    name = generators.register_counting_source(spark, RecordingSource)
+    stream = (spark.readStream.format(name).option("instances", "2")
               .option("rowsPerBatch", "4").option("folder", str(folder)).load())
     query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
              .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 
 def _fold(counters: pd.Series, k: int) -> pd.Series:
     if len(counters) <= k:
@@ -34,6 +36,7 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
     """(item, count) summaries of `column`, one per partition, each with at
     most k entries whose counts underestimate the partition's true counts
     by at most (partition rows) / (k + 1)."""
+    ship_package(df.sparkSession)
 
     def per_partition(batches):
         counters = pd.Series(dtype="int64")

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.session import ship_package
+
 
 class PatternTokenizer:
     """Cuts text with Java ``String.split`` rules, on Arrow arrays.
@@ -62,6 +64,7 @@ def tokenize_partitions(df: DataFrame, id_col: str = "line_id", text_col: str =
     one vectorised call.
     """
     schema = f"{id_col} bigint, pos int, token string"
+    ship_package(df.sparkSession)
 
     def per_partition(batches):
         tokenizer = PatternTokenizer(separator_class, runs=True)
@@ -89,6 +92,7 @@ def attach_side_file(spark: SparkSession, df: DataFrame, path: str,
     its base name (the name Spark registers it under); each task loads it
     once, before processing its first batch.
     """
+    ship_package(spark)
     spark.sparkContext.addFile(path)
     name = os.path.basename(path.rstrip("/"))
     schema = StructType(df.schema.fields + [StructField(column, LongType(), False)])

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tidewater.session import ship_package
+
 
 def _replicate(df: DataFrame, instances: int) -> DataFrame:
     if instances <= 1:
@@ -109,3 +111,12 @@ class CountingSource(DataSource):
         options = dict(self.options)
         options["_source"] = self
         return CountingReader(options)
+
+
+def register_counting_source(spark: SparkSession, source: type[CountingSource] = CountingSource) -> str:
+    """Register `source` (a `CountingSource` or a subclass) with `spark`
+    and make this package importable by its readers; returns the format
+    name to use with ``readStream.format``."""
+    ship_package(spark)
+    spark.dataSource.register(source)
+    return source.name()

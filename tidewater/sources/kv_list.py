@@ -25,6 +25,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ship_package
+
 
 class FileListClient:
     """A list client that records every push as a JSON line.
@@ -59,6 +61,7 @@ def file_list_client_factory(folder: str) -> Callable[[int, int], FileListClient
 def push_lists(batch: DataFrame, batch_id: int, key_col: str, value_col: str, order: list[str],
                client_factory: Callable[[int, int], object]) -> None:
     """Prepend each row's value to the list named by its key, in `order`."""
+    ship_package(batch.sparkSession)
     rows = (batch.where(F.col(value_col).isNotNull())
             .select(F.col(key_col).alias("k"), F.col(value_col).alias("v"), *order)
             .repartition("k").sortWithinPartitions("k", *order))
