@@ -196,3 +196,30 @@ def test_sliding_counts_on_a_table(spark):
     lines = spark.createDataFrame([(1, at_ms(500), "a\tb"), (2, at_ms(600), None)], LINES_SCHEMA)
     got = sorted((r.word, r["count"]) for r in sliding_word_counts(lines).collect())
     assert got == [("a", 1), ("a", 1), ("b", 1), ("b", 1)]
+
+
+def test_event_time_job_is_exact_whatever_the_batching(spark, tmp_path):
+    from tidewater.streaming import event_time_job
+    folder = str(tmp_path / "in")
+    run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
+    root = str(tmp_path / "state")
+    rows = _timed_rows(LATE_FILES)
+    rows.append((99, at_ms(200000), "not a record"))
+    offset = 0
+    for i, times in enumerate(LATE_FILES):
+        chunk = rows[offset:offset + len(times)] + ([rows[-1]] if i == 0 else [])
+        offset += len(times)
+        drop_file(spark, folder, chunk)
+        lines = spark.readStream.schema(LINES_SCHEMA).parquet(folder)
+        event_time_job.start(lines, root, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
+        if i == 1:
+            emitted = sorted(r.window_start_ms for r in spark.read.parquet(f"{root}/emitted/*").collect())
+            assert emitted == [0]
+    event_time_job.close_all(spark, root)
+    got = sorted((int(r.window_start.timestamp() * 1000), r["count"], r.report)
+                 for r in event_time_job.emitted_windows(spark, root).collect())
+    assert [(s, c) for s, c, _ in got] == [(0, 2), (3000, 2), (12000, 1), (30000, 1)]
+    assert got[0][2] == "(k),2,1970-01-01 00:00:01.000,1970-01-01 00:00:02.000,1970-01-01 00:00:00.000,1970-01-01 00:00:03.000"
+    late = event_time_job.late_records(spark, root).collect()
+    assert [(r.event_ms, r.watermark_ms) for r in late] == [(500, 4500)]
+    assert [r.line for r in event_time_job.rejected_lines(spark, root).collect()] == ["not a record"]

@@ -65,17 +65,20 @@ def format_millis(millis: Column) -> Column:
 
 
 def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-           buckets: int | None = None) -> DataFrame:
+           buckets: int | None = None, carried_max: int | None = None) -> DataFrame:
     """Judge every valid record in arrival order (arrived_at, seq).
 
     Returns one row per distinct delivery with ``copies`` (how many times
     it was delivered) and: ``window_start_ms``, ``watermark_ms`` (in force
     before the record), ``max_ms`` (largest event time including the
-    record, from 0), ``dropped``.
+    record, from 0), ``dropped``.  `carried_max` is the largest event time
+    of records that arrived before `records` (a stream's earlier batches).
     """
     deliveries = records.groupBy("arrived_at", "seq", "key", "event_ms").agg(
         F.count(F.lit(1)).alias("copies"))
     judged = prior_max(deliveries, ["arrived_at", "seq"], "event_ms", "_prior", buckets)
+    if carried_max is not None:
+        judged = judged.withColumn("_prior", F.greatest("_prior", F.lit(carried_max).cast("bigint")))
     start = window_start_ms(F.col("event_ms"), size_ms)
     watermark = F.greatest(F.coalesce("_prior", F.lit(0)), F.lit(0)) - F.lit(delay_ms)
     return judged.select(
@@ -91,13 +94,22 @@ def each_copy(df: DataFrame) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy")
 
 
+def accepted_windows(judged: DataFrame) -> DataFrame:
+    """(key, window_start_ms, count, earliest_ms, latest_ms) of accepted records."""
+    return judged.where(~F.col("dropped")).groupBy("key", "window_start_ms").agg(
+        F.sum("copies").alias("count"), F.min("event_ms").alias("earliest_ms"),
+        F.max("event_ms").alias("latest_ms"))
+
+
 def window_summary(judged: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per (key, window) of accepted records: bounds, count, earliest,
     latest and the printed report ``(key),count,earliest,latest,start,end``."""
-    accepted = judged.where(~F.col("dropped"))
-    summary = accepted.groupBy("key", "window_start_ms").agg(
-        F.sum("copies").alias("count"), F.min("event_ms").alias("earliest_ms"),
-        F.max("event_ms").alias("latest_ms"))
+    return format_windows(accepted_windows(judged), size_ms)
+
+
+def format_windows(summary: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Window rows (key, window_start_ms, count, earliest_ms, latest_ms)
+    with timestamps and the printed report."""
     end_ms = F.col("window_start_ms") + F.lit(size_ms)
     report = F.concat_ws(",", F.concat(F.lit("("), F.col("key"), F.lit(")")), F.col("count").cast("string"),
                          format_millis(F.col("earliest_ms")), format_millis(F.col("latest_ms")),

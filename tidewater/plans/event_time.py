@@ -2,9 +2,12 @@
 lines for the event-time window job with a 10-second watermark and
 3-second windows, its late-data audits, and per-key and per-hour metrics.
 
-The window jobs judge every record against the watermark in force when
-it arrived (`tidewater.operators.event_time.replay`), so their output is
-exactly what a per-record watermark gives, whatever the batching.
+Every record is judged against the watermark in force when it arrived,
+so the output is exactly what a per-record watermark gives, whatever the
+batching.  The window summary and the late-record audit run the live
+stream job (`tidewater.streaming.event_time_job`) over the table; the
+other reports replay arrival order in batch
+(`tidewater.operators.event_time.replay`).
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import event_time, quarantine, windows
 from tidewater.session import shared_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming import event_time_job
+from tidewater.streaming.runner import FiniteRun
 
 # DuckDB oracles over a view timed_lines.  JUDGED_SQL parses the lines and
 # applies the per-record watermark rule along arrival order.
@@ -76,10 +81,22 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_time.replay(event_time.valid_records(_lines(spark, data_dir)))
 
 
+def run_event_time_job(spark: SparkSession, data_dir: str) -> str:
+    """Run the event-time stream job over timed_lines to the end of input;
+    returns the folder of its state and output tables."""
+    run = FiniteRun(spark, "event-time-job")
+    root = f"{run.base}/state"
+    lines = read_table_stream(spark, data_dir, "timed_lines")
+    event_time_job.start(lines, root, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
+    event_time_job.close_all(spark, root)
+    return root
+
+
 def event_time_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 3-second event-time window of accepted records: bounds,
-    count, earliest, latest and the printed report."""
-    return event_time.window_summary(_judged(spark, data_dir))
+    count, earliest, latest and the printed report, as emitted by the
+    stream job."""
+    return event_time_job.emitted_windows(spark, run_event_time_job(spark, data_dir))
 
 
 def event_time_window_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +111,9 @@ def event_time_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record dropped as late, with the watermark it missed, written
-    to a side table under the shared folder; returns that table."""
-    late = event_time.late_records(_judged(spark, data_dir))
-    return quarantine.write_quarantine(spark, late, shared_dir(spark, "late-records"))
+    """Every record the stream job dropped as late, with the watermark it
+    missed, from the side table the job routes them to."""
+    return event_time_job.late_records(spark, run_event_time_job(spark, data_dir))
 
 
 def late_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

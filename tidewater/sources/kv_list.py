@@ -31,15 +31,20 @@ from tidewater.session import ship_package
 class FileListClient:
     """A list client that records every push as a JSON line.
 
-    One file per writer task and batch, under `folder`.  Each record holds
-    the list key, the value, the batch id and the push's index within its
-    task.  The folder must be reachable from every executor.
+    One file per batch and writer partition, under `folder`.  Each record
+    holds the list key, the value, the batch id and the push's index within
+    its task.  The file is written under a temporary name and renamed into
+    place on close, so a retried task or a replayed batch replaces its
+    earlier attempt instead of adding to it.  The folder must be reachable
+    from every executor.
     """
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
         os.makedirs(folder, exist_ok=True)
-        name = f"batch-{batch_id:09d}-part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl"
-        self._handle = open(os.path.join(folder, name), "w", encoding="utf-8")
+        name = f"batch-{batch_id:09d}-part-{partition_id:05d}.jsonl"
+        self._final = os.path.join(folder, name)
+        self._partial = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
+        self._handle = open(self._partial, "w", encoding="utf-8")
         self._batch_id = batch_id
         self._index = 0
 
@@ -50,6 +55,12 @@ class FileListClient:
 
     def close(self) -> None:
         self._handle.close()
+        os.replace(self._partial, self._final)
+
+    def abort(self) -> None:
+        """Drop this attempt's partial file (a failed task)."""
+        self._handle.close()
+        os.remove(self._partial)
 
 
 def file_list_client_factory(folder: str) -> Callable[[int, int], FileListClient]:
@@ -74,6 +85,11 @@ def push_lists(batch: DataFrame, batch_id: int, key_col: str, value_col: str, or
                 if client is None:
                     client = client_factory(batch_id, TaskContext.get().partitionId())
                 client.lpush(row["k"], row["v"])
+        except BaseException:
+            if client is not None and hasattr(client, "abort"):
+                client.abort()
+                client = None
+            raise
         finally:
             if client is not None:
                 client.close()
