@@ -11,7 +11,6 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.functions import text as tokens
 from tidewater.plans import event_time, keyed, word_stream

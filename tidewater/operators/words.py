@@ -8,10 +8,11 @@ task and never concentrates in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tokens
+from tidewater.operators import ranking
 
 
 def explode_tokens(df: DataFrame, tokens_col: Column, keep: list[str] | None = None,
@@ -29,29 +30,14 @@ def word_count(df: DataFrame, text_col: str = "line", tokenizer=tokens.words,
     return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(count_name))
 
 
-def rank_top(df: DataFrame, n: int, order: list[Column], by: list[str] | None = None,
-             rank_name: str = "rank") -> DataFrame:
-    """Keep the first `n` rows per group of `by` (or overall) under `order`.
-
-    Per group this is a ``row_number`` window that Spark plans as a
-    ``WindowGroupLimit``: each task keeps only its best `n` rows per group
-    before the shuffle, so a huge group never travels whole.  Without
-    groups it is ``orderBy().limit()``, planned as ``TakeOrderedAndProject``
-    (a per-task top-n followed by a merge of n rows per task).
-    """
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return (df.withColumn(rank_name, F.row_number().over(w))
-                .where(F.col(rank_name) <= n))
-    top = df.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    # The window runs over at most n rows, after the limit.
-    return top.withColumn(rank_name, F.row_number().over(w))
-
-
 def top_words(counts: DataFrame, n: int, by: list[str] | None = None) -> DataFrame:
-    """Rank words by count descending, then word ascending (code points)."""
-    ranked = rank_top(counts, n, [F.col("count").desc(), F.col("word").asc()], by=by)
+    """The n first words per group of `by` (or overall), ranked by count
+    descending, then word ascending (code points)."""
+    order = [F.col("count").desc(), F.col("word").asc()]
+    if by:
+        ranked = ranking.first_n_per_group(counts, n, by, order, rank_name="rank")
+    else:
+        ranked = ranking.top_n(counts, n, order)
     return ranked.select(*(by or []), F.col("rank").cast("int"), "word", "count")
 
 

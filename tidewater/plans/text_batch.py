@@ -7,7 +7,6 @@ Spark expressions with partial aggregation before every shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.functions import text as tokens
 from tidewater.operators import user_functions, words
