@@ -213,7 +213,8 @@ def test_event_time_job_is_exact_whatever_the_batching(spark, tmp_path):
         lines = spark.readStream.schema(LINES_SCHEMA).parquet(folder)
         event_time_job.start(lines, root, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
         if i == 1:
-            emitted = sorted(r.window_start_ms for r in spark.read.parquet(f"{root}/emitted/*").collect())
+            emitted = sorted(int(r.window_start.timestamp() * 1000)
+                             for r in event_time_job.emitted_windows(spark, root).collect())
             assert emitted == [0]
     event_time_job.close_all(spark, root)
     got = sorted((int(r.window_start.timestamp() * 1000), r["count"], r.report)

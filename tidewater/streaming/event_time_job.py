@@ -15,7 +15,8 @@ the per-record rule instead, whatever the batching: it runs in
    once, and keeps the rest open.
 
 State lives in versioned tables under `root` (`tidewater.sources.versioned`):
-``open``, ``emitted``, ``late``, ``rejected`` and ``clock``.  Version n of
+``windows`` (partitioned by ``closed``: emitted in this batch, or still
+open), ``late``, ``rejected`` and ``clock``.  Version n of
 each is written by batch n, the clock last, so the committed state is the
 latest clock version and batch n always builds on the state committed
 before it; a replayed batch rewrites the same versions.  `close_all`
@@ -32,6 +33,7 @@ from tidewater.operators import event_time
 from tidewater.sources import versioned
 
 WINDOWS_SCHEMA = "key string, window_start_ms bigint, count bigint, earliest_ms bigint, latest_ms bigint"
+STORED_WINDOWS_SCHEMA = WINDOWS_SCHEMA + ", closed boolean"
 LATE_SCHEMA = "seq bigint, key string, event_ms bigint, window_start timestamp, watermark_ms bigint"
 REJECTED_SCHEMA = "seq bigint, arrived_at timestamp, line string"
 CLOCK_SCHEMA = "max_ms bigint"
@@ -51,6 +53,11 @@ def _at(spark: SparkSession, root: str, name: str, version: int | None, schema:
     return spark.read.schema(schema).parquet(versioned.version_path(_path(root, name), version))
 
 
+def _windows(spark: SparkSession, root: str, version: int | None, closed: bool) -> DataFrame:
+    stored = _at(spark, root, "windows", version, STORED_WINDOWS_SCHEMA)
+    return stored.where(F.col("closed") == F.lit(closed)).drop("closed")
+
+
 def _carried_max(spark: SparkSession, root: str, version: int | None) -> int | None:
     row = _at(spark, root, "clock", version, CLOCK_SCHEMA).first()
     return None if row is None else row[0]
@@ -69,7 +76,7 @@ def judge_batch(batch: DataFrame, batch_id: int, root: str, size_ms: int = event
         batch_max = judged.agg(F.max("event_ms")).first()[0]
         highest = max(v for v in (carried, batch_max, 0) if v is not None)
         watermark = highest - delay_ms
-        merged = (_at(spark, root, "open", before, WINDOWS_SCHEMA)
+        merged = (_windows(spark, root, before, closed=False)
                   .unionByName(event_time.accepted_windows(judged))
                   .groupBy("key", "window_start_ms").agg(
                       F.sum("count").alias("count"), F.min("earliest_ms").alias("earliest_ms"),
@@ -77,8 +84,8 @@ def judge_batch(batch: DataFrame, batch_id: int, root: str, size_ms: int = event
         closes = F.lit(True) if final else (F.col("window_start_ms") + F.lit(size_ms - 1) <= F.lit(watermark))
         versioned.write_version(event_time.late_records(judged), _path(root, "late"), batch_id)
         versioned.write_version(event_time.invalid_lines(lines), _path(root, "rejected"), batch_id)
-        versioned.write_version(merged.where(closes), _path(root, "emitted"), batch_id)
-        versioned.write_version(merged.where(~closes), _path(root, "open"), batch_id)
+        versioned.write_version(merged.withColumn("closed", closes), _path(root, "windows"), batch_id,
+                                partition_by=["closed"])
         clock = spark.createDataFrame([(highest if (carried is not None or batch_max is not None) else None,)],
                                       CLOCK_SCHEMA)
         versioned.write_version(clock, _path(root, "clock"), batch_id)
@@ -93,11 +100,16 @@ def start(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = N
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def close_all(spark: SparkSession, root: str, schema: str = REJECTED_SCHEMA) -> None:
-    """End of input: emit every window still open."""
+def close_all(spark: SparkSession, root: str) -> None:
+    """End of input: emit every window still open, as one more batch with
+    no records (nothing to judge, so the open windows move to the output)."""
     last = committed_version(spark, root)
     batch_id = 0 if last is None else last + 1
-    judge_batch(spark.createDataFrame([], schema), batch_id, root, final=True)
+    closing = _windows(spark, root, last, closed=False).withColumn("closed", F.lit(True))
+    versioned.write_version(closing, _path(root, "windows"), batch_id, partition_by=["closed"])
+    versioned.write_version(spark.createDataFrame([], LATE_SCHEMA), _path(root, "late"), batch_id)
+    versioned.write_version(spark.createDataFrame([], REJECTED_SCHEMA), _path(root, "rejected"), batch_id)
+    versioned.write_version(_at(spark, root, "clock", last, CLOCK_SCHEMA), _path(root, "clock"), batch_id)
 
 
 def _committed_union(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -111,7 +123,12 @@ def _committed_union(spark: SparkSession, root: str, name: str, schema: str) ->
 
 def emitted_windows(spark: SparkSession, root: str, size_ms: int = event_time.WINDOW_MS) -> DataFrame:
     """Every window the job has emitted, with bounds and the printed report."""
-    return event_time.format_windows(_committed_union(spark, root, "emitted", WINDOWS_SCHEMA), size_ms)
+    committed = versioned.versions(spark, _path(root, "clock"))
+    closed = versioned.existing(spark, [f"{versioned.version_path(_path(root, 'windows'), v)}/closed=true"
+                                        for v in committed])
+    stored = (spark.read.schema(WINDOWS_SCHEMA).parquet(*closed) if closed
+              else spark.createDataFrame([], WINDOWS_SCHEMA))
+    return event_time.format_windows(stored, size_ms)
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
