@@ -8,6 +8,8 @@ set aside rather than failing the job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming.runner import run_finite
 
+LOG = logging.getLogger(__name__)
+
 # DuckDB oracles over a view number_lines.  VALID_NUMBERS_SQL keeps the
 # lines that parse; the class [ \t] is space and tab.
 VALID_NUMBERS_SQL = r"""
@@ -82,7 +86,10 @@ def window_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose line is null or not a 32-bit integer, written to a
-    quarantine table; returns that table."""
+    quarantine table while they are counted; returns that table."""
     lines = read_table(spark, data_dir, "number_lines").select("seq", "arrived_at", "line")
     bad = lines.where(trimmed_strict_int("line").isNull())
-    return quarantine.write_quarantine(spark, bad, shared_dir(spark, "number-quarantine"))
+    counts: dict = {}
+    table = quarantine.write_quarantine(spark, bad, shared_dir(spark, "number-quarantine"), counts)
+    LOG.info("number_line_quarantine: %d rows rejected", counts["rejected"])
+    return table
