@@ -38,6 +38,7 @@ CASES = [
     (ticks.even_ticks_window_sum, ticks.EVEN_TICKS_WINDOW_SUM_SQL),
     (ticks.tick_union_window_sum, ticks.TICK_UNION_WINDOW_SUM_SQL),
     (ticks.ticks_keyed_window_sum, ticks.TICKS_KEYED_WINDOW_SUM_SQL),
+    (ticks.replicated_ticks_window_sum, ticks.REPLICATED_TICKS_WINDOW_SUM_SQL),
     (ticks.ticks_sum_per_source, ticks.TICKS_SUM_PER_SOURCE_SQL),
     (ticks.tick_sequence_gap_report, ticks.TICK_SEQUENCE_GAP_REPORT_SQL),
     (ticks.parity_split_select, ticks.PARITY_SPLIT_SELECT_SQL),

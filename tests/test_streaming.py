@@ -224,3 +224,16 @@ def test_event_time_job_is_exact_whatever_the_batching(spark, tmp_path):
     late = event_time_job.late_records(spark, root).collect()
     assert [(r.event_ms, r.watermark_ms) for r in late] == [(500, 4500)]
     assert [r.line for r in event_time_job.rejected_lines(spark, root).collect()] == ["not a record"]
+
+
+def test_text_folder_as_a_line_stream(spark, tmp_path):
+    from tidewater.sources.text import read_lines_stream
+    folder = tmp_path / "socket"
+    folder.mkdir()
+    # Made-up lines as typed into a socket, landed as text files.
+    (folder / "part-1.txt").write_text("a b c a\n")
+    (folder / "part-2.txt").write_text("a  c\n\n")
+    lines = read_lines_stream(spark, str(folder))
+    run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
+    got = run_finite(spark, lines, lambda s: s.select(F.explode(F.split("line", " ")).alias("w")), "t", run=run)
+    assert sorted(r.w for r in got.collect()) == ["", "", "a", "a", "a", "b", "c", "c"]

@@ -24,6 +24,7 @@ FROM ticks GROUP BY 1, 2"""
 EVEN_TICKS_WINDOW_SUM_SQL = TICKS_WINDOW_SUM_SQL.replace("FROM ticks", "FROM ticks WHERE value % 2 = 0")
 TICK_UNION_WINDOW_SUM_SQL = TICKS_WINDOW_SUM_SQL.replace(
     "FROM ticks", "FROM (SELECT * FROM ticks UNION ALL SELECT * FROM ticks)")
+REPLICATED_TICKS_WINDOW_SUM_SQL = TICKS_WINDOW_SUM_SQL.replace("sum(value)::BIGINT", "(2 * sum(value))::BIGINT")
 TICKS_KEYED_WINDOW_SUM_SQL = """
 SELECT source_id, to_timestamp((epoch_us(emitted_at) // 5000000) * 5) AS window_start,
        to_timestamp((epoch_us(emitted_at) // 5000000) * 5 + 5) AS window_end,
@@ -74,6 +75,20 @@ def tick_union_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_finite(spark, merged, _global_sum, "tick-union-window-sum", time_col="emitted_at", single_batch=True)
 
 
+def replicated_ticks_window_sum(spark: SparkSession, data_dir: str, instances: int = 2) -> DataFrame:
+    """Every value emitted by each of `instances` parallel copies of its
+    source, summed per global 2-second window.
+
+    The copies are made in place with ``explode`` (no join); each window's
+    total is `instances` times the single-source total.
+    """
+    def job(stream):
+        copies = stream.withColumn("instance", F.explode(F.sequence(F.lit(0), F.lit(instances - 1))))
+        return _global_sum(copies)
+    return run_finite(spark, _stream(spark, data_dir), job, "replicated-ticks-window-sum",
+                      time_col="emitted_at", single_batch=True)
+
+
 def ticks_keyed_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the sum of its values per 5-second window."""
     def job(stream):
