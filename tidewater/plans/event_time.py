@@ -41,21 +41,21 @@ judged AS (SELECT *, ws + 3000 - 1 <= wm AS dropped FROM judged0)
 """
 FMT = "'%Y-%m-%d %H:%M:%S.%g'"
 EVENT_TIME_WINDOW_SUMMARY_SQL = JUDGED_SQL + f"""
-SELECT key, epoch_ms(ws) AS window_start, epoch_ms(ws + 3000) AS window_end, count(*)::BIGINT AS count,
-       epoch_ms(min(e)) AS earliest, epoch_ms(max(e)) AS latest,
+SELECT key, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, (epoch_ms(ws + 3000) AT TIME ZONE 'UTC') AS window_end, count(*)::BIGINT AS count,
+       (epoch_ms(min(e)) AT TIME ZONE 'UTC') AS earliest, (epoch_ms(max(e)) AT TIME ZONE 'UTC') AS latest,
        '(' || key || '),' || count(*) || ',' || strftime(epoch_ms(min(e)), {FMT}) || ',' ||
        strftime(epoch_ms(max(e)), {FMT}) || ',' || strftime(epoch_ms(ws), {FMT}) || ',' ||
        strftime(epoch_ms(ws + 3000), {FMT}) AS report
 FROM judged WHERE NOT dropped GROUP BY key, ws"""
 EVENT_TIME_WINDOW_VALUES_SQL = JUDGED_SQL + """
-SELECT key, epoch_ms(ws) AS window_start, list_sort(list(e)) AS event_times
+SELECT key, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, list_sort(list(e)) AS event_times
 FROM judged WHERE NOT dropped GROUP BY key, ws"""
 EVENT_TIME_WINDOW_BACKFILL_SQL = JUDGED_SQL + """
-SELECT key, epoch_ms(ws) AS window_start, count(*)::BIGINT AS count, epoch_ms(min(e)) AS earliest,
-       epoch_ms(max(e)) AS latest, count(*) FILTER (WHERE dropped)::BIGINT AS dropped
+SELECT key, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, count(*)::BIGINT AS count, (epoch_ms(min(e)) AT TIME ZONE 'UTC') AS earliest,
+       (epoch_ms(max(e)) AT TIME ZONE 'UTC') AS latest, count(*) FILTER (WHERE dropped)::BIGINT AS dropped
 FROM judged GROUP BY key, ws"""
 LATE_RECORD_AUDIT_SQL = JUDGED_SQL + """
-SELECT seq, key, e AS event_ms, epoch_ms(ws) AS window_start, wm AS watermark_ms FROM judged WHERE dropped"""
+SELECT seq, key, e AS event_ms, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, wm AS watermark_ms FROM judged WHERE dropped"""
 LATE_SHARE_PER_HOUR_SQL = JUDGED_SQL + """
 SELECT date_trunc('hour', arrived_at) AS hour_start, count(*)::BIGINT AS valid,
        count(*) FILTER (WHERE dropped)::BIGINT AS dropped,
@@ -69,7 +69,7 @@ SELECT seq, key, e AS event_ms, mx AS max_ms, mx - 10000 AS watermark_ms,
 FROM judged"""
 TIMED_LINE_QUARANTINE_SQL = PARSED_SQL + "SELECT seq, arrived_at, line FROM parsed WHERE e IS NULL"
 KEY_MINUTE_COUNTS_SQL = PARSED_SQL + """
-SELECT key, epoch_ms(e - ((e % 60000) + 60000) % 60000) AS minute_start, count(*)::BIGINT AS count
+SELECT key, (epoch_ms(e - ((e % 60000) + 60000) % 60000) AT TIME ZONE 'UTC') AS minute_start, count(*)::BIGINT AS count
 FROM valid GROUP BY 1, 2"""
 
 
