@@ -237,3 +237,23 @@ def test_text_folder_as_a_line_stream(spark, tmp_path):
     run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
     got = run_finite(spark, lines, lambda s: s.select(F.explode(F.split("line", " ")).alias("w")), "t", run=run)
     assert sorted(r.w for r in got.collect()) == ["", "", "a", "a", "a", "b", "c", "c"]
+
+
+def test_watched_parquet_folder_to_jdbc_with_restart(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tidewater.sources.tables import watch_parquet
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up rule rows written with bare binary columns, in a file without extension.
+    table = pa.table({"rule_name": pa.array([b"o'x", None], pa.binary()), "num": pa.array([b"1", b"2"], pa.binary())})
+    pq.write_table(table, folder / "part_0")
+    url = f"jdbc:derby:memory:w{uuid.uuid4().hex};create=true"
+    checkpoint = str(tmp_path / "cp")
+    stream = watch_parquet(spark, str(folder), rules.LOAD_SCHEMA)
+    jdbc.start_jdbc_append(stream, url, "RULES", {}, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    pq.write_table(pa.table({"rule_name": pa.array([b"r "], pa.binary()), "num": pa.array([None], pa.binary())}),
+                   folder / "part_1")
+    jdbc.start_jdbc_append(stream, url, "RULES", {}, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.rule_name, r.num) for r in spark.read.jdbc(url, "RULES").fillna("<null>").collect())
+    assert got == [("<null>", "2"), ("o'x", "1"), ("r ", "<null>")]

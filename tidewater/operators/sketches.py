@@ -8,7 +8,8 @@ partition summaries are then added up with a shuffle on the word.  For N
 tokens in total every summed counter underestimates the true count by at
 most N / (k + 1) (summaries of this kind are mergeable: Agarwal et al.,
 *Mergeable Summaries*, 2012), and no partition ever holds more than k
-counters plus one batch.
+counters plus one batch.  The summaries also carry each partition's
+number of values, so the input is read once.
 """
 
 from __future__ import annotations
@@ -35,25 +36,29 @@ def _fold(counters: pd.Series, k: int) -> pd.Series:
 def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
     """(item, count) summaries of `column`, one per partition, each with at
     most k entries whose counts underestimate the partition's true counts
-    by at most (partition rows) / (k + 1)."""
+    by at most (partition rows) / (k + 1).  Each partition also emits one
+    row with a null item whose count is its number of non-null values, so
+    the total is known from the same pass."""
     ship_package(df.sparkSession)
 
     def per_partition(batches):
         counters = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             values = batch.column(0)
             if values.null_count:
                 values = pc.drop_null(values)
             if len(values) == 0:
                 continue
+            seen += len(values)
             vc = pc.value_counts(values)
             local = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
                               index=vc.field("values").to_pylist())
             counters = _fold(counters.add(local, fill_value=0).astype("int64"), k)
-        if len(counters):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counters.index.tolist(), pa.string()), pa.array(counters.to_numpy(), pa.int64())],
-                names=["item", "count"])
+        items = counters.index.tolist() + [None]
+        counts = counters.to_numpy().tolist() + [seen]
+        yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(counts, pa.int64())],
+                                         names=["item", "count"])
 
     return df.select(F.col(column).cast("string")).mapInArrow(per_partition, "item string, count bigint")
 
@@ -63,12 +68,15 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
 
     Every item with true count >= support * N is returned, no item with
     true count < (support - error) * N is, and each returned count is at
-    most error * N below the true count (N = non-null rows).
+    most error * N below the true count (N = non-null rows).  The summed
+    summaries (at most one row per item kept by some partition) are cached,
+    so finding N does not read the input a second time.
     """
-    total = df.where(F.col(column).isNotNull()).count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], "item string, approx_count bigint")
     k = math.ceil(1.0 / error)
-    threshold = (support - error) * total
-    summed = misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("approx_count"))
-    return summed.where(F.col("approx_count") >= threshold)
+    summed = misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("approx_count")).persist()
+    total = summed.where(F.col("item").isNull()).select("approx_count").first()
+    total = total[0] if total else 0
+    found = summed.where(F.col("item").isNotNull())
+    if not total:
+        return found.limit(0)
+    return found.where(F.col("approx_count") >= F.lit((support - error) * total))

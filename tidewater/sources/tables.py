@@ -34,3 +34,17 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)
+
+
+def watch_parquet(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch `folder` for new Parquet files and read them with `schema`.
+
+    The schema is given, not inferred: columns written as plain binary are
+    read as the strings the schema names.  Each file is read once; the
+    query checkpoint records which files were seen, so a restarted query
+    skips them.  Poll with a ``processingTime`` trigger (e.g. 1 second).
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
