@@ -144,3 +144,53 @@ def test_split_dialects_equal_java(spark, lines):
         assert socket == java_split(s, "[\t\n\x0b\f\r ]")
         assert word == java_split(s, "[^A-Za-z0-9_]+")
         assert empty == java_split(s.lower(), "[\t\n\x0b\f\r ]+")
+
+
+def test_processing_clock_counts_each_token_twice(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW word_lines AS SELECT * FROM read_parquet('{data_dir}/word_lines.parquet')")
+    tokens_n = con.execute(word_stream.SOCKET_TOKENS_SQL + "SELECT count(*) FROM tokens").fetchone()[0]
+    got = word_stream.processing_clock_word_count(spark, data_dir).collect()
+    assert sum(r["count"] for r in got) == 2 * tokens_n
+    for r in got:
+        assert (r.window_end - r.window_start).total_seconds() == 2
+        assert r.window_start.microsecond == 0
+
+
+def test_heavy_hitters_on_built_rows(spark):
+    from tidewater.operators.sketches import heavy_hitters
+    rng = __import__("random").Random(3)
+    # Made-up skewed tokens: one word holds a third, a few are frequent, a long tail, and nulls.
+    words = ["hot"] * 3000 + ["warm"] * 400 + ["mild"] * 60 + [f"w{i}" for i in range(5000)] + [None] * 50
+    rng.shuffle(words)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(7)
+    total = sum(1 for w in words if w is not None)
+    exact = {}
+    for w in words:
+        if w is not None:
+            exact[w] = exact.get(w, 0) + 1
+    got = {r.item: r.approx_count for r in heavy_hitters(df, "word", support=0.01, error=0.004).collect()}
+    for w, c in exact.items():
+        if c >= 0.01 * total:
+            assert w in got
+    for w, c in got.items():
+        assert exact[w] >= (0.01 - 0.004) * total and 0 <= exact[w] - c <= 0.004 * total
+
+
+def test_delay_quantiles_exact_for_small_hours(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    # Made-up hour with 7 records whose delays are known, one invalid line and a repeated record.
+    for i, delay in enumerate([5, -3, 100, 7, 7, 2000, 0]):
+        arrived = base + dt.timedelta(seconds=10 * i)
+        rows.append((i, arrived, f"k,{int(arrived.timestamp() * 1000) - delay}"))
+    rows.append((50, base, "k,"))
+    rows.append(rows[0])
+    lines = spark.createDataFrame(rows, "seq bigint, arrived_at timestamp, line string")
+    from tidewater.operators import event_time as et
+    q = et.delay_quantiles(et.valid_records(lines)).first()
+    values = sorted([5, 5, -3, 100, 7, 7, 2000, 0])
+    assert q.n == 8
+    assert [q.p50, q.p95, q.p99] == [values[math.ceil(p * 8) - 1] for p in (0.5, 0.95, 0.99)]

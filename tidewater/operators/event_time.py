@@ -184,3 +184,20 @@ def stream_windows(lines: DataFrame, size: str = "3 seconds", delay: str = "10 s
         F.max("event_time").alias("latest"))
     return grouped.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "count", "earliest", "latest")
+
+
+def delay_quantiles(records: DataFrame, accuracy: int = 10000, size: str = "1 hour") -> DataFrame:
+    """Per arrival window: records ``n`` and approximate 50th, 95th and 99th
+    percentiles of the delay (arrival millis, truncated, minus event millis).
+
+    ``percentile_approx`` keeps a mergeable quantile summary per window, so
+    it is partially aggregated before the shuffle; its rank error is at
+    most n / `accuracy`, and it is exact while a window's summary has not
+    needed compressing.
+    """
+    delays = records.withColumn("delay_ms", F.unix_millis("arrived_at") - F.col("event_ms"))
+    q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
+    per_window = delays.groupBy(F.window("arrived_at", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return per_window.select(F.col("w.start").alias("hour_start"), "n",
+                             F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))

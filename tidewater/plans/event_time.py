@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import event_time, quarantine, windows
+from tidewater.operators import event_time, quarantine
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming import event_time_job
@@ -144,17 +144,5 @@ def key_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per arrival hour: records, and approximate 50th, 95th and 99th
-    percentiles of (arrival millis - event millis).
-
-    ``percentile_approx`` keeps a mergeable quantile summary per hour, so
-    it is partially aggregated before the shuffle; its rank error is at
-    most n / `accuracy`, and it is exact while an hour's summary has not
-    needed compressing.
-    """
-    records = event_time.valid_records(_lines(spark, data_dir))
-    delays = records.withColumn("delay_ms", F.unix_millis("arrived_at") - F.col("event_ms"))
-    q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
-    per_hour = windows.window_agg(delays, "arrived_at", "1 hour",
-                                  [F.count(F.lit(1)).alias("n"), q.alias("q")])
-    return per_hour.select(F.col("window_start").alias("hour_start"), "n",
-                           F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+    percentiles of (arrival millis - event millis)."""
+    return event_time.delay_quantiles(event_time.valid_records(_lines(spark, data_dir)), accuracy)
