@@ -1,6 +1,6 @@
 """Laws of the jobs that have no single right answer: partition placement,
 approximate counts and quantiles, heavy hitters; and Java split rules
-checked against a reference written in plain Python."""
+checked against the JDK's rules written in plain Python."""
 
 from __future__ import annotations
 
