@@ -257,3 +257,19 @@ def test_watched_parquet_folder_to_jdbc_with_restart(spark, tmp_path):
     jdbc.start_jdbc_append(stream, url, "RULES", {}, checkpoint, trigger={"availableNow": True}).awaitTermination()
     got = sorted((r.rule_name, r.num) for r in spark.read.jdbc(url, "RULES").fillna("<null>").collect())
     assert got == [("<null>", "2"), ("o'x", "1"), ("r ", "<null>")]
+
+
+def test_word_merge_stream_across_restarts(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    root = str(tmp_path / "merge")
+    checkpoint = str(tmp_path / "cp")
+    schema = "file_path string, line string"
+    drop_file(spark, folder, [("f1", "a b"), ("f1", " A")], schema)
+    lines = spark.readStream.schema(schema).parquet(folder)
+    word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    drop_file(spark, folder, [("f2", "b\tc"), ("f3", "")], schema)
+    # The same file landing again under another name is not merged twice.
+    drop_file(spark, folder, [("f1", "a b"), ("f1", " A")], schema)
+    word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    got = sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect())
+    assert got == [("a", 2), ("b", 2), ("c", 1)]
