@@ -110,7 +110,7 @@ def test_jdbc_append_skips_a_replayed_batch(spark):
 
 
 def test_list_push_newest_first(spark, tmp_path):
-    folder = str(tmp_path / "lists")
+    folder = "file:" + str(tmp_path / "lists")
     factory = kv_list.file_list_client_factory(folder)
     schema = "k string, line string, seq bigint"
     kv_list.push_lists(spark.createDataFrame([("l_words", "a", 1), ("l_words", "b", 2)], schema),

@@ -28,6 +28,18 @@ from pyspark.sql import functions as F
 from tidewater.session import ship_package
 
 
+def _local_folder(folder: str) -> str:
+    """A ``file:`` URI as a plain path; other schemes cannot be written
+    with local file calls."""
+    if folder.startswith("file://"):
+        return folder[len("file://"):]
+    if folder.startswith("file:"):
+        return folder[len("file:"):]
+    if "://" in folder:
+        raise ValueError(f"FileListClient needs a local or mounted folder, not {folder}")
+    return folder
+
+
 class FileListClient:
     """A list client that records every push as a JSON line.
 
@@ -40,6 +52,7 @@ class FileListClient:
     """
 
     def __init__(self, folder: str, batch_id: int, partition_id: int):
+        folder = _local_folder(folder)
         os.makedirs(folder, exist_ok=True)
         name = f"batch-{batch_id:09d}-part-{partition_id:05d}.jsonl"
         self._final = os.path.join(folder, name)
