@@ -273,3 +273,24 @@ def test_word_merge_stream_across_restarts(spark, tmp_path):
     word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
     got = sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect())
     assert got == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_stream_in_many_micro_batches_equals_the_table(spark, tmp_path, sf001):
+    from tidewater.operators.windows import window_sum
+    ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
+    ordered = ticks.orderBy("emitted_at", "tick_id").collect()
+    folder = str(tmp_path / "ticks")
+    quarter = len(ordered) // 4 + 1
+    for i in range(4):
+        spark.createDataFrame(ordered[i * quarter:(i + 1) * quarter], ticks.schema).coalesce(1) \
+            .write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
+
+    def job(s):
+        return window_sum(s, "emitted_at", "2 seconds", "value")
+
+    streamed = run_finite(spark, stream, job, "t", time_col="emitted_at", run=run)
+    batch = job(ticks)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
