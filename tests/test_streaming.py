@@ -294,3 +294,22 @@ def test_stream_in_many_micro_batches_equals_the_table(spark, tmp_path, sf001):
     batch = job(ticks)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_split_stream_to_one_sink_per_route(spark, tmp_path):
+    from tidewater.operators.routing import parity_routes
+    from tidewater.streaming import routes
+    folder = str(tmp_path / "in")
+    schema = "tick_id bigint, value bigint"
+    drop_file(spark, folder, [(v, v) for v in range(1, 4)], schema)
+    targets = {"even": str(tmp_path / "even"), "odd": str(tmp_path / "odd")}
+    stream = spark.readStream.schema(schema).parquet(folder)
+    checkpoint = str(tmp_path / "cp")
+    routes.start_route_split(stream, parity_routes("value"), targets, checkpoint,
+                             trigger={"availableNow": True}).awaitTermination()
+    drop_file(spark, folder, [(v, v) for v in range(4, 7)], schema)
+    routes.start_route_split(stream, parity_routes("value"), targets, checkpoint,
+                             trigger={"availableNow": True}).awaitTermination()
+    out_schema = "tick_id bigint, value bigint, routes array<string>"
+    assert sorted(r.value for r in routes.read_route(spark, targets["even"], out_schema).collect()) == [2, 4, 6]
+    assert sorted(r.value for r in routes.read_route(spark, targets["odd"], out_schema).collect()) == [1, 3, 5]
