@@ -34,14 +34,29 @@ SESSION_SETTINGS = {
 }
 
 
+# State store for streams whose windows or keys hold more state than fits
+# on the executor heap: RocksDB keeps it on local disk and checkpoints only
+# the changes of each micro-batch.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  extra: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    `large_state` switches streaming state to the RocksDB store.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_SETTINGS)
+    if large_state:
+        settings.update(LARGE_STATE_SETTINGS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
