@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def default_buckets(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -31,6 +33,7 @@ def prior_max(df: DataFrame, order: list[str], value: str, name: str = "prior_ma
     """Add `name`: the maximum of `value` over all rows strictly earlier in
     `order` (null for the first row).  `order` must identify rows uniquely."""
     buckets = buckets or default_buckets(df)
+    checkpoint_root(df.sparkSession)  # the reliable checkpoint below needs the shared folder
     placed = (df.repartitionByRange(buckets, *order)
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))
