@@ -1,5 +1,8 @@
 """Small hand-built inputs with known results: joins, lookups, ranking,
-partitioning, unions and text sinks."""
+partitioning, unions and text sinks.
+
+All rows in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

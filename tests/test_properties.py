@@ -1,6 +1,9 @@
 """Laws of the jobs that have no single right answer: partition placement,
 approximate counts and quantiles, heavy hitters; and Java split rules
-checked against the JDK's rules written in plain Python."""
+checked against the JDK's rules written in plain Python.
+
+Rows built here are made up for the tests; the tables come from TEST_DATA_DIR.
+"""
 
 from __future__ import annotations
 

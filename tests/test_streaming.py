@@ -1,5 +1,8 @@
 """Stream jobs under stops, restarts, replays and late data, with
-made-up inputs written as files into a watched folder."""
+made-up inputs written as files into a watched folder.
+
+Every input row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Batch text jobs against DuckDB oracles, made-up edge rows and laws."""
+"""Batch text jobs against DuckDB oracles, made-up edge rows and laws.
+
+Lines built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,8 @@
 """Counting sources, user functions over rows, partitions and windows,
-and the console rendering."""
+and the console rendering.
+
+Every input row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
