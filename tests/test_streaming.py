@@ -219,6 +219,8 @@ def test_event_time_job_is_exact_whatever_the_batching(spark, tmp_path):
             emitted = sorted(int(r.window_start.timestamp() * 1000)
                              for r in event_time_job.emitted_windows(spark, root).collect())
             assert emitted == [0]
+        if i == 2:
+            event_time_job.compact(spark, root)
     event_time_job.close_all(spark, root)
     got = sorted((int(r.window_start.timestamp() * 1000), r["count"], r.report)
                  for r in event_time_job.emitted_windows(spark, root).collect())

@@ -20,7 +20,9 @@ open), ``late``, ``rejected`` and ``clock``.  Version n of
 each is written by batch n, the clock last, so the committed state is the
 latest clock version and batch n always builds on the state committed
 before it; a replayed batch rewrites the same versions.  `close_all`
-emits the remaining windows at end of input.
+emits the remaining windows at end of input.  `compact` gathers the
+outputs of all committed batches into one folder per output, so readers
+of a long-running job open one compacted folder plus the batches after it.
 """
 
 from __future__ import annotations
@@ -112,22 +114,42 @@ def close_all(spark: SparkSession, root: str) -> None:
     versioned.write_version(_at(spark, root, "clock", last, CLOCK_SCHEMA), _path(root, "clock"), batch_id)
 
 
-def _committed_union(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+def _output_paths(spark: SparkSession, root: str, name: str, leaf: str = "") -> list[str]:
+    """Folders holding the committed output `name`: the latest compaction,
+    then every committed batch after it."""
     committed = versioned.versions(spark, _path(root, "clock"))
-    present = set(versioned.versions(spark, _path(root, name)))
-    paths = [versioned.version_path(_path(root, name), v) for v in committed if v in present]
+    compacted = versioned.latest_version(spark, _path(root, f"{name}-compacted"))
+    paths = []
+    if compacted is not None:
+        paths.append(versioned.version_path(_path(root, f"{name}-compacted"), compacted))
+    start = -1 if compacted is None else compacted
+    batches = [f"{versioned.version_path(_path(root, name), v)}{leaf}" for v in committed if v > start]
+    return paths + versioned.existing(spark, batches)
+
+
+def _committed_union(spark: SparkSession, root: str, name: str, schema: str, leaf: str = "") -> DataFrame:
+    paths = _output_paths(spark, root, name, leaf)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Gather the committed emitted windows, late records and rejected
+    lines into one folder each, numbered by the last batch they include."""
+    committed = committed_version(spark, root)
+    if committed is None:
+        return
+    outputs = [("late", LATE_SCHEMA, ""), ("rejected", REJECTED_SCHEMA, ""),
+               ("windows", WINDOWS_SCHEMA, "/closed=true")]
+    for name, schema, leaf in outputs:
+        gathered = _committed_union(spark, root, name, schema, leaf)
+        versioned.write_version(gathered, _path(root, f"{name}-compacted"), committed)
+
+
 def emitted_windows(spark: SparkSession, root: str, size_ms: int = event_time.WINDOW_MS) -> DataFrame:
     """Every window the job has emitted, with bounds and the printed report."""
-    committed = versioned.versions(spark, _path(root, "clock"))
-    closed = versioned.existing(spark, [f"{versioned.version_path(_path(root, 'windows'), v)}/closed=true"
-                                        for v in committed])
-    stored = (spark.read.schema(WINDOWS_SCHEMA).parquet(*closed) if closed
-              else spark.createDataFrame([], WINDOWS_SCHEMA))
+    stored = _committed_union(spark, root, "windows", WINDOWS_SCHEMA, "/closed=true")
     return event_time.format_windows(stored, size_ms)
 
 
