@@ -54,3 +54,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_sorted_partitions_do_not_shuffle(spark, sf001):
     plan = executed_plan(keyed.sorted_partitions(spark, sf001))
     assert "Exchange" not in plan and "Sort [" in plan
+
+
+def test_lookup_reduction_hashes_instead_of_sorting(spark, sf001):
+    from tidewater.plans.people import latest_ages
+    plan = executed_plan(latest_ages(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

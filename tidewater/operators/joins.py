@@ -85,11 +85,18 @@ def cross_with_values(df: DataFrame, name: str, values: list, data_type: str = "
 
 def latest_per_key(df: DataFrame, key: str, value: str, time_col: str) -> DataFrame:
     """One row per non-null `key`: the `value` of its latest `time_col`;
-    among rows sharing that time the largest value wins, null lowest."""
-    best = F.max(F.struct(F.col(time_col), F.col(value).isNotNull(), F.col(value)))
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(best.alias("_best"))
-            .select(key, F.col(f"_best.{value}").alias(value)))
+    among rows sharing that time the largest value wins, null lowest.
+
+    Two hash aggregations with primitive buffers: the largest value per
+    (key, time) (``max`` skips nulls), then the value at the latest time
+    per key (``max_by``, unambiguous once times are unique per key).  A
+    single ``max`` over a struct would force a sort-based aggregation, and
+    both steps here combine partially, so a key with many records does not
+    gather in one task.
+    """
+    per_time = (df.where(F.col(key).isNotNull())
+                .groupBy(key, time_col).agg(F.max(value).alias(value)))
+    return per_time.groupBy(key).agg(F.max_by(value, time_col).alias(value))
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, value: str,
