@@ -67,3 +67,20 @@ def test_long_separator_runs_do_not_backtrack(spark):
     assert got[0] == ["a", "b" + "!" * 5000 + "c"]
     assert len(got[1]) == 5001 and got[1][0] == "a" and got[1][-1] == "b" + "!" * 5000 + "c"
     assert got[2] == ["a", "b", "c"]
+
+
+def test_counted_write_keeps_every_line_unchanged(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line")
+    out = str(tmp_path / "lines")
+    assert tb.write_counted(lines.repartition(5), out) == lines.count()
+    back = spark.read.option("lineSep", "\n").text(out)
+    assert sorted(r.value for r in back.collect()) == sorted(r.line for r in lines.collect())
+
+
+def test_read_lines_names_the_file(spark, tmp_path):
+    from tidewater.sources.text import read_lines
+    (tmp_path / "a.TXT").write_text("x\ny\n")
+    (tmp_path / "b.txt").write_text("z\n")
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line)
+                 for r in read_lines(spark, str(tmp_path), with_file=True).collect())
+    assert got == [("a.TXT", "x"), ("a.TXT", "y"), ("b.txt", "z")]
