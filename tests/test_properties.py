@@ -13,6 +13,7 @@ import re
 import duckdb
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from tidewater.functions import text as tokens
@@ -197,3 +198,52 @@ def test_delay_quantiles_exact_for_small_hours(spark):
     values = sorted([5, 5, -3, 100, 7, 7, 2000, 0])
     assert q.n == 8
     assert [q.p50, q.p95, q.p99] == [values[math.ceil(p * 8) - 1] for p in (0.5, 0.95, 0.99)]
+
+
+KEYS = st.one_of(st.none(), st.integers(min_value=-5, max_value=40))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(KEYS, min_size=1, max_size=60), st.integers(min_value=1, max_value=6))
+def test_partitioning_keeps_rows_and_groups_keys(spark, keys, n):
+    from tidewater.operators import partitioning
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "seq int, k int")
+    for placed in (partitioning.hash_partition(df, n, "k"),
+                   partitioning.range_partition(df, n, F.col("k").asc_nulls_first())):
+        got = placed.collect()
+        assert sorted((r.seq, r.k) for r in got) == list(enumerate(keys))
+        where = {}
+        for r in got:
+            assert 0 <= r.partition_id < n
+            assert where.setdefault(r.k, r.partition_id) == r.partition_id
+    spans = {}
+    for r in partitioning.range_partition(df, n, F.col("k").asc_nulls_first()).collect():
+        if r.k is not None:
+            lo, hi = spans.get(r.partition_id, (r.k, r.k))
+            spans[r.partition_id] = (min(lo, r.k), max(hi, r.k))
+    ordered = [spans[p] for p in sorted(spans)]
+    assert all(a[1] < b[0] for a, b in zip(ordered, ordered[1:]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d "])), min_size=1, max_size=30),
+       st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "x"])),
+                          st.one_of(st.none(), st.integers(0, 99)), st.integers(0, 3)), max_size=30))
+def test_lookup_never_multiplies_rows(spark, names, ages):
+    import datetime as dt
+    from tidewater.operators.joins import latest_per_key
+    from tidewater.plans.people import age_lookup
+    persons = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id bigint, name string")
+    table = spark.createDataFrame(
+        [(n, a, dt.datetime(2026, 3, 2, t, tzinfo=dt.timezone.utc)) for n, a, t in ages] or [(None, None, None)],
+        "name string, age int, updated_at timestamp")
+    got = age_lookup(persons, latest_per_key(table, "name", "age", "updated_at")).collect()
+    assert sorted(r.id for r in got) == list(range(len(names)))
+    for r in got:
+        rows = [(t, a) for n, a, t in ages if n is not None and n == r.name]
+        if not rows:
+            assert r.age is None
+        else:
+            latest = max(t for t, _ in rows)
+            candidates = [a for t, a in rows if t == latest and a is not None]
+            assert r.age == (max(candidates) if candidates else None)
