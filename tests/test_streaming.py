@@ -318,3 +318,15 @@ def test_split_stream_to_one_sink_per_route(spark, tmp_path):
     out_schema = "tick_id bigint, value bigint, routes array<string>"
     assert sorted(r.value for r in routes.read_route(spark, targets["even"], out_schema).collect()) == [2, 4, 6]
     assert sorted(r.value for r in routes.read_route(spark, targets["odd"], out_schema).collect()) == [1, 3, 5]
+
+
+def test_list_push_replayed_batch_replaces_its_records(spark, tmp_path):
+    folder = str(tmp_path / "lists")
+    factory = kv_list.file_list_client_factory(folder)
+    schema = "k string, line string, seq bigint"
+    first = spark.createDataFrame([("l", "a", 1), ("l", "b", 2)], schema)
+    kv_list.push_lists(first, 0, "k", "line", ["seq"], factory)
+    kv_list.push_lists(first, 0, "k", "line", ["seq"], factory)
+    kv_list.push_lists(spark.createDataFrame([("l", "c", 3)], schema), 1, "k", "line", ["seq"], factory)
+    got = sorted((r.position, r.value) for r in kv_list.list_contents(spark, folder).collect())
+    assert got == [(0, "c"), (1, "b"), (2, "a")]
