@@ -4,7 +4,8 @@ Every run of K words in a document is joined, by hash, to the places where
 the licence templates have the same run.  Matches of one copied passage
 share an offset between document and template: a diagonal.  Votes are
 counted per diagonal, neighbouring diagonals are merged (a word added or
-lost moves the offset), and each span found is compared with its template.
+lost moves the offset), and each span is verified word by word: the runs that
+match say which words of the template it has.
 """
 
 from __future__ import annotations
@@ -96,9 +97,10 @@ def _phrase_places(column: str, phrases: dict[str, str]) -> Column:
 
 
 def template_runs(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """(label, body, at, run) of every run of K words of the templates."""
+    """(label, size, at, run) of every run of K words of the templates; size
+    is the template's number of words."""
     table = spark.createDataFrame(list(templates.items()), "label string, text string").withColumn("body", words(F.col("text")))
-    return table.select("label", "body", F.posexplode(_runs("body")).alias("at", "run"))
+    return table.select("label", F.size("body").alias("size"), F.posexplode(_runs("body")).alias("at", "run"))
 
 
 def find_passages(docs: DataFrame, templates: dict[str, str], min_similarity: float = 0.8) -> DataFrame:
@@ -106,34 +108,28 @@ def find_passages(docs: DataFrame, templates: dict[str, str], min_similarity: fl
 
     docs: ``key`` (any type, unique per distinct text) and ``words``.
     Returns ``key``, ``label``, ``start`` and ``end`` (words, end exclusive)
-    and ``similarity`` (1 - edit distance / length of the longer text).
+    and ``similarity``: the share of words that lie in a matching run, of the
+    template or of the passage, whichever is longer.
     Of several templates at one place the most similar counts.  A template
     shorter than K words is never found.
     """
     if sum(len(text.split()) for text in templates.values()) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates of more than {MAX_TEMPLATE_WORDS} words don't fit into every task")
-    spark = docs.sparkSession
-    runs = template_runs(spark, templates)
+    runs = template_runs(docs.sparkSession, templates)
+    # Only runs that a template has pass the join, so what follows is small.
     votes = (docs.select("key", F.posexplode(_runs("words")).alias("place", "run"))
-             .join(F.broadcast(runs.select("label", "at", "run")), "run")
-             .groupBy("key", "label", (F.col("place") - F.col("at")).alias("diagonal"))
-             .agg(F.count("*").alias("votes")))
+             .join(F.broadcast(runs), "run")
+             .groupBy("key", "label", "size", (F.col("place") - F.col("at")).alias("diagonal"))
+             .agg(F.collect_set("at").alias("matched"), F.min("place").alias("start"), F.max("place").alias("end")))
     order = Window.partitionBy("key", "label").orderBy("diagonal")
     fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > GAP, F.lit(True)).cast("int")
     spans = (votes.withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(order))
-             .groupBy("key", "label", "span")
-             .agg(F.sum("votes").alias("votes"), F.max_by("diagonal", "votes").alias("diagonal")))
-    bodies = runs.where("at = 0").select("label", "body")
-    likely = (spans.join(F.broadcast(bodies), "label")
-              # A word changed spoils K runs; with fewer votes the similarity can't be reached.
-              .where(F.col("votes") * K >= (F.size("body") - K + 1) * min_similarity))
-    start = F.greatest("diagonal", F.lit(0))
-    found = likely.join(docs, "key").select("key", "label", start.alias("start"), F.array_join("body", " ").alias("body"),
-                                            F.slice("words", start + 1, F.size("body")).alias("part"))
-    part = F.array_join("part", " ")
-    similarity = 1 - F.levenshtein(part, "body") / F.greatest(F.length(part), F.length("body"))
-    close = found.select("key", "label", "start", (F.col("start") + F.size("part")).alias("end"),
-                         similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+             .groupBy("key", "label", "size", "span")
+             .agg(F.flatten(F.collect_list("matched")).alias("matched"), F.min("start").alias("start"),
+                  (F.max("end") + K).alias("end")))
+    covered = F.size(F.array_distinct(F.flatten(F.transform("matched", lambda at: F.sequence(at, at + K - 1)))))
+    close = (spans.withColumn("similarity", covered / F.greatest("size", F.col("end") - F.col("start")))
+             .where(F.col("similarity") >= min_similarity))
     best = F.max_by(F.struct("label", "end", "similarity"), F.struct("similarity", "label"))
     return close.groupBy("key", "start").agg(best.alias("best")).select("key", "start", "best.*")
 
