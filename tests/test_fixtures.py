@@ -18,12 +18,12 @@ COLUMNS = ["id", "name", "city"]
 
 @pytest.fixture(scope="module")
 def people(spark):
-    return spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww")], "id bigint, name string")
+    return spark.createDataFrame([(1, "oda"), (2, "pim"), (3, "rue")], "id bigint, name string")
 
 
 @pytest.fixture(scope="module")
 def cities_gap(spark):
-    return spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (4, "guangzhou")], "id bigint, city string")
+    return spark.createDataFrame([(1, "dunmoor"), (2, "eastfen"), (4, "galbay")], "id bigint, city string")
 
 
 def rows(df):
@@ -31,46 +31,46 @@ def rows(df):
 
 
 def test_inner_join(spark, people):
-    cities = spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (3, "guangzhou")], "id bigint, city string")
+    cities = spark.createDataFrame([(1, "dunmoor"), (2, "eastfen"), (3, "galbay")], "id bigint, city string")
     assert rows(joins.inner_join(people, cities, "id", COLUMNS)) == [
-        (1, "zs", "beijing"), (2, "ls", "shanghai"), (3, "ww", "guangzhou")]
+        (1, "oda", "dunmoor"), (2, "pim", "eastfen"), (3, "rue", "galbay")]
 
 
 def test_outer_joins_print_null_text(people, cities_gap):
     assert rows(joins.left_join(people, cities_gap, "id", COLUMNS)) == [
-        (1, "zs", "beijing"), (2, "ls", "shanghai"), (3, "ww", "null")]
+        (1, "oda", "dunmoor"), (2, "pim", "eastfen"), (3, "rue", "null")]
     assert rows(joins.right_join(people, cities_gap, "id", COLUMNS)) == [
-        (1, "zs", "beijing"), (2, "ls", "shanghai"), (4, "null", "guangzhou")]
+        (1, "oda", "dunmoor"), (2, "pim", "eastfen"), (4, "null", "galbay")]
     assert rows(joins.full_join(people, cities_gap, "id", COLUMNS)) == [
-        (1, "zs", "beijing"), (2, "ls", "shanghai"), (3, "ww", "null"), (4, "null", "guangzhou")]
+        (1, "oda", "dunmoor"), (2, "pim", "eastfen"), (3, "rue", "null"), (4, "null", "galbay")]
 
 
 def test_matched_real_null_stays_null(spark, people):
     cities = spark.createDataFrame([(1, None), (1, "x")], "id bigint, city string")
     got = rows(joins.left_join(people, cities, "id", COLUMNS).fillna("<none>"))
-    assert got == [(1, "zs", "<none>"), (1, "zs", "x"), (2, "ls", "null"), (3, "ww", "null")]
+    assert got == [(1, "oda", "<none>"), (1, "oda", "x"), (2, "pim", "null"), (3, "rue", "null")]
 
 
 def test_cross_with_values(spark):
-    left = spark.createDataFrame([("zs",), ("ww",)], "name string")
-    assert rows(joins.cross_with_values(left, "n", [1, 2])) == [("ww", 1), ("ww", 2), ("zs", 1), ("zs", 2)]
+    left = spark.createDataFrame([("oda",), ("rue",)], "name string")
+    assert rows(joins.cross_with_values(left, "n", [1, 2])) == [("oda", 1), ("oda", 2), ("rue", 1), ("rue", 2)]
 
 
 def test_age_lookup_and_strict_mode(spark):
     ages = spark.createDataFrame(
-        [("zs", 18, "2026-03-02 00:00:00"), ("ls", 20, "2026-03-02 00:00:00"), ("ww", 17, "2026-03-02 00:00:00"),
-         ("ww", 30, "2026-03-01 00:00:00"), ("ls", None, "2026-03-02 00:00:00")],
+        [("oda", 41, "2026-03-02 00:00:00"), ("pim", 52, "2026-03-02 00:00:00"), ("rue", 63, "2026-03-02 00:00:00"),
+         ("rue", 30, "2026-03-01 00:00:00"), ("pim", None, "2026-03-02 00:00:00")],
         "name string, age int, updated_at string").withColumn("updated_at", F.to_timestamp("updated_at"))
     latest = joins.latest_per_key(ages, "name", "age", "updated_at")
-    names = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww"), (4, "xx"), (5, None)], "id bigint, name string")
+    names = spark.createDataFrame([(1, "oda"), (2, "pim"), (3, "rue"), (4, "sol"), (5, None)], "id bigint, name string")
     got = {r.id: r.report for r in age_lookup(names, latest).collect()}
-    assert got == {1: "zs,18", 2: "ls,20", 3: "ww,17", 4: "xx,null", 5: "null,null"}
+    assert got == {1: "oda,41", 2: "pim,52", 3: "rue,63", 4: "sol,null", 5: "null,null"}
     with pytest.raises(ValueError):
         age_lookup(names, latest, strict=True)
     age_lookup(names.where("id <= 3"), latest, strict=True).collect()
 
 
-RANKED = [(1, 2, "zs"), (2, 4, "ls"), (3, 3, "ww"), (4, 1, "xw"), (5, 1, "aw"), (6, 1, "mw")]
+RANKED = [(1, 7, "fig"), (2, 5, "oat"), (3, 5, "elm"), (4, 9, "ash"), (5, 5, "yew"), (6, 7, "bay"), (7, 7, "ivy")]
 
 
 @pytest.fixture(scope="module")
@@ -81,26 +81,26 @@ def ranked(spark):
 def test_first_n_and_per_group(ranked):
     assert [tuple(r) for r in ranking.first_n(ranked, 3, [F.col("seq")]).collect()] == RANKED[:3]
     per_key = ranking.first_n_per_group(ranked, 2, ["k"], [F.col("seq")])
-    assert sorted((r.k, r.v) for r in per_key.collect()) == [(1, "aw"), (1, "xw"), (2, "zs"), (3, "ww"), (4, "ls")]
-    by_value = ranking.first_n_per_group(ranked, 2, ["k"], [F.col("v"), F.col("seq")])
-    assert sorted((r.k, r.v) for r in by_value.collect()) == [(1, "aw"), (1, "mw"), (2, "zs"), (3, "ww"), (4, "ls")]
+    assert sorted((r.k, r.v) for r in per_key.collect()) == [(5, "elm"), (5, "oat"), (7, "bay"), (7, "fig"), (9, "ash")]
+    by_value = ranking.first_n_per_group(ranked, 1, ["k"], [F.col("v").desc(), F.col("seq")])
+    assert sorted((r.k, r.v) for r in by_value.collect()) == [(5, "yew"), (7, "ivy"), (9, "ash")]
 
 
 def test_sort_partitions_and_top_n(ranked):
     order = [F.col("k").asc_nulls_first(), F.col("v").desc_nulls_last()]
     one = ranking.sort_partitions(ranked, order, num_partitions=1).orderBy("position").collect()
-    assert [(r.k, r.v) for r in one] == [(1, "xw"), (1, "mw"), (1, "aw"), (2, "zs"), (3, "ww"), (4, "ls")]
-    assert [r.position for r in one] == list(range(6))
-    top = ranking.top_n(ranked, 3, order + [F.col("seq")]).collect()
-    assert [(r.rank, r.v) for r in top] == [(1, "xw"), (2, "mw"), (3, "aw")]
+    assert [r.v for r in one] == ["yew", "oat", "elm", "ivy", "fig", "bay", "ash"]
+    assert [r.position for r in one] == list(range(7))
+    top = ranking.top_n(ranked, 4, order + [F.col("seq")]).collect()
+    assert [(r.rank, r.v) for r in top] == [(1, "yew"), (2, "oat"), (3, "elm"), (4, "ivy")]
 
 
 def test_hash_and_range_partition_skewed(spark):
-    skewed = spark.createDataFrame([(k, f"hello{i}") for i, k in enumerate(
-        [k for k in range(1, 7) for _ in range(k)], 1)], "k int, v string")
+    skewed = spark.createDataFrame([(k, f"row{i}") for i, k in enumerate(
+        [k for k in range(10, 15) for _ in range(1 if k < 14 else 30)], 1)], "k int, v string")
     for placed in (partitioning.hash_partition(skewed, 3, "k"), partitioning.range_partition(skewed, 3, "k")):
         got = placed.collect()
-        assert len(got) == 21
+        assert len(got) == 34
         by_key = {}
         for r in got:
             by_key.setdefault(r.k, set()).add(r.partition_id)
@@ -121,12 +121,12 @@ def test_custom_partition_routes_exactly(spark):
 
 
 def test_greetings_counts_and_delimited_sink(spark, tmp_path):
-    lines = spark.createDataFrame([("hello you",), ("hello me",)], "line string")
+    lines = spark.createDataFrame([("green tea",), ("green hat",)], "line string")
     counts = words.word_count(lines)
-    assert rows(counts) == [("hello", 2), ("me", 1), ("you", 1)]
+    assert rows(counts) == [("green", 2), ("hat", 1), ("tea", 1)]
     out = str(tmp_path / "counts")
     text_io.write_delimited(counts, out, field_sep=" ", num_files=1)
-    assert sorted(text_io.read_lines(spark, out).toPandas().line) == ["hello 2", "me 1", "you 1"]
+    assert sorted(text_io.read_lines(spark, out).toPandas().line) == ["green 2", "hat 1", "tea 1"]
 
 
 def test_delimited_sink_does_not_quote_and_keeps_nulls(spark, tmp_path):
@@ -137,10 +137,10 @@ def test_delimited_sink_does_not_quote_and_keeps_nulls(spark, tmp_path):
 
 
 def test_render_tuple(spark):
-    df = spark.createDataFrame([(1, "zs"), (2, None)], "id int, name string")
-    assert sorted(r[0] for r in df.select(text_io.render_tuple("id", "name")).collect()) == ["(1,zs)", "(2,null)"]
+    df = spark.createDataFrame([(1, "oda"), (2, None)], "id int, name string")
+    assert sorted(r[0] for r in df.select(text_io.render_tuple("id", "name")).collect()) == ["(1,oda)", "(2,null)"]
 
 
 def test_union_keeps_duplicates(spark, people):
-    more = spark.createDataFrame([(1, "jack"), (2, "lili"), (3, "jessic"), (1, "zs")], "id bigint, name string")
+    more = spark.createDataFrame([(1, "tavi"), (2, "una"), (3, "vero"), (1, "oda")], "id bigint, name string")
     assert people.unionByName(more).count() == 7

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import checkpoint_root
 
 
@@ -45,11 +44,3 @@ def test_local_session_gets_a_scratch_folder():
 def test_session_setting_wins(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert checkpoint_root(spark) == configured.rstrip("/")
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(3)
-    assert broadcast_if_small(small, max_rows=2) is small
-    hinted = broadcast_if_small(small, max_rows=3)
-    assert hinted is not small
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()

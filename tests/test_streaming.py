@@ -7,6 +7,7 @@ Every input row in this module is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from tidewater.operators import event_time
 from tidewater.operators.running import prior_max
 from tidewater.plans import rules
-from tidewater.plans.word_stream import ingest_lines
+from tidewater.plans.word_stream import landed_lines, start_ingest
 from tidewater.sources import jdbc, kv_list
+from tidewater.sources.file_versions import load_new_versions
 from tidewater.streaming import word_merge
 from tidewater.streaming.runner import FiniteRun, run_finite, start_to_files
-from tidewater.streaming.word_count import sliding_word_counts, start_sliding_word_count
+from tidewater.streaming.word_count import current_counts, sliding_word_counts, start_sliding_word_count
 
 LINES_SCHEMA = "seq bigint, arrived_at timestamp, line string"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -34,56 +36,124 @@ def drop_file(spark, folder, rows, schema=LINES_SCHEMA):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_sliding_word_count_survives_restarts(spark, tmp_path):
-    folder = str(tmp_path / "in")
-    run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
-    drop_file(spark, folder, [(1, at_ms(500), "a b c a")])
-    schema = spark.read.parquet(folder).schema
-    lines = spark.readStream.schema(schema).parquet(folder)
-    stream = lines.unionByName(run.control_stream(schema))
-    start_sliding_word_count(stream, run.sink, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
-    drop_file(spark, folder, [(2, at_ms(1500), "a a c")])
-    start_sliding_word_count(stream, run.sink, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
-    run.end_input(schema, "arrived_at")
-    start_sliding_word_count(stream, run.sink, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
-    got = sorted((int(r.window_start.timestamp() * 1000), r.word, r["count"])
-                 for r in spark.read.parquet(run.sink).collect())
-    assert got == [(-1000, "a", 2), (-1000, "b", 1), (-1000, "c", 1),
-                   (0, "a", 4), (0, "b", 1), (0, "c", 2),
-                   (1000, "a", 2), (1000, "c", 1)]
-
-
-def test_word_line_ingest_dedupes_across_restarts(spark, tmp_path):
-    folder = str(tmp_path / "in")
-    drop_file(spark, folder, [(1, at_ms(1000), "x"), (2, at_ms(2000), None), (2, at_ms(2000), None)])
-    run = FiniteRun(spark, "t", base=str(tmp_path / "run"))
-    lines = spark.readStream.schema(LINES_SCHEMA).parquet(folder)
-    run_finite(spark, lines, ingest_lines, "t", run=run)
-    drop_file(spark, folder, [(2, at_ms(2000), None), (3, at_ms(3000), " y ")])
-    got = run_finite(spark, lines, ingest_lines, "t", run=run)
-    assert sorted((r.seq, r.line) for r in got.collect()) == [(1, "x"), (2, None), (3, " y ")]
+def land_in_pieces(spark, table, folder, pieces, run):
+    """Write `table` as several files, latest rows first, and call `run`
+    after each."""
+    rows = table.orderBy(F.desc(table.columns[0])).collect()
+    size = len(rows) // pieces + 1
+    for at in range(0, len(rows), size):
+        drop_file(spark, folder, rows[at:at + size], table.schema)
+        run(spark.readStream.schema(table.schema).parquet(folder))
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sliding_counts_whatever_the_order_and_restarts(spark, tmp_path, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/word_lines.parquet")
+    root, checkpoint = str(tmp_path / "counts"), str(tmp_path / "cp")
+    land_in_pieces(spark, lines, str(tmp_path / "in"), 3, lambda stream: start_sliding_word_count(
+        stream, root, checkpoint, trigger={"availableNow": True}).awaitTermination())
+    assert same(current_counts(spark, root), sliding_word_counts(lines))
+
+
+def test_ingest_lands_each_seq_once_whatever_the_order(spark, tmp_path, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/word_lines.parquet").select("seq", "arrived_at", "line")
+    root, checkpoint = str(tmp_path / "lines"), str(tmp_path / "cp")
+    land_in_pieces(spark, lines, str(tmp_path / "in"), 3, lambda stream: start_ingest(
+        stream, root, checkpoint, trigger={"availableNow": True}).awaitTermination())
+    assert landed_lines(spark, root).count() == lines.select("seq").distinct().count()
+
+
+MERGE_SCHEMA = "file_path string, line_no int, line string"
 
 
 def test_word_merge_batches_replays_and_crash(spark, tmp_path):
+    from tidewater.sources import versioned
     root = str(tmp_path / "merge")
-    schema = "file_path string, line string"
-    first = spark.createDataFrame([("f1", "a b"), ("f1", "A"), ("f2", "b")], schema)
-    second = spark.createDataFrame([("f3", "c a")], schema)
+
+    def totals():
+        return sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect())
+
+    first = spark.createDataFrame([("f1", 1, "a b"), ("f1", 2, "A"), ("f2", 1, "b")], MERGE_SCHEMA)
+    rest = spark.createDataFrame([("f1", 3, "c a"), ("f1", 2, "A")], MERGE_SCHEMA)
     word_merge.merge_batch(first, 0, root)
-    word_merge.merge_batch(second, 1, root)
-    word_merge.merge_batch(second, 1, root)
+    word_merge.merge_batch(rest, 1, root)
+    word_merge.merge_batch(rest, 1, root)
     word_merge.merge_batch(first, 2, root)
-    want = [("a", 3), ("b", 2), ("c", 1)]
-    assert sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect()) == want
-    # A stop after the totals but before the ledger of batch 3 leaves batch 2 committed.
-    third = spark.createDataFrame([("f4", "c")], schema)
-    from tidewater.sources import versioned
-    versioned.write_version(spark.createDataFrame([("c", 99)], word_merge.TOTALS_SCHEMA),
-                            word_merge.totals_root(root), 3)
-    assert sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect()) == want
-    word_merge.merge_batch(third, 3, root)
-    assert sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect()) == [
-        ("a", 3), ("b", 2), ("c", 2)]
+    assert totals() == [("a", 3), ("b", 2), ("c", 1)]
+    # A stop after the totals but before the ledger of batch 3: it doesn't count until replayed.
+    versioned.write_version(spark.createDataFrame([("c", 99)], word_merge.TOTALS_SCHEMA), word_merge.totals_root(root), 3)
+    assert totals() == [("a", 3), ("b", 2), ("c", 1)]
+    word_merge.merge_batch(spark.createDataFrame([("f4", 1, "c")], MERGE_SCHEMA), 3, root)
+    assert totals() == [("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_a_version_without_rules_removes_the_old_total(spark):
+    schema = "file_path string, file_mtime timestamp, rule_name string, num string"
+    old = spark.createDataFrame([("p", at_ms(1), "r", "5")], schema)
+    new = spark.createDataFrame([("p", at_ms(2), None, "1")], schema)
+    for batches in ([old, new], [new, old]):
+        state = spark.createDataFrame([], rules.CONTRIBUTION_SCHEMA)
+        for batch in batches:
+            state = rules.merge_file_versions(state, batch)
+        assert rules.totals_from_contributions(state).count() == 0
+
+
+def test_file_versions_load_once_and_a_failed_load_leaves_nothing(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder, root = tmp_path / "data" / "rule_rows.parquet", str(tmp_path / "ledger")
+    folder.mkdir(parents=True)
+    url = f"jdbc:derby:memory:v{uuid.uuid4().hex};create=true"
+
+    def put(name, mtime, rule):
+        pq.write_table(pa.table({"rule_name": [rule], "num": ["1"]}), folder / name)
+        os.utime(folder / name, (mtime, mtime))
+
+    def load():
+        return sorted(r.rule_name for r in rules.parquet_rule_load(
+            spark, str(tmp_path / "data"), url=url, root=root).collect())
+
+    put("a.parquet", 1000, "first")
+    assert load() == load() == ["first"]
+    put("a.parquet", 2000, "again")
+    assert load() == load() == ["again", "first"]
+    # The load ends, but the run stops before it is marked as loaded; another file arrives meanwhile.
+    put("b.parquet", 3000, "late")
+
+    def stop(rows, number):
+        jdbc.append_batch(rows, number, url, "RULE_HITS", {})
+        put("c.parquet", 4000, "later")
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_new_versions(spark, str(folder), root, rules.LOAD_SCHEMA, stop)
+    load()
+    assert load() == ["again", "first", "late", "later"]
+
+
+def test_ledger_goes_on_after_a_restart(spark, tmp_path):
+    schema = "file_path string, file_mtime timestamp, rule_name string, num string"
+    old = spark.createDataFrame([("p", at_ms(1), "r", "5")] * 2, schema)
+    new = spark.createDataFrame([("p", at_ms(2), "r", "1")], schema)
+    root = str(tmp_path / "ledger")
+    rules.extend_ledger(old, root)
+    got = sorted((r.rows, r.is_latest) for r in rules.extend_ledger(old.unionByName(new), root).collect())
+    assert got == [(1, True), (2, False)]
+
+
+def test_any_64_bit_event_time_is_survived(spark, tmp_path):
+    from tidewater.plans import event_time as jobs
+    times = [9223372036854775807, -9223372036854775808, 10**17, 5000, -1]
+    rows = [(k, at_ms(k), f"k,{t}") for k, t in enumerate(times)]
+    drop_file(spark, str(tmp_path / "timed_lines.parquet"), rows)
+    for job in (jobs.event_time_window_summary, jobs.event_time_window_values, jobs.event_time_window_backfill,
+                jobs.late_record_audit, jobs.late_share_per_hour, jobs.watermark_trace, jobs.key_minute_counts,
+                jobs.arrival_delay_quantiles):
+        assert job(spark, str(tmp_path)).collect(), job.__name__
+    assert sum(r["count"] for r in jobs.key_minute_counts(spark, str(tmp_path)).collect()) == len(times)
 
 
 def test_rule_totals_do_not_depend_on_arrival_order(spark):
@@ -265,17 +335,17 @@ def test_watched_parquet_folder_to_jdbc_with_restart(spark, tmp_path):
 
 
 def test_word_merge_stream_across_restarts(spark, tmp_path):
-    folder = str(tmp_path / "in")
-    root = str(tmp_path / "merge")
-    checkpoint = str(tmp_path / "cp")
-    schema = "file_path string, line string"
-    drop_file(spark, folder, [("f1", "a b"), ("f1", " A")], schema)
-    lines = spark.readStream.schema(schema).parquet(folder)
-    word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
-    drop_file(spark, folder, [("f2", "b\tc"), ("f3", "")], schema)
-    # The same file landing again under another name is not merged twice.
-    drop_file(spark, folder, [("f1", "a b"), ("f1", " A")], schema)
-    word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    folder, root, checkpoint = (str(tmp_path / name) for name in ("in", "merge", "cp"))
+
+    def merge():
+        lines = spark.readStream.schema(MERGE_SCHEMA).parquet(folder)
+        word_merge.start_word_merge(lines, root, checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+    drop_file(spark, folder, [("f1", 1, "a b"), ("f1", 2, " A")], MERGE_SCHEMA)
+    merge()
+    # The rest of f1 arrives with a repeat of its beginning.
+    drop_file(spark, folder, [("f1", 1, "a b"), ("f1", 3, "b\tc"), ("f3", 1, "")], MERGE_SCHEMA)
+    merge()
     got = sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect())
     assert got == [("a", 2), ("b", 2), ("c", 1)]
 

@@ -32,6 +32,8 @@ from tidewater.operators.running import prior_max
 
 WINDOW_MS = 3000
 DELAY_MS = 10000
+# 0001-01-01 and the end of 9999 in epoch milliseconds: what a timestamp can print.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 # Print format of event times and window bounds, in UTC.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -53,15 +55,24 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 
 def window_start_ms(event_ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of `event_ms` (floor, also for negatives)."""
-    return event_ms - F.pmod(event_ms, F.lit(size_ms).cast("bigint"))
+    """Start of the epoch-aligned window of `event_ms` (floor, also for
+    negatives); null where it would not fit 64 bits."""
+    return F.try_subtract(event_ms, F.pmod(event_ms, F.lit(size_ms).cast("bigint")))
+
+
+def to_time(millis: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    millis = F.col(millis) if isinstance(millis, str) else millis
+    return F.when(millis.between(FIRST_MS, LAST_MS), F.timestamp_millis(F.greatest(F.least(
+        millis, F.lit(LAST_MS)), F.lit(FIRST_MS))))
 
 
 def format_millis(millis: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, whatever
     the session time zone (``date_format`` prints in the session zone, so
-    the instant is shifted by that zone's offset first)."""
-    return F.date_format(F.to_utc_timestamp(F.timestamp_millis(millis), F.current_timezone()), TIME_FORMAT)
+    the instant is shifted by that zone's offset first).  A time that no
+    timestamp can hold prints as ``null``."""
+    return F.coalesce(F.date_format(F.to_utc_timestamp(to_time(millis), F.current_timezone()), TIME_FORMAT), F.lit("null"))
 
 
 def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
@@ -86,7 +97,8 @@ def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_M
         start.alias("window_start_ms"),
         watermark.alias("watermark_ms"),
         F.greatest(F.coalesce("_prior", F.lit(0)), F.col("event_ms"), F.lit(0)).alias("max_ms"),
-        ((start + F.lit(size_ms) - 1) <= watermark).alias("dropped"))
+        # A window start below 64 bits is long past.
+        F.coalesce(start <= watermark - F.lit(size_ms - 1), F.lit(True)).alias("dropped"))
 
 
 def each_copy(df: DataFrame) -> DataFrame:
@@ -110,14 +122,14 @@ def window_summary(judged: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 def format_windows(summary: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Window rows (key, window_start_ms, count, earliest_ms, latest_ms)
     with timestamps and the printed report."""
-    end_ms = F.col("window_start_ms") + F.lit(size_ms)
+    end_ms = F.try_add(F.col("window_start_ms"), F.lit(size_ms))
     report = F.concat_ws(",", F.concat(F.lit("("), F.col("key"), F.lit(")")), F.col("count").cast("string"),
                          format_millis(F.col("earliest_ms")), format_millis(F.col("latest_ms")),
                          format_millis(F.col("window_start_ms")), format_millis(end_ms))
     return summary.select(
-        "key", F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(end_ms).alias("window_end"), "count",
-        F.timestamp_millis("earliest_ms").alias("earliest"), F.timestamp_millis("latest_ms").alias("latest"),
+        "key", to_time("window_start_ms").alias("window_start"),
+        to_time(end_ms).alias("window_end"), "count",
+        to_time("earliest_ms").alias("earliest"), to_time("latest_ms").alias("latest"),
         report.alias("report"))
 
 
@@ -127,7 +139,7 @@ def window_values(judged: DataFrame) -> DataFrame:
     accepted = judged.where(~F.col("dropped"))
     values = F.sort_array(F.flatten(F.collect_list(F.array_repeat("event_ms", F.col("copies").cast("int")))))
     return (accepted.groupBy("key", "window_start_ms").agg(values.alias("event_times"))
-            .select("key", F.timestamp_millis("window_start_ms").alias("window_start"), "event_times"))
+            .select("key", to_time("window_start_ms").alias("window_start"), "event_times"))
 
 
 def window_backfill(judged: DataFrame) -> DataFrame:
@@ -138,15 +150,15 @@ def window_backfill(judged: DataFrame) -> DataFrame:
         F.max("event_ms").alias("latest_ms"),
         F.sum(F.when(F.col("dropped"), F.col("copies")).otherwise(0)).alias("dropped"))
     return summary.select(
-        "key", F.timestamp_millis("window_start_ms").alias("window_start"), "count",
-        F.timestamp_millis("earliest_ms").alias("earliest"), F.timestamp_millis("latest_ms").alias("latest"),
+        "key", to_time("window_start_ms").alias("window_start"), "count",
+        to_time("earliest_ms").alias("earliest"), to_time("latest_ms").alias("latest"),
         F.col("dropped").cast("bigint"))
 
 
 def late_records(judged: DataFrame) -> DataFrame:
     """Every dropped record (copies repeated) with the watermark it missed."""
     return each_copy(judged.where(F.col("dropped"))).select(
-        "seq", "key", "event_ms", F.timestamp_millis("window_start_ms").alias("window_start"), "watermark_ms")
+        "seq", "key", "event_ms", to_time("window_start_ms").alias("window_start"), "watermark_ms")
 
 
 def trace(judged: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -178,7 +190,7 @@ def stream_windows(lines: DataFrame, size: str = "3 seconds", delay: str = "10 s
     per key and event-time window, count, earliest and latest event time,
     emitted once when the watermark passes the window's end."""
     records = parse(lines).where(F.col("event_ms").isNotNull())
-    timed = records.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", delay)
+    timed = records.withColumn("event_time", to_time("event_ms")).withWatermark("event_time", delay)
     grouped = timed.groupBy("key", F.window("event_time", size).alias("w")).agg(
         F.count(F.lit(1)).alias("count"), F.min("event_time").alias("earliest"),
         F.max("event_time").alias("latest"))
@@ -195,7 +207,7 @@ def delay_quantiles(records: DataFrame, accuracy: int = 10000, size: str = "1 ho
     most n / `accuracy`, and it is exact while a window's summary has not
     needed compressing.
     """
-    delays = records.withColumn("delay_ms", F.unix_millis("arrived_at") - F.col("event_ms"))
+    delays = records.withColumn("delay_ms", F.try_subtract(F.unix_millis("arrived_at"), F.col("event_ms")))
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     per_window = delays.groupBy(F.window("arrived_at", size).alias("w")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"))

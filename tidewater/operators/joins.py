@@ -1,6 +1,6 @@
 """Keyed joins, outer joins with a printed placeholder, and lookups.
 
-Outer joins are written as an inner join plus an anti join against the
+Left joins are written as an inner join plus an anti join against the
 distinct keys of the other side.  With that shape a key that holds a large
 share of one side is handled by adaptive execution's skew-join splitting
 (which covers inner joins but not full outer joins), and the anti join's
@@ -18,19 +18,6 @@ from pyspark.sql import functions as F
 # Text printed for the fields of an absent join side.
 MISSING_TEXT = "null"
 
-# Largest number of rows a lookup may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows.
-
-    The bound is checked with a count, so a lookup that grows with the data
-    falls back to a shuffled join instead of overflowing executor memory.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _missing(value: str | None) -> Column:
     return F.lit(value).cast("string")
 
@@ -57,20 +44,28 @@ def left_join(left: DataFrame, right: DataFrame, key: str, columns: list[str],
 
 def right_join(left: DataFrame, right: DataFrame, key: str, columns: list[str],
                missing: str | None = MISSING_TEXT) -> DataFrame:
-    """Mirror of `left_join`: every right row, left fields `missing` when absent."""
-    return left_join(right, left, key, columns, missing)
+    """Every right row with each matching left row; left fields are
+    `missing` when there is none.
+
+    One right outer join: `left`'s key should be unique (a person id), and a
+    key that holds much of `right` is split by adaptive execution.
+    """
+    left_fields = [c for c in columns if c in left.columns and c != key]
+    joined = left.withColumn("_present", F.lit(True)).join(right, key, "right")
+    return joined.select(*[(F.when(F.col("_present"), F.col(c)).otherwise(_missing(missing)).alias(c)
+                            if c in left_fields else F.col(c)) for c in columns])
 
 
 def full_join(left: DataFrame, right: DataFrame, key: str, columns: list[str],
               missing: str | None = MISSING_TEXT) -> DataFrame:
     """Rows of both sides; the key comes from whichever side is present and
-    the absent side's fields are `missing`."""
-    left_fields = [c for c in columns if c in left.columns and c != key]
-    both = left_join(left, right, key, columns, missing)
-    left_keys = left.select(key).where(F.col(key).isNotNull()).distinct()
-    right_only = right.join(left_keys, key, "left_anti").select(
-        *[(_missing(missing).alias(c) if c in left_fields else F.col(c)) for c in columns])
-    return both.unionByName(right_only)
+    the absent side's fields are `missing`.  A right join plus the left rows
+    whose key `right` lacks, because Spark can't split a full outer join."""
+    right_fields = [c for c in columns if c in right.columns and c != key]
+    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    left_only = left.join(right_keys, key, "left_anti").select(
+        *[(_missing(missing).alias(c) if c in right_fields else F.col(c)) for c in columns])
+    return right_join(left, right, key, columns, missing).unionByName(left_only)
 
 
 def cross_with_values(df: DataFrame, name: str, values: list, data_type: str = "int") -> DataFrame:
@@ -99,14 +94,14 @@ def latest_per_key(df: DataFrame, key: str, value: str, time_col: str) -> DataFr
     return per_time.groupBy(key).agg(F.max_by(value, time_col).alias(value))
 
 
-def lookup(df: DataFrame, table: DataFrame, key: str, value: str,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup(df: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
     """Add `value` from a one-row-per-key lookup `table` to every row of `df`.
 
     Never multiplies rows: `table` must have unique keys (as built by
-    `latest_per_key`).  The table is broadcast when its size allows.
+    `latest_per_key`).  Adaptive execution broadcasts the table if its
+    measured bytes allow it.
     """
-    return df.join(broadcast_if_small(table, max_broadcast_rows), key, "left")
+    return df.join(table.select(key, value), key, "left")
 
 
 def lookup_misses(df: DataFrame, table: DataFrame, key: str) -> DataFrame:

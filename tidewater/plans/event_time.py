@@ -139,7 +139,7 @@ def key_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = event_time.valid_records(_lines(spark, data_dir))
     start = event_time.window_start_ms(F.col("event_ms"), 60000)
     return (records.groupBy("key", start.alias("_start")).agg(F.count(F.lit(1)).alias("count"))
-            .select("key", F.timestamp_millis("_start").alias("minute_start"), "count"))
+            .select("key", event_time.to_time("_start").alias("minute_start"), "count"))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

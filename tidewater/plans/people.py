@@ -115,7 +115,7 @@ def person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     and the latest age of the name."""
     persons = _persons(spark, data_dir)
     with_cities = joins.left_join(persons, _cities(spark, data_dir), "id", COLUMNS, missing=None)
-    ages = joins.broadcast_if_small(latest_ages(spark, data_dir))
+    ages = latest_ages(spark, data_dir)
     return with_cities.join(ages, "name", "left").select("id", "name", "city", "age")
 
 

@@ -182,7 +182,7 @@ def incremental_word_count_merge(spark: SparkSession, data_dir: str) -> DataFram
     (word, total)."""
     run = FiniteRun(spark, "incremental-word-count-merge")
     root = f"{run.base}/table"
-    lines = read_table_stream(spark, data_dir, "text_lines").select("file_path", "line")
+    lines = read_table_stream(spark, data_dir, "text_lines").select("file_path", "line_no", "line")
     word_merge.start_word_merge(lines, root, run.checkpoint, trigger={"availableNow": True}).awaitTermination()
     return word_merge.current_totals(spark, root)
 

@@ -7,16 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import words
 from tidewater.operators import sketches, windows
 from tidewater.operators.parallelism import spread
 from tidewater.operators.words import top_words
 from tidewater.session import shared_dir
-from tidewater.sources import kv_list
+from tidewater.sources import kv_list, versioned
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming.runner import END_OF_INPUT_TIME, FiniteRun, run_finite, start_to_files
-from tidewater.streaming.word_count import processing_time_word_counts, sliding_word_counts
+from tidewater.streaming.runner import END_OF_INPUT_TIME, FiniteRun, run_finite
+from tidewater.streaming.word_count import (current_counts, processing_time_word_counts, sliding_word_counts,
+                                            start_sliding_word_count)
 
 INGEST_SCHEMA = "seq bigint, arrived_at timestamp, line string"
 
@@ -58,7 +60,7 @@ FROM tokens GROUP BY 1"""
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table_stream(spark, data_dir, "word_lines"))
+    return read_table_stream(spark, data_dir, "word_lines")
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,34 +71,41 @@ def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpointed_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding word count run as a restartable job: it is started,
-    stopped when the available input is consumed, and restarted from its
-    retained checkpoint to take the end of input; the sink holds each
-    window once."""
-    run = FiniteRun(spark, "checkpointed-sliding-word-count")
-    lines = _stream(spark, data_dir)
-    stream = lines.unionByName(run.control_stream(lines.schema)).withWatermark("arrived_at", "0 seconds")
-    counts = sliding_word_counts(stream)
-    start_to_files(counts, run.sink, run.checkpoint).awaitTermination()
-    run.end_input(lines.schema, "arrived_at")
-    start_to_files(counts, run.sink, run.checkpoint).awaitTermination()
-    return spark.read.parquet(run.sink)
-
-
-def ingest_lines(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Lines deduplicated by seq: a redelivered row (same seq, same arrival
-    time) is dropped.  State for a seq is kept until the watermark on the
-    arrival time passes it by `delay`."""
-    return (lines.withWatermark("arrived_at", delay)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .select("seq", "arrived_at", "line"))
+    """The sliding word count as a restartable job: counts are kept per
+    micro-batch and added up, whatever the batching and restarts."""
+    base = shared_dir(spark, "checkpointed-sliding-word-count")
+    lines = read_table_stream(spark, data_dir, "word_lines")
+    start_sliding_word_count(lines, f"{base}/counts", f"{base}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return current_counts(spark, f"{base}/counts")
+
+
+def start_ingest(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start landing lines under `root`, each seq once.
+
+    A micro-batch drops the repeats inside it and the seqs that earlier
+    batches landed, however long ago; a replayed batch replaces itself.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        earlier = [n for n in versioned.versions(batch.sparkSession, root) if n < batch_id]
+        landed = versioned.read_batches(batch.sparkSession, root, INGEST_SCHEMA, earlier).select("seq")
+        fresh = batch.select("seq", "arrived_at", "line").dropDuplicates(["seq"]).join(landed, "seq", "left_anti")
+        versioned.write_version(fresh, root, batch_id)
+
+    return (lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines landed so far."""
+    return versioned.read_batches(spark, root, INGEST_SCHEMA, versioned.versions(spark, root))
 
 
 def word_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line stream landed in a table once per seq, via a checkpointed
-    file sink."""
+    """The line stream landed in a table once per seq."""
+    base = shared_dir(spark, "word-line-ingest")
     lines = read_table_stream(spark, data_dir, "word_lines", schema=INGEST_SCHEMA)
-    return run_finite(spark, lines, ingest_lines, "word-line-ingest")
+    start_ingest(lines, f"{base}/lines", f"{base}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return landed_lines(spark, f"{base}/lines")
 
 
 def word_list_push(spark: SparkSession, data_dir: str, list_key: str = "l_words") -> DataFrame:

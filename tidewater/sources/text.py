@@ -74,7 +74,8 @@ def console_lines(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(render_tuple(*(cols or df.columns)).alias("line"))
 
 
-def start_console(stream: DataFrame, output_mode: str = "append", rows: int = 20):
-    """Print a stream's rows to standard output as they are emitted."""
+def start_console(stream: DataFrame, output_mode: str = "append", rows: int = 2_000_000_000):
+    """Print a stream's rows to standard output as they are emitted, all of
+    them unless `rows` limits a micro-batch."""
     return (stream.writeStream.format("console").outputMode(output_mode)
             .option("numRows", str(rows)).option("truncate", "false").start())

@@ -83,7 +83,7 @@ def judge_batch(batch: DataFrame, batch_id: int, root: str, size_ms: int = event
                   .groupBy("key", "window_start_ms").agg(
                       F.sum("count").alias("count"), F.min("earliest_ms").alias("earliest_ms"),
                       F.max("latest_ms").alias("latest_ms")))
-        closes = F.lit(True) if final else (F.col("window_start_ms") + F.lit(size_ms - 1) <= F.lit(watermark))
+        closes = F.lit(True) if final else (F.col("window_start_ms") <= F.lit(watermark - size_ms + 1))
         versioned.write_version(event_time.late_records(judged), _path(root, "late"), batch_id)
         versioned.write_version(event_time.invalid_lines(lines), _path(root, "rejected"), batch_id)
         versioned.write_version(merged.withColumn("closed", closes), _path(root, "windows"), batch_id,

@@ -3,21 +3,24 @@
 `sliding_word_counts` is the job body: tokens cut at every single ASCII
 white-space character (case kept, Java's empty-token rules), counted per
 word in 2-second windows that advance every second on the arrival time.
-`start_sliding_word_count` runs it live: a file sink, a checkpoint that is
-written with every micro-batch (a one-second trigger, so about every
-second) and kept when the query stops, so a restarted query resumes where
-it stopped with nothing lost or counted twice.
+`start_sliding_word_count` runs it live and restartable.  Each micro-batch
+writes the counts of its own lines under its batch id, and `current_counts`
+adds the batches up.  No watermark is involved, so a line counts however
+late it comes, a replayed batch replaces itself, and no state outlives a
+batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import socket_tokens
 from tidewater.operators import windows
-from tidewater.streaming.runner import start_to_files
+from tidewater.sources import versioned
+
+COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
 
 
 def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", size: str = "2 seconds",
@@ -28,16 +31,24 @@ def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", size: st
     return counted.select("window_start", "window_end", "word", "count")
 
 
-def start_sliding_word_count(lines: DataFrame, sink: str, checkpoint: str,
-                             time_col: str = "arrived_at", delay: str = "0 seconds",
+def start_sliding_word_count(lines: DataFrame, root: str, checkpoint: str, time_col: str = "arrived_at",
                              trigger: dict | None = None) -> StreamingQuery:
-    """Start the checkpointed sliding word count writing Parquet to `sink`.
+    """Start the sliding word count, with its counts under `root`.
 
-    Each window is written once, when the watermark on `time_col` passes
-    its end.  Restarting with the same `checkpoint` resumes exactly once.
+    Restarting with the same `root` and `checkpoint` goes on where it
+    stopped, with nothing lost or counted twice.
     """
-    counts = sliding_word_counts(lines.withWatermark(time_col, delay), time_col)
-    return start_to_files(counts, sink, checkpoint, "append", trigger or {"processingTime": "1 second"})
+    def count(batch: DataFrame, batch_id: int) -> None:
+        versioned.write_version(sliding_word_counts(batch, time_col), root, batch_id)
+
+    return (lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(window_start, window_end, word, count) over all batches so far."""
+    parts = versioned.read_batches(spark, root, COUNTS_SCHEMA, versioned.versions(spark, root))
+    return parts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def processing_time_word_counts(lines: DataFrame, size: str = "2 seconds", slide: str = "1 second",

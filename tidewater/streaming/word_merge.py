@@ -1,18 +1,14 @@
 """Keeping a word-count table current as text files arrive.
 
-Each micro-batch holds whole files (all lines of a file_path).  The batch
-is merged into the target table ``<root>/totals``: its word counts are
-added to the existing totals and new words are inserted.  A ledger
-``<root>/ledger`` records which files have been merged and by which
-batch; files already in the ledger are skipped, so a replayed batch
-cannot count a file twice.
-
-Both tables are versioned (`tidewater.sources.versioned`); version n of
-the totals is written before version n of the ledger, and the committed
-state is the ledger's latest version with the totals of the same number.
-Batch n builds on the state committed before n, so a stop at any point
-resumes from the last merged batch and a replayed batch rewrites the same
-version.
+Each micro-batch adds two small tables under its batch id: the word counts
+of its new lines in ``<root>/totals``, and the lines themselves, as
+(file_path, line_no), in ``<root>/ledger``.  A line that the ledger of an
+earlier batch has is a repeat and isn't counted again, while the rest of a
+file that arrives in pieces is.  `current_totals` adds the batches up.
+
+The ledger is written last, so a batch counts once its ledger is complete.
+A stop at any point resumes from the last complete batch, and a replayed
+batch replaces itself.
 """
 
 from __future__ import annotations
@@ -25,7 +21,7 @@ from tidewater.operators.words import word_count
 from tidewater.sources import versioned
 
 TOTALS_SCHEMA = "word string, total bigint"
-LEDGER_SCHEMA = "file_path string, batch_id bigint"
+LEDGER_SCHEMA = "file_path string, line_no int"
 
 
 def totals_root(root: str) -> str:
@@ -36,27 +32,27 @@ def ledger_root(root: str) -> str:
     return f"{root.rstrip('/')}/ledger"
 
 
-def current_totals(spark, root: str, before: int | None = None) -> DataFrame:
-    """The committed word totals (as committed before batch `before`, if given)."""
-    committed = versioned.latest_version(spark, ledger_root(root), before)
-    if committed is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(versioned.version_path(totals_root(root), committed))
+def current_totals(spark, root: str) -> DataFrame:
+    """The word totals over all complete batches."""
+    complete = versioned.versions(spark, ledger_root(root))
+    return (versioned.read_batches(spark, totals_root(root), TOTALS_SCHEMA, complete)
+            .groupBy("word").agg(F.sum("total").alias("total")))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str, text_col: str = "line",
-                file_col: str = "file_path") -> None:
-    """foreachBatch body: merge the files of one batch into the totals."""
+def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """foreachBatch body: count the lines (file_path, line_no, line) of one
+    batch that no earlier batch has counted."""
     spark = batch.sparkSession
-    ledger = versioned.read_latest(spark, ledger_root(root), LEDGER_SCHEMA, before=batch_id)
-    fresh = batch.join(ledger.select(F.col("file_path").alias(file_col)), file_col, "left_anti")
-    counts = word_count(fresh.select(text_col), text_col).select("word", F.col("count").alias("total"))
-    merged = (current_totals(spark, root, before=batch_id).unionByName(counts)
-              .groupBy("word").agg(F.sum("total").alias("total")))
-    versioned.write_version(merged, totals_root(root), batch_id)
-    new_files = fresh.select(F.col(file_col).alias("file_path")).distinct() \
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    versioned.write_version(ledger.unionByName(new_files), ledger_root(root), batch_id)
+    earlier = [n for n in versioned.versions(spark, ledger_root(root)) if n < batch_id]
+    seen = versioned.read_batches(spark, ledger_root(root), LEDGER_SCHEMA, earlier)
+    key = ["file_path", "line_no"]
+    fresh = batch.select(*key, "line").dropDuplicates(key).join(seen, key, "left_anti").persist()
+    try:
+        counts = word_count(fresh.select("line"), "line").select("word", F.col("count").alias("total"))
+        versioned.write_version(counts, totals_root(root), batch_id)
+        versioned.write_version(fresh.select(F.col("file_path"), F.col("line_no").cast("int")), ledger_root(root), batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def start_word_merge(lines: DataFrame, root: str, checkpoint: str,
