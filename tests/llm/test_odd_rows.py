@@ -38,7 +38,7 @@ ONE_ROW_EACH = {
     "near_duplicates": near_duplicates,
     "licenses": find_licenses,
     "urls": lambda docs: filter_urls(docs.withColumn("url", F.col("text"))),
-    "toxicity": lambda docs: score(docs, train(docs.withColumn("label", F.lit(1)))),
+    "toxicity": lambda docs: score(docs, train(docs, docs.select("doc_id", F.lit(1).alias("label")))),
     "secrets": find_secrets,
     "quality": quality_rules,
     "surrogates": lambda docs: replace_private(docs, "k"),

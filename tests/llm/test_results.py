@@ -173,7 +173,7 @@ def test_toxicity_on_held_out_rows(spark):
     rows = [(k, " ".join(prose(rng, 60, 800) + ["awful", f"w{rng.randrange(9)}", "person"] * (k % 5 == 0)), int(k % 5 == 0))
             for k in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = toxicity.train(docs.where("doc_id % 3 > 0"))
+    model = toxicity.train(docs, docs.where("doc_id % 3 > 0").select("doc_id", "label"))
     assert len(model.buckets) < 3000
     got = toxicity.score(docs.where("doc_id % 3 = 0"), model).collect()
     assert np.mean([(r.score >= 0.7) == (r.label == 1) for r in got]) > 0.98

@@ -8,6 +8,7 @@ short list of buckets and weights that every task can hold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha: floa
     weight = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     always = np.array([1 << BITS])
-    rows = [np.concatenate([row.astype(np.int64), always]) for row in rows]
+    rows = [np.append(row, always).astype(np.int32) for row in rows]
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         zs = z[at]
@@ -73,38 +74,39 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 5, alpha: floa
     return Model(buckets.astype(np.uint64), final[buckets], float(final[-1]))
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE, **settings: float) -> Model:
-    """Fit on ``text`` and ``label`` (0 or 1) of at most `sample` rows.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, **settings: float) -> Model:
+    """Fit on at most `sample` labelled documents.
 
-    The sample is the rows with the smallest hash of ``doc_id``.  Rows with
-    a null label or text are left out; without rows the model is empty and
-    scores every text 0.5.  Features are made in Spark tasks, and the fit
-    itself runs in one task, as the method is sequential.
+    docs: ``doc_id`` and ``text``; labels: ``doc_id`` and ``label`` (0 or 1).
+    The sample is the labelled ids with the smallest hash; it is drawn before
+    any text is read, so only its texts move.  Features are made in Spark
+    tasks.  The fit itself is sequential and runs in one task, on that
+    bounded sample.
+
+    Defined cases: null labels and ids, null texts, and labels without a
+    document are left out; a repeated id counts as toxic if any label says
+    so.  Without rows the model is empty and scores every text 0.5.
     """
-    ship_package(labelled.sparkSession)
-    chosen = (labelled.where("label IS NOT NULL AND text IS NOT NULL")
-              .select(F.xxhash64("doc_id").alias("order"), F.col("text").cast("string"), F.col("label").cast("int"))
-              .orderBy("order", "label", F.xxhash64("text")).limit(sample))
+    ship_package(docs.sparkSession)
+    chosen = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     hashed = F.arrow_udf(lambda texts: pa.array(
-        [row.astype(np.int64).tolist() for _, part in text_slices(texts) for row in features(part)],
-        pa.list_(pa.int64())), "array<long>")
-
-    def run(batches):
-        rows, labels, order = [], [], []
-        for batch in batches:
-            column = batch.column(0)
-            values = column.flatten().to_numpy()
-            rows += np.split(values, np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(column) else []
-            labels += batch.column(1).to_pylist()
-            order += batch.column(2).to_pylist()
-        by = np.argsort(np.array(order, dtype=np.int64), kind="stable")
-        model = fit([rows[k] for k in by], np.array(labels, dtype=float)[by], **settings)
-        yield pa.RecordBatch.from_arrays([pa.array([model.buckets.astype(np.int64).tolist()]),
-                                          pa.array([model.weights.tolist()], pa.list_(pa.float64())),
-                                          pa.array([model.intercept])], names=["buckets", "weights", "intercept"])
-
-    fitted = chosen.select(hashed("text").alias("row"), "label", "order").coalesce(1).mapInArrow(
-        run, "buckets array<long>, weights array<double>, intercept double").first()
+        [row.astype(np.int32) for _, part in text_slices(texts) for row in features(part)], pa.list_(pa.int32())), "array<int>")
+    # At most `sample` pairs of an id and a label are broadcast.
+    rows = (docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+            .select(hashed("text").alias("row"), F.col("label").cast("int"), F.xxhash64("doc_id", "text").alias("order")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [row for batch in batches for row in zip(
+            batch.column(2).to_pylist(), (r.values.to_numpy() for r in batch.column(0)), batch.column(1).to_pylist(), strict=True)]
+        if found:
+            found.sort(key=lambda row: row[0])
+            model = fit([row[1] for row in found], np.array([row[2] for row in found], dtype=float), **settings)
+            yield pa.RecordBatch.from_arrays([pa.array([model.buckets.astype(np.int64).tolist()], pa.list_(pa.int64())),
+                                              pa.array([model.weights.tolist()], pa.list_(pa.float64())),
+                                              pa.array([model.intercept])], names=["buckets", "weights", "intercept"])
+
+    fitted = rows.repartition(1).mapInArrow(run, "buckets array<long>, weights array<double>, intercept double").first()
     if fitted is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     return Model(np.array(fitted.buckets, np.uint64), np.array(fitted.weights, float), fitted.intercept)
@@ -132,6 +134,6 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
-    model = train(docs.join(labels, "doc_id"))
+    model = train(docs, labels)
     return score(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                                      (F.col("score") >= threshold).cast("int").alias("predicted"))
