@@ -1,82 +1,27 @@
-"""Bounded-memory summaries: heavy hitters with a Misra-Gries sketch.
-
-Each partition folds its tokens into a Misra-Gries summary of at most k
-counters (Arrow batches are counted with a vectorised ``value_counts`` and
-folded in; whenever more than k counters exist, the (k+1)-th largest count
-is subtracted from all and non-positive counters are dropped).  The
-partition summaries are then added up with a shuffle on the word.  For N
-tokens in total every summed counter underestimates the true count by at
-most N / (k + 1) (summaries of this kind are mergeable: Agarwal et al.,
-*Mergeable Summaries*, 2012), and no partition ever holds more than k
-counters plus one batch.  The summaries also carry each partition's
-number of values, so the input is read once.
-"""
+"""Bounded-memory summaries: heavy hitters."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
-
-
-def _fold(counters: pd.Series, k: int) -> pd.Series:
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    counters = counters - cut
-    return counters[counters > 0]
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """(item, count) summaries of `column`, one per partition, each with at
-    most k entries whose counts underestimate the partition's true counts
-    by at most (partition rows) / (k + 1).  Each partition also emits one
-    row with a null item whose count is its number of non-null values, so
-    the total is known from the same pass."""
-    ship_package(df.sparkSession)
-
-    def per_partition(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch.column(0)
-            if values.null_count:
-                values = pc.drop_null(values)
-            if len(values) == 0:
-                continue
-            seen += len(values)
-            vc = pc.value_counts(values)
-            local = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                              index=vc.field("values").to_pylist())
-            counters = _fold(counters.add(local, fill_value=0).astype("int64"), k)
-        items = counters.index.tolist() + [None]
-        counts = counters.to_numpy().tolist() + [seen]
-        yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(counts, pa.int64())],
-                                         names=["item", "count"])
-
-    return df.select(F.col(column).cast("string")).mapInArrow(per_partition, "item string, count bigint")
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Items of `column` whose frequency may reach `support`, with counts.
+    """(item, approx_count) of the values of `column` whose share may reach
+    `support`.
 
     Every item with true count >= support * N is returned, no item with
-    true count < (support - error) * N is, and each returned count is at
-    most error * N below the true count (N = non-null rows).  The summed
-    summaries (at most one row per item kept by some partition) are cached,
-    so finding N does not read the input a second time.
+    true count < (support - 2 * error) * N is, and each returned count lies
+    within error * N of the true one (N = non-null rows).  Each task keeps a
+    frequent-items sketch of bounded size, and the sketches are merged; its
+    error is below 8 / (tracked items).
     """
-    k = math.ceil(1.0 / error)
-    summed = misra_gries(df, column, k).groupBy("item").agg(F.sum("count").alias("approx_count")).persist()
-    total = summed.where(F.col("item").isNull()).select("approx_count").first()
-    total = total[0] if total else 0
-    found = summed.where(F.col("item").isNotNull())
-    if not total:
-        return found.limit(0)
-    return found.where(F.col("approx_count") >= F.lit((support - error) * total))
+    tracked = min(1_000_000, max(1_000, math.ceil(8 / error)))
+    most = min(tracked, math.ceil(1 / max(support - 2 * error, 1 / tracked)) + 1)
+    known = df.where(F.col(column).isNotNull())
+    top = known.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("entry"))
+            .select(F.col("entry.item").alias("item"), F.col("entry.count").alias("approx_count"), "n")
+            .where(F.col("approx_count") >= (support - error) * F.col("n")).drop("n"))
