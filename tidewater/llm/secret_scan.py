@@ -10,7 +10,6 @@ expression.  A rule without a mandatory trigram scans every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from re import _constants as op
 from re import _parser as parser
 from typing import NamedTuple
