@@ -62,6 +62,33 @@ def test_near_duplicates_equal_brute_force(spark, block):
     assert got == {(k, len(sets[k]), label[k], label[k] == k) for k in texts}
 
 
+def test_large_groups_of_near_copies_equal_brute_force(spark):
+    """Several blocks per cluster: copies close to one text, a chain whose
+    ends differ, and copies that drift apart."""
+    rng = random.Random(4)
+    texts = {}
+
+    def add(words):
+        texts[rng.randrange(10**6)] = " ".join(words)
+
+    base = prose(rng, 120)
+    for _ in range(90):
+        copy = list(base)
+        for _ in range(rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(99)}"
+        add(copy)
+    chain = prose(rng, 150)
+    for k in range(40):
+        chain = [*chain[2:], f"c{2 * k}", f"c{2 * k + 1}"]
+        add(chain)
+    sets = {k: shingles(t) for k, t in texts.items()}
+    label = smallest_reachable(texts, [(a, b) for a, b in combinations(texts, 2)
+                                       if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, block_shingles=3_000).collect()}
+    assert got == label
+
+
 def test_components_of_paths_and_stars(spark):
     rng = random.Random(5)
     links = [(k, k + 1) for k in range(100, 160)] + [(500, k) for k in range(501, 560)] + [(7, 7), (900, 30), (30, 900)]

@@ -17,8 +17,12 @@ Steps, all in Spark:
 3. The texts of each cluster meet in blocks of bounded size.  Inside a
    block a matrix product gives all intersection sizes at once, and only a
    spanning forest of the true links leaves the task.  A large cluster is
-   cut into several blocks, and each pair of blocks is compared.
-4. The components of the verified links are the result.
+   cut into several blocks that share a few anchor texts, which join the
+   groups found in them.
+4. What a large cluster has outside its main group then meets every block of
+   it.  Near copies of one text nearly always form one group in step 3, so
+   the work grows with their number and not with its square.
+5. The components of the verified links are the result.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ BANDS, ROWS = 28, 7
 # SMALL_SET, which bounds a block to 4,000 texts and their matrix to 64 MB.
 BLOCK_SHINGLES = 1_000_000
 SMALL_SET = 250
+# Texts of a large cluster, on average, that all of its blocks see.
+ANCHORS = 8
 _COLUMNS = 4096
 
 
@@ -132,6 +138,39 @@ def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
     yield result()
 
 
+def _own_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """(node, component, i, j): the block of each text, and all blocks of its
+    cluster for an anchor."""
+    clusters = members.groupBy("component").agg(
+        F.count("*").alias("nodes"), F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
+    anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("anchor")), F.col("nodes")) < ANCHORS)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    return members.join(clusters, "component").select("node", "component", F.lit(0).alias("i"), F.explode(
+        F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("j"))
+
+
+def _open_blocks(members: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
+    """(node, component, i, j) of the pairs of blocks that are still to be
+    compared: in clusters of several blocks, every text outside the main group
+    with all others.  Blocks are half as large here, because two meet."""
+    large = members.groupBy("component").agg(F.sum("size").alias("total")).where(F.col("total") > block_shingles)
+    found = (members.join(large.select("component"), "component")
+             .join(groups.select("node", F.col("component").alias("group")), "node", "left")
+             .withColumn("group", F.coalesce("group", "node")))
+    main = (found.groupBy("component", "group").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
+    marked = found.join(main, "component").withColumn("outside", F.col("group") != F.col("main"))
+    blocks = lambda chosen: F.ceil(2 * F.sum(F.when(chosen, F.col("size")).otherwise(0)) / block_shingles).cast("int")
+    counts = marked.groupBy("component").agg(blocks(~F.col("outside")).alias("inner"), blocks(F.col("outside")).alias("outer"))
+    # Blocks of the main group come first, then those of the texts outside.
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    own = F.when(F.col("outside"), F.col("inner") + place("outer")).otherwise(place("inner"))
+    first = F.when(F.col("outside"), F.lit(0)).otherwise(F.col("inner"))
+    return (marked.join(counts.where("outer > 0"), "component")
+            .select("node", "component", own.alias("own"), F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)).alias("other"))
+            .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85, bands: int = BANDS,
                     rows: int = ROWS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets overlap by `percent` or more.
@@ -161,25 +200,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85,
     buckets = known.join(names.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    clusters_path = shared_dir(spark, "clusters")
-    connected_components(buckets.join(crowded, "bucket").select(F.col("node").alias("a"), F.col("low").alias("b"))
-                         ).write.parquet(clusters_path)
-    clusters = spark.read.parquet(clusters_path)
-
-    members = clusters.join(known.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
-    blocks = members.groupBy("component").agg(F.ceil(2 * F.sum(F.greatest("n", F.lit(SMALL_SET))) / block_shingles).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = (members.join(blocks, "component")
-              .select("node", "component", F.when(F.col("blocks") <= 2, 0).otherwise(own).alias("own"),
-                      other.alias("other"))
-              .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    clusters = connected_components(buckets.join(crowded, "bucket").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    sizes = known.groupBy(F.col("doc_id").alias("node")).agg(F.greatest(F.max("n_shingles"), F.lit(SMALL_SET)).alias("size"))
+    members_path = shared_dir(spark, "clusters")
+    clusters.join(sizes, "node").write.parquet(members_path)
+    members = spark.read.schema("node long, component long, size long").parquet(members_path)
+
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    meeting = (texts.join(placed, "node").select("component", "i", "j", "node", "text")
-               .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
-    links = meeting.mapInArrow(lambda it: _verify(it, shingle_words, percent), "a long, b long")
-    groups = connected_components(links)
+
+    def links(placed: DataFrame) -> DataFrame:
+        meeting = (texts.join(placed, "node").select("component", "i", "j", "node", "text")
+                   .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
+        return meeting.mapInArrow(lambda it: _verify(it, shingle_words, percent), "a long, b long")
+
+    groups = connected_components(links(_own_blocks(members, block_shingles)))
+    left = _open_blocks(members, groups, block_shingles)
+    if not left.isEmpty():
+        groups = connected_components(links(left).unionByName(groups.toDF("a", "b")))
 
     joined = names.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
     # Rows that share an id but not a text fall into the smallest of their groups.
