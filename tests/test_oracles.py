@@ -15,6 +15,7 @@ CASES = [
     (text_batch.token_vocabulary, text_batch.TOKEN_VOCABULARY_SQL),
     (text_batch.partition_tokenize, text_batch.PARTITION_TOKENIZE_SQL),
     (text_batch.word_count_per_file, text_batch.WORD_COUNT_PER_FILE_SQL),
+    (text_batch.file_search_weights, text_batch.FILE_SEARCH_WEIGHTS_SQL),
     (text_batch.top_words_per_file, text_batch.TOP_WORDS_PER_FILE_SQL),
     (text_batch.distinct_lines, text_batch.DISTINCT_LINES_SQL),
     (text_batch.top_words_overall, text_batch.TOP_WORDS_OVERALL_SQL),
@@ -29,6 +30,7 @@ CASES = [
     (people.person_age_lookup, people.AGE_LOOKUP_SQL),
     (people.age_lookup_misses, people.AGE_LOOKUP_MISSES_SQL),
     (people.person_profile, people.PERSON_PROFILE_SQL),
+    (people.person_age_history, people.AGE_HISTORY_SQL),
     (people.union_all_id_text, people.UNION_ALL_SQL),
     (keyed.first_n_rows, keyed.FIRST_N_ROWS_SQL),
     (keyed.first_n_per_key, keyed.FIRST_N_PER_KEY_SQL),
@@ -47,6 +49,7 @@ CASES = [
     (ticks.increment_bounded_stream, ticks.INCREMENT_BOUNDED_STREAM_SQL),
     (numbers.incremental_window_sum, numbers.INCREMENTAL_WINDOW_SUM_SQL),
     (numbers.window_count_report, numbers.WINDOW_COUNT_REPORT_SQL),
+    (numbers.window_function_jumps, numbers.WINDOW_FUNCTION_JUMPS_SQL),
     (numbers.number_line_quarantine, numbers.NUMBER_LINE_QUARANTINE_SQL),
     (word_stream.sliding_word_count, word_stream.SLIDING_WORD_COUNT_SQL),
     (word_stream.checkpointed_sliding_word_count, word_stream.SLIDING_WORD_COUNT_SQL),
@@ -66,6 +69,7 @@ CASES = [
     (rules.rule_totals_upsert, rules.RULE_TOTALS_UPSERT_SQL),
     (rules.rule_row_validation, rules.RULE_ROW_VALIDATION_SQL),
     (rules.rule_file_ledger, rules.RULE_FILE_LEDGER_SQL),
+    (rules.rule_change_feed, rules.RULE_CHANGE_FEED_SQL),
 ]
 
 

@@ -13,18 +13,21 @@
 * `TokenTable` is a table function emitting one row per token, for user
   code that yields any number of rows per input.
 * `window_reduce` folds each window with a user's binary Column function;
+  `call_per_window` hands a function each window's ordered values;
   `window_apply` hands each (key, window) group to a pandas function.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -168,6 +171,31 @@ def window_reduce(df: DataFrame, time_col: str, size: str, value: str, merge,
     return collected.withColumn(name, folded).drop("_items")
 
 
+def call_per_window(df: DataFrame, time_col: str, size: str, value: str, order: list[str],
+                    fn: Callable[[object, object, object, np.ndarray], Iterable[tuple]], schema: str, key: Column) -> DataFrame:
+    """Call ``fn(key, window_start, window_end, values)`` once per key and
+    window, with all its values in `order`; `fn` returns rows of `schema`.
+
+    df: a table or a stream with a watermark; a stream calls `fn` when the
+    window closes.  A call sees a whole window, so windows must fit into
+    memory: choose `size` by the arrival rate of the busiest key.
+    """
+    from tidewater.operators.windows import window_agg
+    ship_package(df.sparkSession)
+    items = F.collect_list(F.struct(*order, F.col(value).alias("_value"))).alias("items")
+    grouped = window_agg(df, time_col, size, [items], [key.alias("key")])
+    ready = grouped.select("key", "window_start", "window_end",
+                           F.transform(F.sort_array("items"), lambda item: item["_value"]).alias("values"))
+    names = StructType.fromDDL(schema).names
+
+    def call(batches):
+        for batch in batches:
+            rows = [row for window in batch.itertuples(index=False) for row in fn(*window)]
+            yield pd.DataFrame(rows, columns=names)
+
+    return ready.mapInPandas(call, schema)
+
+
 def window_apply(df: DataFrame, time_col: str, size: str, keys: list[str], fn, schema: str) -> DataFrame:
     """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` on every (keys,
     window) group of a table; the group carries ``window_start`` and

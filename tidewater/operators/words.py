@@ -30,6 +30,21 @@ def word_count(df: DataFrame, text_col: str = "line", tokenizer=tokens.words,
     return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(count_name))
 
 
+def search_weights(counts: DataFrame, documents: DataFrame, by: str) -> DataFrame:
+    """Add ``files``, how many documents have the word, and ``weight``,
+    count * ln((N + 1) / (files + 1)) for N documents.
+
+    counts: one row per (`by`, word) with ``count``; documents: one row per
+    document, those without words included.  The word totals are joined
+    back, not taken from a window, so a word that every document has can be
+    split over tasks.
+    """
+    total = documents.agg(F.count(F.lit(1))).scalar()
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") * F.log((total + 1) / (F.col("files") + 1))
+    return counts.join(files, "word").select(by, "word", "count", "files", weight.alias("weight"))
+
+
 def top_words(counts: DataFrame, n: int, by: list[str] | None = None) -> DataFrame:
     """The n first words per group of `by` (or overall), ranked by count
     descending, then word ascending (code points)."""

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parse import trimmed_strict_int
-from tidewater.operators import quarantine, windows
+from tidewater.operators import quarantine, user_functions, windows
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, read_table_stream
 from tidewater.streaming.runner import run_finite
@@ -41,6 +42,11 @@ FROM (SELECT to_timestamp((epoch_us(arrived_at) // 5000000) * 5) AS window_start
              to_timestamp((epoch_us(arrived_at) // 5000000) * 5 + 5) AS window_end,
              count(*)::BIGINT AS count
       FROM ({VALID_NUMBERS_SQL}) GROUP BY 1, 2)"""
+WINDOW_FUNCTION_JUMPS_SQL = f"""
+SELECT to_timestamp(w * 5) AS window_start, to_timestamp(w * 5 + 5) AS window_end, 1 AS key, count(*)::BIGINT AS n,
+       max(jump)::BIGINT AS largest_jump
+FROM (SELECT w, abs(value::BIGINT - lag(value) OVER (PARTITION BY w ORDER BY arrived_at, seq)) AS jump
+      FROM (SELECT *, epoch_us(arrived_at) // 5000000 AS w FROM ({VALID_NUMBERS_SQL}))) GROUP BY w"""
 NUMBER_LINE_QUARANTINE_SQL = f"""
 SELECT seq, arrived_at, line FROM number_lines
 EXCEPT ALL
@@ -84,6 +90,25 @@ def window_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       single_batch=True)
 
 
+def largest_jump(key, start, end, values: np.ndarray) -> list[tuple]:
+    """The greatest difference between neighbouring values; none for one value."""
+    steps = np.abs(np.diff(np.asarray(values, dtype=np.int64)))
+    return [(start, end, key, len(values), int(steps.max()) if len(steps) else None)]
+
+
+JUMP_SCHEMA = "window_start timestamp, window_end timestamp, key int, n bigint, largest_jump bigint"
+
+
+def window_function_jumps(spark: SparkSession, data_dir: str, fn=largest_jump, schema: str = JUMP_SCHEMA) -> DataFrame:
+    """The caller's function over the valid integers of each 5-second arrival
+    window, in arrival order; by default the largest jump."""
+    def job(stream: DataFrame) -> DataFrame:
+        return user_functions.call_per_window(_valid(stream), "arrived_at", "5 seconds", "value", ["arrived_at", "seq"],
+                                              fn, schema, key=F.lit(1))
+    return run_finite(spark, read_table_stream(spark, data_dir, "number_lines"), job, "window-function-jumps",
+                      time_col="arrived_at", end_values=END_VALUES, single_batch=True)
+
+
 def number_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose line is null or not a 32-bit integer, written to a
     quarantine table while they are counted; returns that table."""

@@ -3,7 +3,7 @@ and person_ages (name, age, updated_at)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins
@@ -39,6 +39,12 @@ PERSON_PROFILE_SQL = f"""
 SELECT p.id, p.name, c.city, a.age
 FROM persons p LEFT JOIN person_cities c ON p.id = c.id
 LEFT JOIN ({LATEST_AGE_SQL}) a ON p.name = a.name"""
+AGE_HISTORY_SQL = """
+WITH entries AS (SELECT name, updated_at, max(age) AS age FROM person_ages WHERE name IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, row_number() OVER w = 1 OR age IS DISTINCT FROM lag(age) OVER w AS fresh
+           FROM entries WINDOW w AS (PARTITION BY name ORDER BY updated_at))
+SELECT name, age, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY name ORDER BY updated_at) AS valid_to
+FROM marked WHERE fresh"""
 UNION_ALL_SQL = "SELECT id, name AS text FROM persons UNION ALL SELECT id, city AS text FROM person_cities"
 
 
@@ -84,6 +90,32 @@ def latest_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.latest_per_key(_ages(spark, data_dir), "name", "age", "updated_at")
 
 
+def _changes(entries: DataFrame, by: list[str]) -> DataFrame:
+    """Entries whose age differs from the one before, within groups `by`."""
+    order = Window.partitionBy(*by).orderBy("updated_at")
+    same = F.lag(F.struct("age")).over(order).eqNullSafe(F.struct("age"))
+    return entries.withColumn("_same", same).where(~F.col("_same")).drop("_same")
+
+
+def age_history(ages: DataFrame) -> DataFrame:
+    """(name, age, valid_from, valid_to): the periods in which a name's age
+    stayed the same; valid_to is null for the current one.
+
+    Unchanged entries go month by month first, so that a name with very many
+    records brings only its changes into one task.
+    """
+    entries = ages.where(F.col("name").isNotNull()).groupBy("name", "updated_at").agg(F.max("age").alias("age"))
+    monthly = _changes(entries.withColumn("month", F.trunc("updated_at", "month")), ["name", "month"])
+    following = F.lead("updated_at").over(Window.partitionBy("name").orderBy("updated_at"))
+    return _changes(monthly, ["name"]).select("name", "age", F.col("updated_at").alias("valid_from"),
+                                              following.alias("valid_to"))
+
+
+def person_age_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods of every name's age, to look up an age at any time."""
+    return age_history(_ages(spark, data_dir))
+
+
 def age_lookup(persons: DataFrame, ages: DataFrame, strict: bool = False) -> DataFrame:
     """Attach the latest age of each person's name, with a printed report.
 

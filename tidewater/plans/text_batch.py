@@ -93,6 +93,13 @@ SELECT l.file_path, lines, empty_lines, blank_lines, max_chars,
 FROM l LEFT JOIN w USING (file_path)
 """
 
+FILE_SEARCH_WEIGHTS_SQL = """
+WITH counts AS (""" + WORD_COUNT_PER_FILE_SQL + """),
+n AS (SELECT count(DISTINCT file_path) AS n FROM text_lines)
+SELECT file_path, word, count, count(*) OVER (PARTITION BY word) AS files,
+       count * ln((n + 1) / (count(*) OVER (PARTITION BY word) + 1)) AS weight
+FROM counts, n"""
+
 COUNTED_TEXT_WRITE_SQL = "SELECT count(*)::BIGINT AS rows_written FROM text_lines"
 
 INCREMENTAL_WORD_COUNT_MERGE_SQL = (
@@ -142,6 +149,13 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_text(spark, data_dir, "file_path", "line"), by=["file_path"])
 
 
+def file_search_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_path, word, count, files, weight): how well each word sets a
+    file apart, for keyword search."""
+    files = _lines(spark, data_dir, "file_path").distinct()
+    return words.search_weights(word_count_per_file(spark, data_dir), files, "file_path")
+
+
 def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n most frequent words of each file: (file_path, rank, word, count)."""
     return words.top_words(word_count_per_file(spark, data_dir), n, by=["file_path"])

@@ -19,13 +19,17 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     return df
 
 
-def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      line_sep: str | None = None) -> DataFrame:
     """Watch a folder for new text files; each new line becomes a row (``line``).
 
     This is the replayable form of a line socket: the file source records
-    which files it has read in the query checkpoint.
+    which files it has read in the query checkpoint.  With `line_sep` only
+    that text ends a line.
     """
     reader = spark.readStream
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path).withColumnRenamed("value", "line")
