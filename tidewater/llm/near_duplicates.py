@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85,
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
 
     def links(placed: DataFrame) -> DataFrame:
-        meeting = (texts.join(placed, "node").select("component", "i", "j", "node", "text")
+        # What is placed grows with the table, so it isn't to be broadcast.
+        meeting = (texts.join(placed.hint("merge"), "node").select("component", "i", "j", "node", "text")
                    .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j"))
         return meeting.mapInArrow(lambda it: _verify(it, shingle_words, percent), "a long, b long")
 
