@@ -47,6 +47,7 @@ CASES = [
     (ticks.connect_comap, ticks.CONNECT_COMAP_SQL),
     (ticks.parity_partition_route, ticks.PARITY_PARTITION_ROUTE_SQL),
     (ticks.increment_bounded_stream, ticks.INCREMENT_BOUNDED_STREAM_SQL),
+    (ticks.lifecycle_source_ticks, ticks.LIFECYCLE_SOURCE_TICKS_SQL),
     (numbers.incremental_window_sum, numbers.INCREMENTAL_WINDOW_SUM_SQL),
     (numbers.window_count_report, numbers.WINDOW_COUNT_REPORT_SQL),
     (numbers.window_function_jumps, numbers.WINDOW_FUNCTION_JUMPS_SQL),

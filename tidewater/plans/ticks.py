@@ -9,11 +9,15 @@ when the watermark passes its end, and end of input closes the rest.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import partitioning, routing, sequences, windows
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming import connections
 from tidewater.streaming.runner import run_finite
 
 TICKS_WINDOW_SUM_SQL = """
@@ -42,6 +46,7 @@ CONNECT_COMAP_SQL = """
 SELECT tick_id, 'num' AS side, value AS num, NULL::VARCHAR AS text FROM ticks
 UNION ALL SELECT tick_id, 'str', NULL, 'str_' || value::VARCHAR FROM ticks"""
 PARITY_PARTITION_ROUTE_SQL = "SELECT tick_id, value, (value % 2)::INTEGER AS partition_id FROM ticks"
+LIFECYCLE_SOURCE_TICKS_SQL = "SELECT tick_id, source_id, value, emitted_at FROM ticks"
 INCREMENT_BOUNDED_STREAM_SQL = "SELECT tick_id, value + 1 AS value_plus_one FROM ticks"
 
 
@@ -142,3 +147,13 @@ def increment_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(stream):
         return stream.select("tick_id", (F.col("value") + 1).alias("value_plus_one"))
     return run_finite(spark, _stream(spark, data_dir), job, "increment-bounded-stream")
+
+
+def lifecycle_source_ticks(spark: SparkSession, data_dir: str, connect=nullcontext, instances: int = 2) -> DataFrame:
+    """Every tick, read by instances that each open a connection and close it
+    again; the run fails if one stays open or a value is lost or repeated."""
+    base = shared_dir(spark, "lifecycle-source")
+    ticks = read_table_stream(spark, data_dir, "ticks").select("tick_id", "source_id", "value", "emitted_at")
+    connections.start_connected(ticks, f"{base}/rows", f"{base}/checkpoint", connect, instances,
+                                {"availableNow": True}).awaitTermination()
+    return connections.landed_rows(spark, f"{base}/rows", ticks.schema)
