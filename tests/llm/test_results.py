@@ -294,3 +294,10 @@ def test_preferences_share_their_prefix(spark):
 def test_pipeline(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 0 < pieces.select("doc_id").distinct().count() < 200
+
+
+def test_filter_on_the_quality_verdict_does_not_repeat_the_counts(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat(id, ' words.') AS text")
+    plan = quality_rules.quality_rules(docs).where("kept")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line.split("(")[0]]
+    assert filters and not any("transform(" in line for line in filters)

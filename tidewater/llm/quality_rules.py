@@ -56,14 +56,14 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _line_fails(line: Column) -> Column:
-    """Does a line with at least one word break a rule?"""
+    """Does a line with at least one word break a rule?  Word counts come
+    first, so that long lines skip the expressions meant for short ones."""
     chars = F.length(line)
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     separators = F.regexp_count(line, F.lit("[|»>•·]"))
     marks = F.regexp_count(line, F.lit("[!#*$%&<>{}~^=]"))
-    no_end = ~line.rlike(TERMINAL)
-    return ((no_end & (words < 5)) | ((separators >= 2) & (4 * separators >= words)) | (10 * marks >= chars)
-            | (F.lower(line).rlike(BOILERPLATE) & (words < 40)))
+    return let(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), lambda words: (
+        ((words < 5) & ~line.rlike(TERMINAL)) | ((words < 40) & F.lower(line).rlike(BOILERPLATE))
+        | (10 * marks >= chars) | let(separators, lambda n: (n >= 2) & (4 * n >= words))))
 
 
 def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
@@ -103,8 +103,10 @@ def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
         "clean_text": F.array_join(F.transform(F.filter("_judged", lambda x: ~x["fails"]), lambda x: x["line"]), "\n"),
     }).drop("_words", "_full", "_judged")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= max_lost_percent * F.length(text)))
+    kept = ~F.col("base_failed") & (100 * F.col("lost_chars") <= max_lost_percent * F.length(text))
+    # As the output of a generator, a filter on the verdict stays above the
+    # counts; pushed below them it would compute them all again.
+    return counted.withColumn("base_failed", failed).withColumn("kept", F.explode(F.array(kept)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
