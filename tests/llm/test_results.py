@@ -178,6 +178,17 @@ def test_edited_passages_are_found(spark):
     assert not {i for i, _ in clean} & {r.doc_id for r in hits}
 
 
+def test_short_items_and_texts_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "Hamlet"), (3, "中国的首都是哪个城市？它有多少人口？"), (4, "日本の首都は？"), (5, "ประเทศไทยมีกี่จังหวัด"),
+             (6, "?!"), (7, "who wrote hamlet")]
+    docs = [(10, "Q: who wrote “Hamlet”? A: him"), (11, "Who wrote"), (12, "Hamlet, who wrote"), (13, "问题：中国的首都是哪个城市?它有多少人囗？答案"),
+            (14, "質問日本の首都は何"), (15, "คำถามประเทศไทยมีกี่จังหวัดครับ"), (16, "中国有很多城市"), (17, None), (18, "?!")]
+    hits = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in hits} == {(10, 1), (10, 2), (10, 7), (12, 2), (13, 3), (14, 4), (15, 5)}
+    assert [(r.start, r.end, r.distance, r.item_words) for r in hits if (r.doc_id, r.item_id) == (10, 1)] == [(1, 4, 0, 3)]
+
+
 def test_closest_part_is_exact():
     def distance(a, b, free):
         row = [0 if free else k for k in range(len(b) + 1)]

@@ -12,6 +12,8 @@ Windows are sized to the items.  Documents are cut at every STRIDE-th word
 and items at every word, so that a copied passage always has aligned
 windows, wherever it stands.  A shared key is only a candidate: the exact
 edit distance between item and document decides.
+
+An item too short for that is looked up by one hash of all its words.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.word_hash import NOT_ALPHANUMERIC, Words, hash_words, mix, text_slices
+from tidewater.llm.word_hash import NOT_ALPHANUMERIC, Words, combine, hash_words, mix, text_slices
 from tidewater.session import ship_package
 from tidewater.sources.tables import read_table
 
@@ -35,15 +38,21 @@ STRIDE = 4
 SIZES = (10, 20, 40)
 SAMPLED = 5
 WALKS = 4
+# Shorter items are found by exact copies only.
 MIN_WORDS = 8
 # Benchmark characters that one pass holds; more take further passes.
 BLOCK_CHARS = 20_000_000
 
+# Scripts that put no spaces between words, and marks and symbols beyond ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+
 HITS = "doc_id long, item_id long, start long, end long, distance long, item_words long"
 
 
 class Index(NamedTuple):
-    """Window keys of the items (sorted) with item number and word offset."""
+    """Window keys of the items (sorted) with item number and word offset.
+    `short` has the items under MIN_WORDS words: ids by hash, for each length."""
 
     keys: np.ndarray
     items: np.ndarray
@@ -51,6 +60,22 @@ class Index(NamedTuple):
     sizes: tuple[int, ...]
     words: list[np.ndarray]
     ids: list
+    short: dict[int, dict[int, list]]
+
+
+def cut_words(texts: pa.Array) -> Words:
+    """Words of a null-free large_string array.  In scripts without spaces
+    between words, each character counts as one."""
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, _MARKS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return hash_words(texts, NOT_ALPHANUMERIC)
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each `size` words in a row."""
+    n = max(0, len(hashes) - size + 1)
+    return combine([hashes[k:k + n] for k in range(size)])
 
 
 def window_keys(hashes: np.ndarray, ends: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
@@ -77,14 +102,18 @@ def window_keys(hashes: np.ndarray, ends: np.ndarray, starts: np.ndarray, sizes:
 
 
 def build_index(items: list[tuple]) -> Index:
-    """Index (id, text) pairs; items under MIN_WORDS words are left out."""
+    """Index (id, text) pairs; items without words are left out."""
     kept, ids = [], []
+    short: dict[int, dict[int, list]] = {}
     for at, texts in text_slices(pa.array([text or "" for _, text in items], pa.large_string())):
-        words = hash_words(texts, NOT_ALPHANUMERIC)
+        words = cut_words(texts)
         for k, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:], strict=True)):
             if b - a >= MIN_WORDS:
                 kept.append(words.hashes[a:b])
                 ids.append(items[at + k][0])
+            elif b > a:
+                key = int(runs(words.hashes[a:b], b - a)[0])
+                short.setdefault(int(b - a), {}).setdefault(key, []).append(items[at + k][0])
     keys, owners, offsets, used = [], [], [], set()
     for number, item in enumerate(kept):
         # The longest walk that, on average, reads half of the item or less.
@@ -96,10 +125,11 @@ def build_index(items: list[tuple]) -> Index:
         offsets.append(np.tile(starts, WALKS))
         owners.append(np.full(found.size, number))
     if not kept:
-        return Index(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), (), [], [])
+        return Index(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), (), [], [], short)
     key = np.concatenate(keys)
     order = np.argsort(key, kind="stable")
-    return Index(key[order], np.concatenate(owners)[order], np.concatenate(offsets)[order], tuple(sorted(used)), kept, ids)
+    return Index(key[order], np.concatenate(owners)[order], np.concatenate(offsets)[order], tuple(sorted(used)), kept, ids,
+                 short)
 
 
 def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -143,13 +173,29 @@ def _candidates(words: Words, index: Index, light: np.ndarray) -> set[tuple[int,
     return found
 
 
+def _short_copies(words: Words, index: Index) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item id, first word, length) of every copy of a short item."""
+    for size, items in index.short.items():
+        keys = runs(words.hashes, size)
+        wanted = np.sort(np.fromiter(items, np.uint64, len(items)))
+        near = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
+        found = np.flatnonzero(wanted[near] == keys)
+        text = np.searchsorted(words.offsets, found, side="right") - 1
+        inside = found + size <= words.offsets[text + 1]
+        for at, owner in zip(found[inside].tolist(), text[inside].tolist(), strict=True):
+            for item in items[int(keys[at])]:
+                yield owner, item, at - int(words.offsets[owner]), size
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: Index, max_edits: float) -> Iterator[pa.RecordBatch]:
     light = np.zeros(1 << 20, dtype=bool)
     light[index.keys & np.uint64(len(light) - 1)] = True
     for batch in batches:
         for at, texts in text_slices(batch.column(1)):
-            words = hash_words(texts, NOT_ALPHANUMERIC)
+            words = cut_words(texts)
             ids = batch.column(0).slice(at, len(texts)).to_pylist()
+            copies = [(ids[text], item, first, first + size, 0, size)
+                      for text, item, first, size in _short_copies(words, index)]
             hits: dict[tuple, tuple] = {}
             for text, number, place in sorted(_candidates(words, index, light)):
                 item = index.words[number]
@@ -161,7 +207,8 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index, max_edits: float) -
                     first = int(a + start - words.offsets[text])
                     hits[text, number, first] = (ids[text], index.ids[number], first, first + end - start, distance,
                                                  len(item))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits.values(), strict=True)] if hits
+            rows = [*hits.values(), *copies]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows
                                              else [pa.array([], pa.int64())] * 6,
                                              names=[c.split()[0] for c in HITS.split(", ")])
 
@@ -183,13 +230,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) ->
 
     docs: ``doc_id`` and ``text``; benchmark: ``item_id`` and ``text``; other
     columns are ignored.  Words are runs of letters and digits in any case,
-    so punctuation and line breaks don't matter.  Returns ``doc_id``,
+    so punctuation and line breaks don't matter; in scripts without spaces
+    between words, such as Chinese or Thai, each character is a word.  Returns ``doc_id``,
     ``item_id``, ``start`` and ``end`` (words of the document, end
     exclusive), ``distance`` (word edits) and ``item_words``.
 
-    Defined cases: null and empty texts have no hits.  Items under MIN_WORDS
-    words are too short to be evidence and aren't searched.  A passage that
-    several equal items share is reported for each.  Unedited copies are
+    Defined cases: null and empty texts have no hits.  Of items under
+    MIN_WORDS words, down to a single one, only unedited copies are found.  A
+    passage that several equal items share is reported for each.  Unedited copies are
     always found; of copies with a tenth of their words changed, over 95 %.
 
     The items travel to every task in blocks of BLOCK_CHARS characters; each
