@@ -32,6 +32,20 @@ def _together(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     return docs.select(*(new.get(name, F.col("document")[name]).alias(name) for name in columns))
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each row as ``document`` with a number of its own, ``row``.  They are
+    written, so that the numbers stay the same however often they are read."""
+    path = shared_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Numbered rows as an operator takes them: the number stands for the id,
+    which may be missing or shared by several documents."""
+    return rows.select(F.col("row").alias("doc_id"), F.col("document")["text"].alias("text"))
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that break a rule, and documents that the rules reject."""
     return _together(quality_rules(_apart(docs)).where("kept"), "clean_text", docs.columns)
@@ -39,15 +53,16 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, at 80 % similarity."""
-    kept = near_duplicates(docs, percent=80).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    rows = _numbered(spark, docs)
+    kept = near_duplicates(_texts(rows), percent=80).where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    leaks = find_leaks(_texts(rows), read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaks, "row", "left_anti").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -86,3 +86,15 @@ def test_pipeline_stages(spark, tmp_path):
             stage(spark, docs, str(tmp_path)).count()
     kept = corpus_pipeline.redact_secrets(spark, table(spark), str(tmp_path)).select("kept", "secrets").distinct()
     assert [tuple(r) for r in kept.collect()] == [(1, 3)]
+
+
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    item = "which river flows through the old town of the capital"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["one text of its own about ships", "another text that tells of trees", "a copy of some words", "a copy of some words"]
+    for ids in ([None] * 5, [7] * 5):
+        docs = spark.createDataFrame(list(zip(ids, [*texts, f"so {item} now"], strict=True)), "doc_id long, text string")
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+        assert sorted(r.text for r in kept) == sorted({*texts, f"so {item} now"})
+        kept = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()
+        assert sorted(r.text for r in kept) == sorted(texts)
