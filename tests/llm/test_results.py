@@ -237,6 +237,18 @@ def test_packing_round_trip(spark, data_root):
         assert at <= 1024
 
 
+def test_tokens_of_long_white_space_and_special_strings():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = packing.Encoder(file.read())
+    long = packing.LONG_RUN
+    for text in ("one <|endoftext|> two", "a" + " " * 1_200_000 + "b", " " * 1_200_000, "a  " + "\n" * long + "b" + " \t" * long + "\n",
+                 "a" + "\u3000" * long + "\x1c" + " " * (long - 1) + "\n'll", "x" * long + "  y"):
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_equals_a_plain_scan():
     rng = random.Random(6)
     lengths = [rng.randint(1, 250) for _ in range(300)]

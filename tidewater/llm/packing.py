@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,40 @@ GROUP_TOKENS = 4_000_000
 # How byte-level vocabularies of this family cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A longer run of white space exceeds what the look-ahead in PATTERN can take.
+LONG_RUN = 100_000
+# White space as PATTERN has it; Python's own counts four control characters more.
+_SPACE_RUN = re.compile(r"[^\S\x1c-\x1f]+")
+
 PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"""
 
 
-def load_encoder(ranks: bytes) -> tiktoken.Encoding:
+class Encoder:
     """Encoder from the contents of a rank file (base64 token and rank per line)."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+
+    def __init__(self, ranks: bytes):
+        self.table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.words = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.table, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of `text`.  PATTERN takes a run of white space as one
+        piece, but leaves its last character to a word that follows; long
+        runs are cut out by that rule and encoded without the pattern."""
+        if len(text) < LONG_RUN:
+            return self.words.encode_ordinary(text)
+        ids, done = [], 0
+        for run in _SPACE_RUN.finditer(text):
+            if run.end() - run.start() >= LONG_RUN:
+                end = run.end() - (run.end() < len(text))
+                ids += self.words.encode_ordinary(text[done:run.start()])
+                ids += self.spaces.encode_ordinary(text[run.start():end])
+                done = end
+        return ids + self.words.encode_ordinary(text[done:])
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """The same vocabulary, for text that is all white space."""
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self.table, special_tokens={})
 
 
 class FirstFit:
@@ -85,7 +114,7 @@ def pack_lengths(lengths: list[int], length: int) -> tuple[list[tuple[int, int,
 
 
 def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int, group_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder = load_encoder(ranks)
+    encoder = Encoder(ranks)
     first = TaskContext.get().partitionId() << 40
     ids: list = []
     tokens: list[np.ndarray] = []
@@ -111,7 +140,7 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int, group_to
         for at, texts in text_slices(batch.column(1)):
             ids += batch.column(0).slice(at, len(texts)).to_pylist()
             for text in texts.to_pylist():
-                tokens.append(np.array([*encoder.encode_ordinary(text), END_OF_TEXT], dtype="<u4"))
+                tokens.append(np.array([*encoder.encode(text), END_OF_TEXT], dtype="<u4"))
                 held += len(tokens[-1])
             if held >= group_tokens:
                 yield from flush()
