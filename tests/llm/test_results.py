@@ -294,6 +294,21 @@ def test_surrogates(spark):
     assert got[4].text == rows[3][1] and got[4].n_replaced == 0
 
 
+# The addresses and numbers below are made up for the test.
+def test_surrogates_in_text_without_spaces(spark):
+    mail, ip = r"[a-z.]+@example\.org", r"10\.\d+\.\d+\.\d+"
+    cases = [("请联系john@mail.test谢谢", f"请联系{mail}谢谢"), ("服务器192.168.1.77已停止", f"服务器{ip}已停止"), ("サーバーjohn@mail.testへ", f"サーバー{mail}へ"),
+             ("Write to josé.diaz@mail.test!", f"Write to {mail}!"), ("Почта иван@mail.test", f"Почта {mail}"),
+             ("写信 张三@mail.test。", f"写信 {mail}。"), ("电话555-7713。", r"电话\d{3}-\d{4}。"), ("卡4111111111111111号", r"卡\d{16}号"),
+             ("这是Mr Smith先生", r"这是Mr [A-Z][a-z]+先生"), ("адрес192.168.1.77", f"адрес{ip}")]
+    plain = ["негосподин Иванов", "x192.168.1.77", "版本1.2.3"]
+    docs = spark.createDataFrame(list(enumerate([*(text for text, _ in cases), *plain])), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_private(docs, "k").collect()}
+    for k, (text, want) in enumerate(cases):
+        assert re.fullmatch(want, got[k].text) and got[k].text != text and got[k].n_replaced == 1
+    assert [got[len(cases) + k].text for k in range(len(plain))] == plain
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(k, f"Call 55{k % 10}-{k:04d} or a{chr(97 + k % 26)}@mail{k}.test") for k in range(4000)]
     got = surrogates.replace_private(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()

@@ -26,12 +26,25 @@ from tidewater.sources.tables import read_table
 _MALE = "Mr|Sir|Herr|Monsieur|Señor|Don|Господин|господин|г-н"
 _FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Doña|Госпожа|госпожа|г-жа"
 _NEUTRAL = "Dr|Prof|Mx"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# Blocks of scripts that put no spaces between words (Thai to Myanmar, Khmer,
+# Chinese and Japanese), and all other letters and digits.
+_UNSPACED = (r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u312F\u31A0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+             r"\x{20000}-\x{3FFFF}")
+_SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NAME = rf"\p{{Lu}}[{_LETTER}'’-]+"
+# The part of an address before the @ ends where a script without spaces
+# begins; only if it is in such a script itself, all that touches it belongs to it.
+_ANY_LETTER = r"\p{L}\p{M}\p{N}"
+_TOUCHING = rf"[{_UNSPACED}&&[{_ANY_LETTER}]][{_ANY_LETTER}._%+-]*+(?<=[{_UNSPACED}&&[{_ANY_LETTER}]])"
+_LOCAL = (rf"(?:(?<![{_ANY_LETTER}])(?:[{_SPACED}._%+-]++(?:(?=@)|{_TOUCHING})|{_TOUCHING})"
+          rf"|(?<=[{_UNSPACED}])[{_SPACED}._%+-]++)")
 
 # In order of precedence; none begins or ends inside a longer word or number.
+# Letters beyond ASCII can't continue a number or a domain, so these may touch them.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "name": rf"(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "email": _LOCAL + r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "name": rf"(?<!{_SPACED})(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? {_NAME}(?: {_NAME}){{0,2}}(?!{_SPACED})",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])?\d{3}[ .-]\d{4}|\+\d{9,15}",
@@ -39,8 +52,8 @@ PATTERNS = {
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}",
 }
 # Numbered groups move when patterns are joined, so the separator of a card is spelled out.
-_ANY = r"(?<![\p{L}\p{N}._%+-])(?:" + "|".join(
-    p.replace(r"([ -]?)", "[ -]?").replace(r"\1", "[ -]?") for p in PATTERNS.values()) + r")(?![\p{L}\p{N}])"
+_ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(
+    p.replace(r"([ -]?)", "[ -]?").replace(r"\1", "[ -]?") for p in PATTERNS.values()) + r")(?![A-Za-z0-9])"
 _CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдзклмнпрстф"}
 _VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
@@ -71,10 +84,12 @@ def _pick(seed: Column, k: Column | int, letters: str) -> Column:
 
 
 def _shaped(seed: Column, text: Column) -> Column:
-    """`text` with each ASCII letter or digit drawn anew from its own class."""
+    """`text` with each ASCII letter or digit drawn anew from its own class,
+    and a small letter for each character beyond ASCII."""
     return F.array_join(F.transform(F.split(text, ""), lambda c, k: F.when(c.rlike("[0-9]"), _pick(seed, k, _DIGITS))
                                     .when(c.rlike("[a-z]"), _pick(seed, k, _LOWER))
-                                    .when(c.rlike("[A-Z]"), _pick(seed, k, _LOWER.upper())).otherwise(c)), "")
+                                    .when(c.rlike("[A-Z]"), _pick(seed, k, _LOWER.upper()))
+                                    .when(c.rlike(r"[^\x00-\x7F]"), _pick(seed, k, _LOWER)).otherwise(c)), "")
 
 
 def _word(seed: Column, kind: Column, syllables: Column, script: str) -> Column:
