@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from tidewater.operators import event_time
 from tidewater.operators.running import prior_max
 from tidewater.plans import rules
 from tidewater.plans.word_stream import landed_lines, start_ingest
-from tidewater.sources import jdbc, kv_list
+from tidewater.sources import file_versions, jdbc, kv_list, parts
 from tidewater.sources.file_versions import load_new_versions
 from tidewater.streaming import word_merge
 from tidewater.streaming.runner import FiniteRun, run_finite, start_to_files
@@ -69,27 +72,66 @@ def test_ingest_lands_each_seq_once_whatever_the_order(spark, tmp_path, odd_dir)
 MERGE_SCHEMA = "file_path string, line_no int, line string"
 
 
-def test_word_merge_batches_replays_and_crash(spark, tmp_path):
-    from tidewater.sources import versioned
+def test_word_merge_replays_and_a_stop_while_writing(spark, tmp_path):
     root = str(tmp_path / "merge")
 
+    def add(number, *lines):
+        word_merge.add_batch(spark.createDataFrame([("f", k, t) for k, t in enumerate(lines)], MERGE_SCHEMA), number, root)
+
     def totals():
         return sorted(tuple(r) for r in word_merge.current_totals(spark, root).collect())
 
-    first = spark.createDataFrame([("f1", 1, "a b"), ("f1", 2, "A"), ("f2", 1, "b")], MERGE_SCHEMA)
-    rest = spark.createDataFrame([("f1", 3, "c a"), ("f1", 2, "A")], MERGE_SCHEMA)
-    word_merge.merge_batch(first, 0, root)
-    word_merge.merge_batch(rest, 1, root)
-    word_merge.merge_batch(rest, 1, root)
-    word_merge.merge_batch(first, 2, root)
+    add(0, "a b", "A", "b")
+    add(1, "c a")
+    add(1, "c a")
     assert totals() == [("a", 3), ("b", 2), ("c", 1)]
-    # A stop after the totals but before the ledger of batch 3: it doesn't count until replayed.
-    versioned.write_version(spark.createDataFrame([("c", 99)], word_merge.TOTALS_SCHEMA), word_merge.totals_root(root), 3)
+    # A stop while batch 2 was being written: it doesn't count until replayed.
+    half = parts.part_path(root, parts.Part(2, 2))
+    spark.createDataFrame([("c", 99)], word_merge.TOTALS_SCHEMA).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
     assert totals() == [("a", 3), ("b", 2), ("c", 1)]
-    word_merge.merge_batch(spark.createDataFrame([("f4", 1, "c")], MERGE_SCHEMA), 3, root)
+    add(2, "c")
     assert totals() == [("a", 3), ("b", 2), ("c", 2)]
 
 
+def test_a_thousand_batches_are_read_from_few_folders():
+    found, rewritten = [], 0
+    for number in range(1000):
+        found.append(parts.Part(number, number))
+        while due := parts.next_merge(found, number):
+            block, inside = due
+            assert [n for p in inside for n in range(p.first, p.last + 1)] == list(range(block.first, block.last + 1))
+            assert block.last < number
+            found.append(block)
+            rewritten += block.last - block.first + 1
+        chosen = parts.widest(found)
+        assert [n for p in chosen for n in range(p.first, p.last + 1)] == list(range(number + 1))
+        assert len(chosen) <= 32
+    assert rewritten < 3 * 1000
+
+
+def test_parts_survive_a_stop_while_merging_and_old_ones_go(spark, tmp_path):
+    root = str(tmp_path / "table")
+
+    def add(number, rows=None):
+        parts.write_part(spark.createDataFrame([("w", 1)] * (number + 1), word_merge.TOTALS_SCHEMA), root, number,
+                         combine=word_merge._add_up, fanout=3, kept_batches=4)
+
+    for number in range(4):
+        add(number)
+    # The merge of batches 0 to 2 stopped before it was complete; batch 3 is replayed.
+    merged = parts.part_path(root, parts.Part(0, 2))
+    os.remove(f"{merged}/_SUCCESS")
+    assert word_merge.current_totals(spark, root).first().total == 10
+    add(3)
+    assert os.path.exists(f"{merged}/_SUCCESS")
+    for number in range(4, 14):
+        add(number)
+        assert word_merge.current_totals(spark, root).first().total == (number + 1) * (number + 2) // 2
+    assert len(os.listdir(root)) <= 12 and not os.path.exists(parts.part_path(root, parts.Part(0, 0)))
+    assert parts.part_path(root, parts.Part(9, 9)) in parts.passed_over(spark, root)
+
+
 def test_a_version_without_rules_removes_the_old_total(spark):
     schema = "file_path string, file_mtime timestamp, rule_name string, num string"
     old = spark.createDataFrame([("p", at_ms(1), "r", "5")], schema)
@@ -102,8 +144,6 @@ def test_a_version_without_rules_removes_the_old_total(spark):
 
 
 def test_file_versions_load_once_and_a_failed_load_leaves_nothing(spark, tmp_path):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
     folder, root = tmp_path / "data" / "rule_rows.parquet", str(tmp_path / "ledger")
     folder.mkdir(parents=True)
     url = f"jdbc:derby:memory:v{uuid.uuid4().hex};create=true"
@@ -134,6 +174,58 @@ def test_file_versions_load_once_and_a_failed_load_leaves_nothing(spark, tmp_pat
     assert load() == ["again", "first", "late", "later"]
 
 
+def test_a_running_watch_loads_each_version_once(spark, tmp_path):
+    folder, loads, polls = tmp_path / "in", [], []
+    folder.mkdir()
+
+    def put(name, rule):
+        pq.write_table(pa.table({"rule_name": [rule] * (1 + len(loads)), "num": ["1"] * (1 + len(loads))}), tmp_path / "new")
+        os.replace(tmp_path / "new", folder / name)
+
+    def load(rows, number):
+        loads.append((number, sorted({r.rule_name for r in rows.collect()})))
+
+    def wait(n):
+        seen = len(polls)
+        end = time.monotonic() + 60
+        while (len(loads) < n or len(polls) < seen + 2) and time.monotonic() < end and watch.isActive:
+            time.sleep(0.05)
+
+    def start():
+        return file_versions.watch_versions(spark, str(folder), str(tmp_path / "ledger"), rules.LOAD_SCHEMA, load, polled=polls.append)
+
+    watch = start()
+    put("a b.parquet", "first")
+    wait(1)
+    put("a b.parquet", "second")
+    wait(2)
+    watch.stop()
+    put("c.parquet", "third")
+    watch = start()
+    wait(3)
+    watch.stop()
+    assert loads == [(0, ["first"]), (1, ["second"]), (2, ["third"])]
+
+
+def test_a_file_that_changes_during_its_load_is_loaded_once(spark, tmp_path, monkeypatch):
+    folder, root, loads = tmp_path / "in", str(tmp_path / "ledger"), []
+    folder.mkdir()
+    pq.write_table(pa.table({"rule_name": ["old"], "num": ["1"]}), folder / "a.parquet")
+    pq.write_table(pa.table({"rule_name": ["still"], "num": ["1"]}), folder / "b.parquet")
+    write = parts.write_folder
+
+    def rewrite_while_reading(rows, path):
+        write(rows, path)
+        if "/rows/" in path and not loads:
+            pq.write_table(pa.table({"rule_name": ["new", "new"], "num": ["1", "2"]}), folder / "a.parquet")
+
+    monkeypatch.setattr(parts, "write_folder", rewrite_while_reading)
+    while file_versions.load_new_versions(spark, str(folder), root, rules.LOAD_SCHEMA,
+                                          lambda rows, n: loads.append(sorted(r.rule_name for r in rows.collect()))):
+        pass
+    assert loads == [["still"], ["new", "new"]]
+
+
 def test_ledger_goes_on_after_a_restart(spark, tmp_path):
     schema = "file_path string, file_mtime timestamp, rule_name string, num string"
     old = spark.createDataFrame([("p", at_ms(1), "r", "5")] * 2, schema)
@@ -315,8 +407,6 @@ def test_text_folder_as_a_line_stream(spark, tmp_path):
 
 
 def test_watched_parquet_folder_to_jdbc_with_restart(spark, tmp_path):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
     from tidewater.sources.tables import watch_parquet
     folder = tmp_path / "landing"
     folder.mkdir()

@@ -13,10 +13,10 @@ from tidewater.functions.text import words
 from tidewater.operators import sketches, windows
 from tidewater.operators.parallelism import spread
 from tidewater.operators.words import top_words
-from tidewater.session import shared_dir
-from tidewater.sources import kv_list, versioned
+from tidewater.session import large_state, shared_dir
+from tidewater.sources import kv_list
 from tidewater.sources.tables import read_table, read_table_stream
-from tidewater.streaming.runner import END_OF_INPUT_TIME, FiniteRun, run_finite
+from tidewater.streaming.runner import END_OF_INPUT_TIME, FiniteRun, run_finite, start_to_files
 from tidewater.streaming.word_count import (current_counts, processing_time_word_counts, sliding_word_counts,
                                             start_sliding_word_count)
 
@@ -80,24 +80,19 @@ def checkpointed_sliding_word_count(spark: SparkSession, data_dir: str) -> DataF
 
 
 def start_ingest(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start landing lines under `root`, each seq once.
+    """Start landing lines in a table of files under `root`, each seq once.
 
-    A micro-batch drops the repeats inside it and the seqs that earlier
-    batches landed, however long ago; a replayed batch replaces itself.
+    Spark's state store remembers every seq, so a repeat is dropped however
+    late it comes and the landed lines are never read again.
     """
-    def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = [n for n in versioned.versions(batch.sparkSession, root) if n < batch_id]
-        landed = versioned.read_batches(batch.sparkSession, root, INGEST_SCHEMA, earlier).select("seq")
-        fresh = batch.select("seq", "arrived_at", "line").dropDuplicates(["seq"]).join(landed, "seq", "left_anti")
-        versioned.write_version(fresh, root, batch_id)
-
-    return (lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    fresh = lines.select("seq", "arrived_at", "line").dropDuplicates(["seq"])
+    with large_state(lines.sparkSession):
+        return start_to_files(fresh, root, checkpoint, trigger=trigger or {"processingTime": "1 second"})
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines landed so far."""
-    return versioned.read_batches(spark, root, INGEST_SCHEMA, versioned.versions(spark, root))
+    return spark.read.schema(INGEST_SCHEMA).parquet(root)
 
 
 def word_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

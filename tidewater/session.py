@@ -20,6 +20,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,20 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
     return builder.getOrCreate()
 
 
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in the RocksDB store, for
+    state that grows with the history.  A running stream keeps its store."""
+    before = {key: spark.conf.get(key, None) for key in LARGE_STATE_SETTINGS}
+    for key, value in LARGE_STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 

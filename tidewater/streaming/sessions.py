@@ -1,7 +1,7 @@
 """Activity sessions from a stream of ``key,epoch_millis`` lines.
 
 A key's session ends where it is silent for longer than a gap.  Each
-micro-batch writes the sessions of its own lines under its batch id, and
+micro-batch writes the sessions of its own lines as a small part, and
 `current_sessions` joins the parts that touch.  So a late line extends a
 session or joins two, a replayed batch replaces itself, and arrival order
 doesn't matter.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import event_time
-from tidewater.sources import versioned
+from tidewater.sources import parts
 from tidewater.sources.text import render_tuple
 
 GAP_MS = 30 * 60 * 1000
@@ -52,12 +52,14 @@ def start_sessions(lines: DataFrame, root: str, checkpoint: str, gap_ms: int = G
                    trigger: dict | None = None) -> StreamingQuery:
     """Start finding sessions in a stream of ``line``, kept under `root`.
     Restart with the same `root` and `checkpoint` to go on."""
-    return (lines.writeStream.foreachBatch(lambda batch, n: versioned.write_version(sessions(batch, gap_ms), root, n))
+    def add(batch: DataFrame, number: int) -> None:
+        parts.write_part(sessions(batch, gap_ms), root, number, combine=lambda found: join_sessions(found, gap_ms))
+
+    return (lines.writeStream.foreachBatch(add)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def current_sessions(spark: SparkSession, root: str, gap_ms: int = GAP_MS) -> DataFrame:
     """The sessions so far, with ``printed``, their text
     ``(key,first_ms,last_ms,records)``."""
-    parts = versioned.read_batches(spark, root, PARTS_SCHEMA, versioned.versions(spark, root))
-    return join_sessions(parts, gap_ms).select("*", render_tuple("key", "first_ms", "last_ms", "records").alias("printed"))
+    return join_sessions(parts.read_parts(spark, root, PARTS_SCHEMA), gap_ms).select("*", render_tuple("key", "first_ms", "last_ms", "records").alias("printed"))

@@ -4,10 +4,10 @@
 white-space character (case kept, Java's empty-token rules), counted per
 word in 2-second windows that advance every second on the arrival time.
 `start_sliding_word_count` runs it live and restartable.  Each micro-batch
-writes the counts of its own lines under its batch id, and `current_counts`
-adds the batches up.  No watermark is involved, so a line counts however
-late it comes, a replayed batch replaces itself, and no state outlives a
-batch.
+writes the counts of its own lines as a small part, and `current_counts` adds
+the parts up.  Parts are merged in levels (`sources/parts.py`), so a job of
+many months is read from a few dozen folders.  No watermark is involved, so a
+line counts however late it comes, and a replayed batch replaces itself.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import socket_tokens
 from tidewater.operators import windows
-from tidewater.sources import versioned
+from tidewater.sources import parts
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
 
@@ -31,6 +31,10 @@ def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", size: st
     return counted.select("window_start", "window_end", "word", "count")
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+
 def start_sliding_word_count(lines: DataFrame, root: str, checkpoint: str, time_col: str = "arrived_at",
                              trigger: dict | None = None) -> StreamingQuery:
     """Start the sliding word count, with its counts under `root`.
@@ -39,7 +43,7 @@ def start_sliding_word_count(lines: DataFrame, root: str, checkpoint: str, time_
     stopped, with nothing lost or counted twice.
     """
     def count(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(sliding_word_counts(batch, time_col), root, batch_id)
+        parts.write_part(sliding_word_counts(batch, time_col), root, batch_id, combine=_add_up)
 
     return (lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
@@ -47,8 +51,7 @@ def start_sliding_word_count(lines: DataFrame, root: str, checkpoint: str, time_
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """(window_start, window_end, word, count) over all batches so far."""
-    parts = versioned.read_batches(spark, root, COUNTS_SCHEMA, versioned.versions(spark, root))
-    return parts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+    return _add_up(parts.read_parts(spark, root, COUNTS_SCHEMA))
 
 
 def processing_time_word_counts(lines: DataFrame, size: str = "2 seconds", slide: str = "1 second",

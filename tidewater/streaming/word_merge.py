@@ -1,14 +1,13 @@
 """Keeping a word-count table current as text files arrive.
 
-Each micro-batch adds two small tables under its batch id: the word counts
-of its new lines in ``<root>/totals``, and the lines themselves, as
-(file_path, line_no), in ``<root>/ledger``.  A line that the ledger of an
-earlier batch has is a repeat and isn't counted again, while the rest of a
-file that arrives in pieces is.  `current_totals` adds the batches up.
-
-The ledger is written last, so a batch counts once its ledger is complete.
-A stop at any point resumes from the last complete batch, and a replayed
-batch replaces itself.
+A line is known by (file_path, line_no).  Spark's state store remembers the
+lines counted so far, so a repeat isn't counted again however late it comes,
+while the rest of a file that arrives in pieces is, and a batch costs as much
+after a year as on the first day.
+
+Each micro-batch adds the word counts of its new lines as a small part;
+`current_totals` adds the parts up.  A stop at any point resumes from the
+last finished batch, and a replayed batch replaces its part.
 """
 
 from __future__ import annotations
@@ -18,46 +17,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.words import word_count
-from tidewater.sources import versioned
+from tidewater.session import large_state
+from tidewater.sources import parts
 
 TOTALS_SCHEMA = "word string, total bigint"
-LEDGER_SCHEMA = "file_path string, line_no int"
 
 
-def totals_root(root: str) -> str:
-    return f"{root.rstrip('/')}/totals"
-
-
-def ledger_root(root: str) -> str:
-    return f"{root.rstrip('/')}/ledger"
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("word").agg(F.sum("total").alias("total"))
 
 
 def current_totals(spark, root: str) -> DataFrame:
     """The word totals over all complete batches."""
-    complete = versioned.versions(spark, ledger_root(root))
-    return (versioned.read_batches(spark, totals_root(root), TOTALS_SCHEMA, complete)
-            .groupBy("word").agg(F.sum("total").alias("total")))
-
-
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """foreachBatch body: count the lines (file_path, line_no, line) of one
-    batch that no earlier batch has counted."""
-    spark = batch.sparkSession
-    earlier = [n for n in versioned.versions(spark, ledger_root(root)) if n < batch_id]
-    seen = versioned.read_batches(spark, ledger_root(root), LEDGER_SCHEMA, earlier)
-    key = ["file_path", "line_no"]
-    fresh = batch.select(*key, "line").dropDuplicates(key).join(seen, key, "left_anti").persist()
-    try:
-        counts = word_count(fresh.select("line"), "line").select("word", F.col("count").alias("total"))
-        versioned.write_version(counts, totals_root(root), batch_id)
-        versioned.write_version(fresh.select(F.col("file_path"), F.col("line_no").cast("int")), ledger_root(root), batch_id)
-    finally:
-        fresh.unpersist()
+    return _add_up(parts.read_parts(spark, root, TOTALS_SCHEMA))
+
+
+def add_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """foreachBatch body: add the word counts of one batch of new lines."""
+    counts = word_count(batch.select("line"), "line").select("word", F.col("count").alias("total"))
+    parts.write_part(counts, root, batch_id, combine=_add_up)
 
 
 def start_word_merge(lines: DataFrame, root: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Start merging arriving text files into the totals under `root`."""
-    return (lines.writeStream.foreachBatch(lambda b, i: merge_batch(b, i, root))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+    """Start merging arriving text files (file_path, line_no, line) into the
+    totals under `root`."""
+    fresh = lines.select("file_path", "line_no", "line").dropDuplicates(["file_path", "line_no"])
+    with large_state(lines.sparkSession):
+        return (fresh.writeStream.foreachBatch(lambda b, i: add_batch(b, i, root))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 second"})).start())
