@@ -341,6 +341,19 @@ def test_prior_max_equals_brute_force(spark):
         best = v if best is None else max(best, v)
 
 
+def test_prior_max_moves_rows_once_and_splits_repeated_rows(spark):
+    from pyspark.sql import Window
+    rows = spark.range(9000).select(F.greatest(F.col("id"), F.lit(4000)).alias("t"), (F.col("id") * 7919 % 9000).alias("v"))
+    found = prior_max(rows, ["t"], "v", buckets=9)
+    placed = found.select("t", F.spark_partition_id().alias("p")).groupBy("p").agg(F.count("*").alias("n"), F.min("t").alias("low"))
+    assert placed.agg(F.max("n")).first()[0] < 2500
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+    want = rows.where("t > 4000").select("t", F.greatest(F.max("v").over(Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)), F.lit(
+        rows.where("t = 4000").agg(F.max("v")).first()[0])).alias("prior_max"))
+    assert same(found.where("t > 4000").select("t", "prior_max"), want)
+
+
 @pytest.mark.parametrize("end_values", [None, {"line": "0"}])
 def test_end_of_input_closes_windows_only_when_it_passes_filters(spark, tmp_path, end_values):
     folder = str(tmp_path / "in")

@@ -8,11 +8,9 @@ millisecond is at or behind the watermark in force before it arrived.
 
 `replay` computes that per-record rule exactly for a table of arrivals:
 the watermark before a record is a running maximum over arrival order,
-computed in parallel by `tidewater.operators.running.prior_max`.  Copies of
-a delivery (same arrival time and sequence number) are first collapsed to
-one row with a multiplicity: a copy can never lower the watermark its twin
-sees in a way that changes whether either is dropped, so the result is the
-same, and a burst of copies cannot pile up in one task.
+computed in parallel by `tidewater.operators.running.prior_max`.  A record
+delivered twice may count itself as an earlier arrival.  That changes nothing:
+its own event time can't make it late.
 
 `stream_windows` is the live form on Structured Streaming: the same
 parsing and windows, ``withWatermark`` with the same delay and append
@@ -79,21 +77,18 @@ def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_M
            buckets: int | None = None, carried_max: int | None = None) -> DataFrame:
     """Judge every valid record in arrival order (arrived_at, seq).
 
-    Returns one row per distinct delivery with ``copies`` (how many times
-    it was delivered) and: ``window_start_ms``, ``watermark_ms`` (in force
-    before the record), ``max_ms`` (largest event time including the
-    record, from 0), ``dropped``.  `carried_max` is the largest event time
-    of records that arrived before `records` (a stream's earlier batches).
+    Returns one row per record with ``window_start_ms``, ``watermark_ms``
+    (in force before the record), ``max_ms`` (largest event time including
+    the record, from 0) and ``dropped``.  `carried_max` is the largest event
+    time of records that arrived before `records` (a stream's earlier batches).
     """
-    deliveries = records.groupBy("arrived_at", "seq", "key", "event_ms").agg(
-        F.count(F.lit(1)).alias("copies"))
-    judged = prior_max(deliveries, ["arrived_at", "seq"], "event_ms", "_prior", buckets)
+    judged = prior_max(records, ["arrived_at", "seq"], "event_ms", "_prior", buckets)
     if carried_max is not None:
         judged = judged.withColumn("_prior", F.greatest("_prior", F.lit(carried_max).cast("bigint")))
     start = window_start_ms(F.col("event_ms"), size_ms)
     watermark = F.greatest(F.coalesce("_prior", F.lit(0)), F.lit(0)) - F.lit(delay_ms)
     return judged.select(
-        "arrived_at", "seq", "key", "event_ms", "copies",
+        "arrived_at", "seq", "key", "event_ms",
         start.alias("window_start_ms"),
         watermark.alias("watermark_ms"),
         F.greatest(F.coalesce("_prior", F.lit(0)), F.col("event_ms"), F.lit(0)).alias("max_ms"),
@@ -101,15 +96,10 @@ def replay(records: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_M
         F.coalesce(start <= watermark - F.lit(size_ms - 1), F.lit(True)).alias("dropped"))
 
 
-def each_copy(df: DataFrame) -> DataFrame:
-    """One row per delivered copy."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy")
-
-
 def accepted_windows(judged: DataFrame) -> DataFrame:
     """(key, window_start_ms, count, earliest_ms, latest_ms) of accepted records."""
     return judged.where(~F.col("dropped")).groupBy("key", "window_start_ms").agg(
-        F.sum("copies").alias("count"), F.min("event_ms").alias("earliest_ms"),
+        F.count("*").alias("count"), F.min("event_ms").alias("earliest_ms"),
         F.max("event_ms").alias("latest_ms"))
 
 
@@ -135,10 +125,9 @@ def format_windows(summary: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 def window_values(judged: DataFrame) -> DataFrame:
     """Per (key, window) of accepted records, every accepted event time
-    sorted ascending, copies repeated."""
+    sorted ascending."""
     accepted = judged.where(~F.col("dropped"))
-    values = F.sort_array(F.flatten(F.collect_list(F.array_repeat("event_ms", F.col("copies").cast("int")))))
-    return (accepted.groupBy("key", "window_start_ms").agg(values.alias("event_times"))
+    return (accepted.groupBy("key", "window_start_ms").agg(F.sort_array(F.collect_list("event_ms")).alias("event_times"))
             .select("key", to_time("window_start_ms").alias("window_start"), "event_times"))
 
 
@@ -146,24 +135,22 @@ def window_backfill(judged: DataFrame) -> DataFrame:
     """Per (key, window) of all valid records, late ones included, with
     how many of them the live rule drops."""
     summary = judged.groupBy("key", "window_start_ms").agg(
-        F.sum("copies").alias("count"), F.min("event_ms").alias("earliest_ms"),
-        F.max("event_ms").alias("latest_ms"),
-        F.sum(F.when(F.col("dropped"), F.col("copies")).otherwise(0)).alias("dropped"))
+        F.count("*").alias("count"), F.min("event_ms").alias("earliest_ms"),
+        F.max("event_ms").alias("latest_ms"), F.count_if("dropped").alias("dropped"))
     return summary.select(
         "key", to_time("window_start_ms").alias("window_start"), "count",
-        to_time("earliest_ms").alias("earliest"), to_time("latest_ms").alias("latest"),
-        F.col("dropped").cast("bigint"))
+        to_time("earliest_ms").alias("earliest"), to_time("latest_ms").alias("latest"), "dropped")
 
 
 def late_records(judged: DataFrame) -> DataFrame:
-    """Every dropped record (copies repeated) with the watermark it missed."""
-    return each_copy(judged.where(F.col("dropped"))).select(
+    """Every dropped record with the watermark it missed."""
+    return judged.where(F.col("dropped")).select(
         "seq", "key", "event_ms", to_time("window_start_ms").alias("window_start"), "watermark_ms")
 
 
 def trace(judged: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Per record (copies repeated): event time, running maximum and
-    watermark, with the printed trace line."""
+    """Per record: event time, running maximum and watermark, with the
+    printed trace line."""
     watermark = F.col("max_ms") - F.lit(delay_ms)
 
     def stamp(c: Column) -> Column:
@@ -172,15 +159,14 @@ def trace(judged: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     report = F.concat(F.lit("key:"), F.col("key"), F.lit(",eventtime:"), stamp(F.col("event_ms")),
                       F.lit(",currentMaxTimestamp:"), stamp(F.col("max_ms")),
                       F.lit(",watermark:"), stamp(watermark))
-    return each_copy(judged).select("seq", "key", "event_ms", "max_ms", watermark.alias("watermark_ms"),
+    return judged.select("seq", "key", "event_ms", "max_ms", watermark.alias("watermark_ms"),
                                     report.alias("report"))
 
 
 def late_share(judged: DataFrame, size: str = "1 hour") -> DataFrame:
     """Per arrival hour: valid records, dropped records and their share."""
     per_hour = judged.groupBy(F.window("arrived_at", size).alias("w")).agg(
-        F.sum("copies").alias("valid"),
-        F.sum(F.when(F.col("dropped"), F.col("copies")).otherwise(0)).cast("bigint").alias("dropped"))
+        F.count("*").alias("valid"), F.count_if("dropped").alias("dropped"))
     return per_hour.select(F.col("w.start").alias("hour_start"), "valid", "dropped",
                            (F.col("dropped") / F.col("valid")).cast("double").alias("late_share"))
 
