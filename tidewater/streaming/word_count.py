@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import socket_tokens
-from tidewater.operators import windows
 from tidewater.sources import parts
 
 COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
@@ -25,10 +24,15 @@ COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, word string, coun
 
 def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", size: str = "2 seconds",
                         slide: str = "1 second", tokenizer=socket_tokens) -> DataFrame:
-    """(window_start, window_end, word, count) over sliding windows."""
+    """(window_start, window_end, word, count) over sliding windows.
+
+    `size` is a multiple of `slide`.  Tokens are counted once, in slices as
+    long as `slide`; each window then adds up its slices.
+    """
     tokens = lines.select(time_col, F.explode(tokenizer(F.col("line"))).alias("word"))
-    counted = windows.window_count(tokens, time_col, size, keys=["word"], slide=slide)
-    return counted.select("window_start", "window_end", "word", "count")
+    slices = tokens.groupBy(F.window(time_col, slide).alias("slice"), "word").agg(F.count("*").alias("count"))
+    counted = slices.groupBy(F.window(F.window_time("slice"), size, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
