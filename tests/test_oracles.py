@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import duck_views
-from tidewater.plans import event_time, keyed, numbers, people, rules, text_batch, ticks, word_stream
+from tidewater.plans import event_time, keyed, mixed_feed, numbers, people, rules, text_batch, ticks, word_stream
 
 CASES = [
     (text_batch.batch_word_count, text_batch.WORD_COUNT_SQL),
@@ -22,6 +22,7 @@ CASES = [
     (text_batch.text_file_profile, text_batch.TEXT_FILE_PROFILE_SQL),
     (text_batch.counted_text_write, text_batch.COUNTED_TEXT_WRITE_SQL),
     (text_batch.incremental_word_count_merge, text_batch.INCREMENTAL_WORD_COUNT_MERGE_SQL),
+    (text_batch.file_paragraphs, text_batch.FILE_PARAGRAPHS_SQL),
     (people.person_city_inner_join, people.INNER_JOIN_SQL),
     (people.person_city_left_join, people.LEFT_JOIN_SQL),
     (people.person_city_right_join, people.RIGHT_JOIN_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (numbers.incremental_window_sum, numbers.INCREMENTAL_WINDOW_SUM_SQL),
     (numbers.window_count_report, numbers.WINDOW_COUNT_REPORT_SQL),
     (numbers.window_function_jumps, numbers.WINDOW_FUNCTION_JUMPS_SQL),
+    (numbers.window_fold_records, numbers.WINDOW_FOLD_RECORDS_SQL),
     (numbers.number_line_quarantine, numbers.NUMBER_LINE_QUARANTINE_SQL),
     (word_stream.sliding_word_count, word_stream.SLIDING_WORD_COUNT_SQL),
     (word_stream.checkpointed_sliding_word_count, word_stream.SLIDING_WORD_COUNT_SQL),
@@ -66,6 +68,7 @@ CASES = [
     (event_time.watermark_trace, event_time.WATERMARK_TRACE_SQL),
     (event_time.timed_line_quarantine, event_time.TIMED_LINE_QUARANTINE_SQL),
     (event_time.key_minute_counts, event_time.KEY_MINUTE_COUNTS_SQL),
+    (mixed_feed.mixed_feed_router, mixed_feed.MIXED_FEED_ROUTER_SQL),
     (rules.parquet_rule_load, rules.PARQUET_RULE_LOAD_SQL),
     (rules.rule_totals_upsert, rules.RULE_TOTALS_UPSERT_SQL),
     (rules.rule_row_validation, rules.RULE_ROW_VALIDATION_SQL),

@@ -45,12 +45,12 @@ def test_partition_tokenize_edges(spark):
 def test_word_count_file_job(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
-    (src / "a.txt").write_text("hello you\nhello me\n")
+    (src / "a.txt").write_text("High tide\nhigh  wind\n")
     out = str(tmp_path / "out")
     tb.word_count_files(spark, str(src), out)
     parts = [p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-")]
     assert len(parts) == 1
-    assert sorted(parts[0].read_text().splitlines()) == ["hello 2", "me 1", "you 1"]
+    assert sorted(parts[0].read_text().splitlines()) == ["high 2", "tide 1", "wind 1"]
 
 
 def test_counted_text_write(spark, sf001, duck):

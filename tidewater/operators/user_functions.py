@@ -10,11 +10,12 @@
   read after the action that consumed them (Spark's ``Observation``).
 * `vectorized` turns a pandas function into a Column function (Arrow
   batches, no per-row calls), usable wherever an operator takes a Column.
-* `TokenTable` is a table function emitting one row per token, for user
-  code that yields any number of rows per input.
-* `window_reduce` folds each window with a user's binary Column function;
-  `call_per_window` hands a function each window's ordered values;
+* `per_value` does the same for a plain Python function of one value.
+* `call_per_window` hands a function each window's ordered values;
   `window_apply` hands each (key, window) group to a pandas function.
+
+Functions that return any number of rows are in `table_functions`; those that
+fold a window record by record are in `tidewater.streaming.window_fold`.
 """
 
 from __future__ import annotations
@@ -125,50 +126,9 @@ def vectorized(fn, return_type: str):
     return F.pandas_udf(fn, return_type)
 
 
-class TokenTable:
-    """Table function: one (pos, token) row per Java-style token of a text.
-
-    Register with ``F.udtf(TokenTable, returnType="pos int, token string")``
-    and call it in a lateral join.  Native `explode` over
-    `tidewater.functions.text` is faster; this is the shape for user code
-    that cannot be written as an expression.
-    """
-
-    def __init__(self):
-        import re
-        self._separator = re.compile("[^A-Za-z0-9_]+")
-        self._trailing = re.compile("[^A-Za-z0-9_]+\\Z")
-
-    def eval(self, text):
-        if text is None:
-            return
-        if text == "":
-            yield (1, "")
-            return
-        stripped = self._trailing.sub("", text)
-        if stripped == "":
-            return
-        for pos, token in enumerate(self._separator.split(stripped), 1):
-            yield (pos, token)
-
-
-def window_reduce(df: DataFrame, time_col: str, size: str, value: str, merge,
-                  keys: list[str] | None = None, name: str = "reduced") -> DataFrame:
-    """Fold the values of each (keys, window) in arrival order with
-    ``merge(acc, x) -> Column``.
-
-    Where a native aggregate exists (sum, max, ...) use it instead: it is
-    incremental.  This buffers the window's values, so it suits windows of
-    bounded size.
-    """
-    from tidewater.operators.windows import window_agg
-    order = [F.col(time_col)]
-    collected = window_agg(df, time_col, size,
-                           [F.sort_array(F.collect_list(F.struct(*order, F.col(value).alias("v")))).alias("_items")],
-                           keys)
-    values = F.transform("_items", lambda item: item["v"])
-    folded = F.aggregate(F.slice(values, 2, F.size(values)), F.element_at(values, 1), merge)
-    return collected.withColumn(name, folded).drop("_items")
+def per_value(fn: Callable[[object], object], return_type: str) -> Callable[[Column], Column]:
+    """A Column function from a Python function of one value, nulls included."""
+    return vectorized(lambda values: pd.Series([fn(None if v is pd.NA or v != v else v) for v in values], dtype=object), return_type)
 
 
 def call_per_window(df: DataFrame, time_col: str, size: str, value: str, order: list[str],

@@ -18,6 +18,7 @@ from tidewater.functions.parse import trimmed_strict_int
 from tidewater.operators import quarantine, user_functions, windows
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, read_table_stream
+from tidewater.streaming import window_fold
 from tidewater.streaming.runner import run_finite
 
 LOG = logging.getLogger(__name__)
@@ -47,6 +48,10 @@ SELECT to_timestamp(w * 5) AS window_start, to_timestamp(w * 5 + 5) AS window_en
        max(jump)::BIGINT AS largest_jump
 FROM (SELECT w, abs(value::BIGINT - lag(value) OVER (PARTITION BY w ORDER BY arrived_at, seq)) AS jump
       FROM (SELECT *, epoch_us(arrived_at) // 5000000 AS w FROM ({VALID_NUMBERS_SQL}))) GROUP BY w"""
+WINDOW_FOLD_RECORDS_SQL = f"""
+SELECT to_timestamp(w * 5) AS window_start, to_timestamp(w * 5 + 5) AS window_end, 1 AS key, value::BIGINT AS value, arrived_at, seq
+FROM (SELECT *, epoch_us(arrived_at) // 5000000 AS w FROM ({VALID_NUMBERS_SQL}))
+QUALIFY row_number() OVER (PARTITION BY w ORDER BY value DESC, arrived_at, seq) = 1"""
 NUMBER_LINE_QUARANTINE_SQL = f"""
 SELECT seq, arrived_at, line FROM number_lines
 EXCEPT ALL
@@ -109,6 +114,23 @@ def window_function_jumps(spark: SparkSession, data_dir: str, fn=largest_jump, s
                       time_col="arrived_at", end_values=END_VALUES, single_batch=True)
 
 
+def larger(kept: dict, new: dict) -> dict:
+    """The record with the larger value; the earlier one of equals."""
+    return new if new["value"] > kept["value"] else kept
+
+
+def window_fold_records(spark: SparkSession, data_dir: str, fold: window_fold.Fold = larger) -> DataFrame:
+    """Fold the valid integers of each 5-second arrival window with the
+    caller's function of two records (key, value, arrived_at, seq); by default
+    the peak and when it came."""
+    root = shared_dir(spark, "window-fold")
+    records = _valid(read_table_stream(spark, data_dir, "number_lines")).select(
+        F.lit(1).alias("key"), F.col("value").cast("long"), "arrived_at", "seq")
+    window_fold.start_window_fold(records, f"{root}/kept", f"{root}/checkpoint", fold, "arrived_at", "5 seconds",
+                                  ["arrived_at", "seq"], ["key"], trigger={"availableNow": True}).awaitTermination()
+    return window_fold.kept_records(spark, f"{root}/kept", records.schema, ["key"])
+
+
 def number_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose line is null or not a 32-bit integer, written to a
     quarantine table while they are counted; returns that table."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.functions import text as tokens
-from tidewater.operators import user_functions, words
+from tidewater.operators import table_functions, user_functions, words
 from tidewater.operators.parallelism import spread
 from tidewater.session import shared_dir
 from tidewater.sources import text as text_io
@@ -104,6 +104,15 @@ COUNTED_TEXT_WRITE_SQL = "SELECT count(*)::BIGINT AS rows_written FROM text_line
 
 INCREMENTAL_WORD_COUNT_MERGE_SQL = (
     "SELECT word, count AS total FROM (" + WORD_COUNT_SQL + ")")
+FILE_PARAGRAPHS_SQL = r"""
+WITH marked AS (
+  SELECT *, regexp_full_match(line, '[\t\n\x0B\f\r ]*') AS blank FROM text_lines),
+placed AS (
+  SELECT *, count(*) FILTER (WHERE blank) OVER (PARTITION BY file_path ORDER BY line_no, line_id) AS blanks FROM marked)
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY blanks)::BIGINT AS paragraph,
+       arg_min(line_no, (line_no, line_id)) AS first_line, arg_max(line_no, (line_no, line_id)) AS last_line,
+       count(*)::BIGINT AS lines, string_agg(line, chr(10) ORDER BY line_no, line_id) AS text
+FROM placed WHERE NOT blank GROUP BY file_path, blanks"""
 
 
 def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -205,3 +214,11 @@ def side_file_passthrough(spark: SparkSession, data_dir: str, side_file: str) ->
     """Every line (line_id, line) with the line count of `side_file`, which
     is shipped to the workers and read once per task."""
     return user_functions.attach_side_file(spark, _lines(spark, data_dir, "line_id", "line"), side_file)
+
+
+def file_paragraphs(spark: SparkSession, data_dir: str, function: type = table_functions.Paragraphs,
+                    schema: str = table_functions.Paragraphs.SCHEMA) -> DataFrame:
+    """The caller's table function over the lines of each file, in order; by
+    default it returns the file's paragraphs."""
+    lines = _lines(spark, data_dir, "file_path", "line_no", "line_id", "line")
+    return table_functions.apply_to_groups(lines, function, schema, ["file_path"], ["line_no", "line_id"])

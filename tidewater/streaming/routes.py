@@ -10,6 +10,7 @@ output instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.routing import select_routes, tag_routes
@@ -35,6 +36,16 @@ def start_route_split(stream: DataFrame, routes: Column, targets: dict[str, str]
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
+def start_route_tables(tagged: DataFrame, root: str, checkpoint: str, column: str = "routes",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream to one table per route name, ``<root>/route=<name>``,
+    for names that aren't known beforehand.  A row goes once to each of its
+    different routes; a row without routes goes nowhere."""
+    routed = tagged.withColumn("route", F.explode(F.array_distinct(column))).drop(column)
+    return (routed.writeStream.format("parquet").partitionBy("route").option("path", root)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
 def read_route(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Everything written to one route's folder."""
     found = versioned.versions(spark, folder)
