@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from contextlib import contextmanager
+import subprocess
+import sys
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
@@ -43,25 +45,60 @@ def test_a_late_file_version_corrects_the_feed(spark, tmp_path):
     assert got == {(1, "r", None, 5), (2, "r", 5, None), (3, "r", None, 7), (3, "s", None, 0)}
 
 
-def test_connections_close_after_a_failure(spark, tmp_path):
-    log = str(tmp_path)
+def test_every_opening_and_closing_is_logged(spark, tmp_path):
+    rows = spark.range(1000)
+    read = connections.read_connected(rows, nullcontext, f"file:{tmp_path}/good", 3)
+    assert sorted(r.id for r in read.collect()) == list(range(1000))
+    assert len(os.listdir(tmp_path / "good")) == 6 and connections.left_open(f"file:{tmp_path}/good") == []
 
     @contextmanager
-    def connect(fail=False):
-        name = os.urandom(8).hex()
-        open(f"{log}/opened-{name}", "w").close()
-        try:
-            if fail:
-                raise ValueError("made up for the test")
-            yield
-        finally:
-            open(f"{log}/closed-{name}", "w").close()
+    def failing(opens, closes):
+        if not opens:
+            raise ValueError("made up for the test")
+        yield
+        if not closes:
+            raise ValueError("made up for the test")
 
-    rows = spark.range(1000)
-    read = connections.read_connected(rows, connect, 3)
-    assert sorted(r.id for r in read.where("_event IS NULL").collect()) == list(range(1000))
-    with pytest.raises(Exception, match="made up"):
-        connections.read_connected(rows, lambda: connect(True), 3).collect()
-    names = os.listdir(log)
-    opened, closed = ({n[7:] for n in names if n.startswith(kind)} for kind in ("opened", "closed"))
-    assert opened == closed and len(opened) >= 4
+    for opens, closes in ((False, True), (True, False)):
+        log = str(tmp_path / f"bad-{closes}")
+        with pytest.raises(Exception, match="made up"):
+            connections.read_connected(rows, lambda opens=opens, closes=closes: failing(opens, closes), log, 1).collect()
+        assert bool(connections.left_open(log)) != closes
+
+
+# The first attempt at a task dies with its connection open; the second one succeeds.
+DYING_WORKER = """
+import os, sys
+from contextlib import contextmanager
+from pyspark import TaskContext
+from tidewater import build_session
+from tidewater.streaming import connections
+
+folder = sys.argv[1]
+
+@contextmanager
+def connect():
+    if TaskContext.get().attemptNumber() == 0 and not os.path.exists(folder + "/calm"):
+        os._exit(1)
+    yield
+
+spark = build_session("local[2, 3]", shuffle_partitions=2)
+spark.range(100).write.mode("ignore").parquet(folder + "/in")
+stream = spark.readStream.schema("id long").parquet(folder + "/in")
+try:
+    connections.start_connected(stream, folder + "/out", folder + "/cp", connect, trigger={"availableNow": True}).awaitTermination()
+    print("landed", connections.landed_rows(spark, folder + "/out", stream.schema).distinct().count())
+except Exception as error:
+    print("failed", "connections left open" in str(error))
+"""
+
+
+def test_a_worker_that_dies_with_its_connection_open_fails_the_run(tmp_path):
+    def run():
+        done = subprocess.run([sys.executable, "-c", DYING_WORKER, str(tmp_path)], capture_output=True, text=True, timeout=300,
+                              env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+        return done.stdout.splitlines()[-1]
+
+    assert run() == "failed True"
+    (tmp_path / "calm").touch()
+    assert run() == "landed 100"

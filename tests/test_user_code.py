@@ -143,37 +143,3 @@ def test_repeatable_sequence_with_instances(spark, tmp_path):
     values = sorted(r.value for r in got)
     assert values[:6] == [1, 1, 2, 2, 3, 3]
     assert {r.instance for r in got} == {0, 1}
-
-
-class RecordingSource(generators.CountingSource):
-    """Counting source whose instances record when they open and close."""
-
-    @classmethod
-    def name(cls):
-        return "recording_counting"
-
-    def open_instance(self, instance):
-        folder = self.options["folder"]
-        path = os.path.join(folder, f"open-{instance}-{os.getpid()}-{id(self)}-{os.urandom(4).hex()}")
-        open(path, "w").close()
-        return path
-
-    def close_instance(self, instance, handle):
-        os.rename(handle, handle.replace("open-", "closed-"))
-
-
-def test_lifecycle_source_releases_every_instance(spark, tmp_path):
-    folder = tmp_path / "hooks"
-    folder.mkdir()
-    name = generators.register_counting_source(spark, RecordingSource)
-    stream = (spark.readStream.format(name).option("instances", "2")
-              .option("rowsPerBatch", "4").option("folder", str(folder)).load())
-    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
-             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).collect()
-    top = max(r.value for r in got)
-    assert top >= 4
-    assert sorted((r.value, r.instance) for r in got) == [(v, i) for v in range(1, top + 1) for i in (0, 1)]
-    names = os.listdir(folder)
-    assert names and all(n.startswith("closed-") for n in names)

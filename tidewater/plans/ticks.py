@@ -154,6 +154,6 @@ def lifecycle_source_ticks(spark: SparkSession, data_dir: str, connect=nullconte
     again; the run fails if one stays open or a value is lost or repeated."""
     base = shared_dir(spark, "lifecycle-source")
     ticks = read_table_stream(spark, data_dir, "ticks").select("tick_id", "source_id", "value", "emitted_at")
-    connections.start_connected(ticks, f"{base}/rows", f"{base}/checkpoint", connect, instances,
+    connections.start_connected(ticks, f"{base}/ticks", f"{base}/checkpoint", connect, instances,
                                 {"availableNow": True}).awaitTermination()
-    return connections.landed_rows(spark, f"{base}/rows", ticks.schema)
+    return connections.landed_rows(spark, f"{base}/ticks", ticks.schema)

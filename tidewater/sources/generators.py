@@ -8,20 +8,12 @@
 * `repeatable_sequence_stream` uses ``rate-micro-batch``: a fixed number
   of values per micro-batch with event times derived from the batch, so a
   run can be repeated exactly.
-* `CountingSource` is a Python data source with p input partitions per
-  micro-batch, one per source instance.  Each instance opens a resource
-  before it emits and closes it afterwards (``open_instance`` and
-  ``close_instance``, overridable), in a ``try/finally``, so a failed read
-  still releases what it acquired.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-from tidewater.session import ship_package
 
 
 def _replicate(df: DataFrame, instances: int) -> DataFrame:
@@ -50,73 +42,3 @@ def repeatable_sequence_stream(spark: SparkSession, rows_per_batch: int = 10, in
             .option("startTimestamp", str(start_millis)).load()
             .select((F.col("value") + 1).alias("value"), F.col("timestamp").alias("emitted_at")))
     return _replicate(rows, instances)
-
-
-class InstanceRange(InputPartition):
-    def __init__(self, instance: int, start: int, end: int):
-        self.instance = instance
-        self.start = start
-        self.end = end
-
-
-class CountingReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.instances = int(options.get("instances", "1"))
-        self.rows_per_batch = int(options.get("rowsPerBatch", "10"))
-        self.source = options["_source"]
-        self.next_value = 1
-
-    def initialOffset(self) -> dict:
-        return {"value": 1}
-
-    def latestOffset(self) -> dict:
-        self.next_value += self.rows_per_batch
-        return {"value": self.next_value}
-
-    def partitions(self, start: dict, end: dict):
-        return [InstanceRange(i, start["value"], end["value"]) for i in range(self.instances)]
-
-    def commit(self, end: dict) -> None:
-        pass
-
-    def read(self, partition: InstanceRange):
-        handle = self.source.open_instance(partition.instance)
-        try:
-            for value in range(partition.start, partition.end):
-                yield (value, partition.instance)
-        finally:
-            self.source.close_instance(partition.instance, handle)
-
-
-class CountingSource(DataSource):
-    """``spark.readStream.format("counting").option("instances", p).load()``:
-    (value, instance), every value once per instance.  Register with
-    ``spark.dataSource.register(CountingSource)``; subclass and override
-    `open_instance` / `close_instance` to manage a per-instance resource."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "counting"
-
-    def schema(self) -> str:
-        return "value bigint, instance int"
-
-    def open_instance(self, instance: int):
-        return None
-
-    def close_instance(self, instance: int, handle) -> None:
-        pass
-
-    def streamReader(self, schema):
-        options = dict(self.options)
-        options["_source"] = self
-        return CountingReader(options)
-
-
-def register_counting_source(spark: SparkSession, source: type[CountingSource] = CountingSource) -> str:
-    """Register `source` (a `CountingSource` or a subclass) with `spark`
-    and make this package importable by its readers; returns the format
-    name to use with ``readStream.format``."""
-    ship_package(spark)
-    spark.dataSource.register(source)
-    return source.name()
