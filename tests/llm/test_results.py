@@ -10,6 +10,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -178,6 +179,22 @@ def test_edited_passages_are_found(spark):
     assert not {i for i, _ in clean} & {r.doc_id for r in hits}
 
 
+@pytest.mark.parametrize("words", [5, 6, 8, 9, 10, 13, 14, 17, 18, 20, 25, 29, 30, 45, 59, 60, 70, 120])
+def test_recall_at_the_full_number_of_edits(words):
+    rng = random.Random(words)
+    items = [(k, " ".join(prose(rng, words))) for k in range(20)]
+    copies = []
+    for n in range(400):
+        copy = items[n % 20][1].split()
+        for at in sorted(rng.sample(range(words), rng.randint(max(1, words // 5 - 1), words // 5)), reverse=True):
+            copy[at:at + 1] = rng.choice([["other"], [], [copy[at], "more"]])
+        copies.append(" ".join(prose(rng, rng.randint(0, 30)) + copy + prose(rng, 20)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(copies)], names=["doc_id", "text"])
+    hits, = decontamination._search(iter([batch]), decontamination.build_index(items), 0.2)
+    found = {d for d, k in zip(hits["doc_id"].to_pylist(), hits["item_id"].to_pylist(), strict=True) if d % 20 == k}
+    assert len(found) >= 0.95 * 400
+
+
 def test_short_items_and_texts_without_spaces_are_found(spark):
     items = [(1, "Who wrote Hamlet?"), (2, "Hamlet"), (3, "中国的首都是哪个城市？它有多少人口？"), (4, "日本の首都は？"), (5, "ประเทศไทยมีกี่จังหวัด"),
              (6, "?!"), (7, "who wrote hamlet")]

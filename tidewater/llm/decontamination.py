@@ -8,12 +8,14 @@ so edit distance becomes Hamming distance.  Sampling a few steps of the walk
 gives a key that close windows are likely to share, and several independent
 walks bring recall to its target.
 
-Windows are sized to the items.  Documents are cut at every STRIDE-th word
-and items at every word, so that a copied passage always has aligned
-windows, wherever it stands.  A shared key is only a candidate: the exact
-edit distance between item and document decides.
-
-An item too short for that is looked up by one hash of all its words.
+Windows are sized to the items.  Documents are cut at every few words and
+items at every word, so that a copied passage always has aligned windows,
+wherever it stands.  Short items get short windows at every word of the
+documents, and more walks, as one edit touches most of their windows.  A
+shared key is only a candidate: the exact edit distance between item and
+document decides.
+
+An item so short that no edit is allowed is looked up by one hash of all its words.
 """
 
 from __future__ import annotations
@@ -32,14 +34,24 @@ from tidewater.llm.word_hash import NOT_ALPHANUMERIC, Words, combine, hash_words
 from tidewater.session import ship_package
 from tidewater.sources.tables import read_table
 
-STRIDE = 4
-# Steps of the walk for each window size, and the steps sampled from it.
-# A walk of n steps reads n / 2 words.
-SIZES = (10, 20, 40)
-SAMPLED = 5
-WALKS = 4
-# Shorter items are found by exact copies only.
-MIN_WORDS = 8
+
+class Walks(NamedTuple):
+    """How windows get their keys: the steps of a walk for each window size (a
+    walk of n steps reads n / 2 words), the steps sampled from it, the number
+    of walks, and the words from one window of a document to the next."""
+
+    sizes: tuple[int, ...]
+    sampled: int
+    walks: int
+    stride: int
+
+
+LONG = Walks((10, 20, 40), 5, 4, 4)
+SHORT = Walks((6,), 4, 6, 1)
+# Items with fewer words use SHORT.
+LONG_WORDS = 18
+# Items with fewer words are found by exact copies only.
+MIN_WORDS = 5
 # Benchmark characters that one pass holds; more take further passes.
 BLOCK_CHARS = 20_000_000
 
@@ -50,16 +62,23 @@ _MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 HITS = "doc_id long, item_id long, start long, end long, distance long, item_words long"
 
 
-class Index(NamedTuple):
-    """Window keys of the items (sorted) with item number and word offset.
-    `short` has the items under MIN_WORDS words: ids by hash, for each length."""
+class Keys(NamedTuple):
+    """Window keys (sorted) with item number and word offset, and the window sizes in use."""
 
+    walks: Walks
+    sizes: tuple[int, ...]
     keys: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
-    sizes: tuple[int, ...]
+
+
+class Index(NamedTuple):
+    """Words and ids of the items, and their window keys.
+    `short` has the items under MIN_WORDS words: ids by hash, for each length."""
+
     words: list[np.ndarray]
     ids: list
+    tables: list[Keys]
     short: dict[int, dict[int, list]]
 
 
@@ -78,26 +97,26 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return combine([hashes[k:k + n] for k in range(size)])
 
 
-def window_keys(hashes: np.ndarray, ends: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
+def window_keys(hashes: np.ndarray, ends: np.ndarray, starts: np.ndarray, walks: Walks, sizes: tuple[int, ...]) -> np.ndarray:
     """Keys (sizes x walks x windows) of the windows that begin at `starts`.
     `ends` is where each window's text ends; beyond it the walk reads 0."""
     rng = np.random.default_rng(5)
     padded = np.append(hashes, np.uint64(0))
-    out = np.empty((len(sizes), WALKS, len(starts)), dtype=np.uint64)
-    for walk in range(WALKS):
-        sampled = [set(rng.choice(size, SAMPLED, replace=False).tolist()) for size in SIZES]
-        factors = rng.integers(0, 2**63, SIZES[-1], dtype=np.uint64) | np.uint64(1)
-        sums = [np.full(len(starts), 1 + walk * len(SIZES) + k, dtype=np.uint64) for k in range(len(SIZES))]
+    out = np.empty((len(sizes), walks.walks, len(starts)), dtype=np.uint64)
+    for walk in range(walks.walks):
+        sampled = [set(rng.choice(size, walks.sampled, replace=False).tolist()) for size in walks.sizes]
+        factors = rng.integers(0, 2**63, walks.sizes[-1], dtype=np.uint64) | np.uint64(1)
+        sums = [np.full(len(starts), 1 + walk * len(walks.sizes) + k, dtype=np.uint64) for k in range(len(walks.sizes))]
         at = starts.astype(np.int64)
         for step in range(max(sizes)):
             word = padded[np.where(at < ends, at, len(hashes))]
             turned = word * factors[step]
             for k, chosen in enumerate(sampled):
-                if step in chosen and SIZES[k] in sizes:
+                if step in chosen and walks.sizes[k] in sizes:
                     sums[k] = (sums[k] ^ turned) * np.uint64(0x9E3779B97F4A7C15)
             at += (turned >> np.uint64(63)).astype(np.int64)
         for row, size in enumerate(sizes):
-            out[row, walk] = mix(sums[SIZES.index(size)])
+            out[row, walk] = mix(sums[walks.sizes.index(size)])
     return out
 
 
@@ -114,22 +133,28 @@ def build_index(items: list[tuple]) -> Index:
             elif b > a:
                 key = int(runs(words.hashes[a:b], b - a)[0])
                 short.setdefault(int(b - a), {}).setdefault(key, []).append(items[at + k][0])
+    tables = [index_windows(kept, numbers, walks) for walks, numbers in (
+        (SHORT, [k for k, item in enumerate(kept) if len(item) < LONG_WORDS]),
+        (LONG, [k for k, item in enumerate(kept) if len(item) >= LONG_WORDS])) if numbers]
+    return Index(kept, ids, tables, short)
+
+
+def index_windows(items: list[np.ndarray], numbers: list[int], walks: Walks) -> Keys:
+    """Window keys of the items with the given numbers."""
     keys, owners, offsets, used = [], [], [], set()
-    for number, item in enumerate(kept):
-        # The longest walk that, on average, reads half of the item or less.
-        size = max((s for s in SIZES if s <= len(item)), default=SIZES[0])
+    for number in numbers:
+        item = items[number]
+        # The longest walk that, on average, reads a third of the item or less.
+        size = max((s for s in walks.sizes if 3 * s <= 2 * len(item)), default=walks.sizes[0])
         used.add(size)
-        starts = np.arange(max(STRIDE, len(item) - size // 2))
-        found = window_keys(item, np.full(len(starts), len(item)), starts, (size,))[0]
+        starts = np.arange(max(walks.stride, len(item) - size // 2))
+        found = window_keys(item, np.full(len(starts), len(item)), starts, walks, (size,))[0]
         keys.append(found.ravel())
-        offsets.append(np.tile(starts, WALKS))
+        offsets.append(np.tile(starts, walks.walks))
         owners.append(np.full(found.size, number))
-    if not kept:
-        return Index(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), (), [], [], short)
     key = np.concatenate(keys)
     order = np.argsort(key, kind="stable")
-    return Index(key[order], np.concatenate(owners)[order], np.concatenate(offsets)[order], tuple(sorted(used)), kept, ids,
-                 short)
+    return Keys(walks, tuple(sorted(used)), key[order], np.concatenate(owners)[order], np.concatenate(offsets)[order])
 
 
 def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -153,17 +178,24 @@ def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
-def _candidates(words: Words, index: Index, light: np.ndarray) -> set[tuple[int, int, int]]:
+def _light(keys: np.ndarray) -> np.ndarray:
+    """Which low bits occur among `keys`: a quick test before the search."""
+    light = np.zeros(1 << 20, dtype=bool)
+    light[keys & np.uint64(len(light) - 1)] = True
+    return light
+
+
+def _candidates(words: Words, index: Keys, light: np.ndarray) -> set[tuple[int, int, int]]:
     """(text, item, place) whose windows share a key; places are rounded so
     that windows of one passage agree."""
     lengths = np.diff(words.offsets)
-    counts = -(-lengths // STRIDE)
+    counts = -(-lengths // index.walks.stride)
     text = np.repeat(np.arange(len(lengths)), counts)
-    starts = words.offsets[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+    starts = words.offsets[text] + index.walks.stride * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
     found = set()
-    if not len(starts) or not index.sizes:
+    if not len(starts):
         return found
-    for keys in window_keys(words.hashes, words.offsets[text + 1], starts, index.sizes).reshape(-1, len(starts)):
+    for keys in window_keys(words.hashes, words.offsets[text + 1], starts, index.walks, index.sizes).reshape(-1, len(starts)):
         likely = np.flatnonzero(light[keys & np.uint64(len(light) - 1)])
         low = np.searchsorted(index.keys, keys[likely], side="left")
         high = np.searchsorted(index.keys, keys[likely], side="right")
@@ -188,8 +220,7 @@ def _short_copies(words: Words, index: Index) -> Iterator[tuple[int, int, int, i
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Index, max_edits: float) -> Iterator[pa.RecordBatch]:
-    light = np.zeros(1 << 20, dtype=bool)
-    light[index.keys & np.uint64(len(light) - 1)] = True
+    lights = [_light(table.keys) for table in index.tables]
     for batch in batches:
         for at, texts in text_slices(batch.column(1)):
             words = cut_words(texts)
@@ -197,11 +228,14 @@ def _search(batches: Iterator[pa.RecordBatch], index: Index, max_edits: float) -
             copies = [(ids[text], item, first, first + size, 0, size)
                       for text, item, first, size in _short_copies(words, index)]
             hits: dict[tuple, tuple] = {}
-            for text, number, place in sorted(_candidates(words, index, light)):
+            candidates = set().union(*(_candidates(words, *table) for table in zip(index.tables, lights, strict=True)))
+            for text, number, place in sorted(candidates):
                 item = index.words[number]
                 slack = 8 + int(max_edits * len(item))
                 a = max(int(words.offsets[text]), 8 * place - slack)
                 b = min(int(words.offsets[text + 1]), 8 * place + len(item) + slack)
+                if np.count_nonzero(~np.isin(item, words.hashes[a:b])) > max_edits * len(item):
+                    continue
                 distance, start, end = closest(item, words.hashes[a:b])
                 if distance <= max_edits * len(item):
                     first = int(a + start - words.offsets[text])
@@ -237,8 +271,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) ->
 
     Defined cases: null and empty texts have no hits.  Of items under
     MIN_WORDS words, down to a single one, only unedited copies are found.  A
-    passage that several equal items share is reported for each.  Unedited copies are
-    always found; of copies with a tenth of their words changed, over 95 %.
+    passage that several equal items share is reported for each.  Unedited
+    copies are always found.  Of copies with as many edits as the default
+    `max_edits` allows, over 95 % are, whatever the item's length.
 
     The items travel to every task in blocks of BLOCK_CHARS characters; each
     block costs one pass over the documents, which are never shuffled.
