@@ -346,6 +346,27 @@ def test_preferences_share_their_prefix(spark):
     assert r.rejected.endswith("<|start|>user\noh<|end|>\n") and r.prompt_turns == 3
 
 
+def test_pipeline_stages_keep_and_drop_the_right_documents(spark, tmp_path):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join(prose(rng, n)).capitalize() + "."
+    long = {k: "\n".join(sentence(12) for _ in range(8)) for k in range(40)}
+    item, question = sentence(20), "who built the harbour wall"
+    docs = long | {
+        100: "我们昨天去了海边的小镇，看见了很多渔船。" * 2 + "".join(chr(0x4E00 + rng.randrange(9000)) for _ in range(80)) + "。", 101: "Too short.",
+        102: long[1].replace("w", "W", 1), 103: f"{long[2]}\n{item}", 104: f"{sentence(60)}\n{question.capitalize()}?"}
+    docs |= {k: f"{sentence(60)} The end." for k in range(200, 230)}
+    spark.createDataFrame([(1, item), (2, question), (None, "the end"), (3, None)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    kept = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        path = f"{tmp_path}/{stage.__name__}"
+        stage(spark, kept, str(tmp_path)).write.parquet(path)
+        kept = spark.read.parquet(path)
+    ids = {r.doc_id for r in kept.collect()}
+    assert len(ids & {1, 102}) == 1
+    assert ids - {1, 102} == set(docs) - {1, 102, 101, 103, 104}
+
+
 def test_pipeline(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 0 < pieces.select("doc_id").distinct().count() < 200

@@ -66,7 +66,7 @@ def _line_fails(line: Column) -> Column:
         | (10 * marks >= chars) | let(separators, lambda n: (n >= 2) & (4 * n >= words))))
 
 
-def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
+def quality_rules(docs: DataFrame, min_words: int | Column = 50, max_repeat_percent: int = 50,
                   max_lost_percent: int = 30) -> DataFrame:
     """Judge and clean the documents of `docs`.
 
@@ -76,7 +76,8 @@ def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     of the removed lines), ``base_failed`` (fewer than `min_words` words, or
     more than `max_repeat_percent` % of them in repeated 3-word windows) and
     ``kept`` (not base_failed, and at most `max_lost_percent` % of the text
-    removed).  Input columns with those names are replaced.
+    removed).  Input columns with those names are replaced.  `min_words` may
+    depend on the document, ``n_words`` included.
 
     Defined cases: a null text counts as empty; an empty text has no words
     and isn't kept.  Blank lines are never removed and never counted.
