@@ -20,6 +20,17 @@ from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 
+MIN_WORDS = 50
+# Scripts that put no spaces between words: each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+
+# A benchmark item of fewer words is an ordinary phrase, and no leak, if more
+# than this share of all documents hold it, and more than FEW documents.
+PHRASE_WORDS = 8
+COMMON_SHARE = 0.001
+FEW = 10
+
+
 def _apart(docs: DataFrame) -> DataFrame:
     """``text``, and the whole row as ``document``, so that no column of the
     input clashes with what an operator adds."""
@@ -48,7 +59,9 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that break a rule, and documents that the rules reject."""
-    return _together(quality_rules(_apart(docs)).where("kept"), "clean_text", docs.columns)
+    words = F.col("n_words")
+    least = F.when(words >= MIN_WORDS, MIN_WORDS).otherwise(MIN_WORDS - F.regexp_count("text", F.lit(UNSPACED)))
+    return _together(quality_rules(_apart(docs), min_words=least).where("kept"), "clean_text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,10 +72,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, ordinary phrases aside."""
     rows = _numbered(spark, docs)
-    leaks = find_leaks(_texts(rows), read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(leaks, "row", "left_anti").select("document.*")
+    items = read_table(spark, data_dir, "benchmark").select(F.monotonically_increasing_id().alias("item_id"), "text")
+    path = shared_dir(spark, "leaks")
+    find_leaks(_texts(rows), items).select(F.col("doc_id").alias("row"), "item_id", "item_words").distinct().write.parquet(path)
+    leaks = spark.read.parquet(path)
+    many = max(FEW, int(COMMON_SHARE * rows.count()))
+    phrases = leaks.where(F.col("item_words") < PHRASE_WORDS).groupBy("item_id").count().where(F.col("count") > many)
+    return rows.join(leaks.join(phrases, "item_id", "left_anti"), "row", "left_anti").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
