@@ -38,28 +38,35 @@ def format_preferences(turns: DataFrame, start: str = START, end: str = END) ->
 
     Defined cases: a null role is user, a null text empty.  A repeated row
     counts once; of different rows for one turn, the first by role and text
-    counts.  Equal conversations are all prompt.  A side without turns has
-    an empty completion.  Rows without a pair_id, turn or known side belong
+    counts.  Turns are compared by their place in the conversation, however
+    they are numbered.  Equal conversations are all prompt.  A side without
+    turns has an empty completion.  A mark that stands in a role or text is
+    broken up by a zero-width space, so no text can pose as a turn.  Rows without a pair_id, turn or known side belong
     to no conversation and are left out.
 
     Only the rows of one pair meet, and they become one training example.
     Repeated rows are dropped before that.
     """
+    def safe(text: Column) -> Column:
+        for mark in (start.strip(), end.strip()):
+            text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]}\u200B{mark[1:]}"))
+        return text
+
     cleaned = turns.where("pair_id IS NOT NULL AND turn IS NOT NULL AND side IN ('chosen', 'rejected')").select(
         "pair_id", "side", F.col("turn").cast("long"),
-        F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
-    said = cleaned.groupBy("pair_id", "turn").agg(*(F.min(F.when(F.col("side") == side, F.col("said"))).alias(side)
-                                                    for side in ("chosen", "rejected")))
-    rows = said.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("rows"))
-    differs = lambda row: ~row["chosen"].eqNullSafe(row["rejected"])
-    split = rows.withColumn("first", F.coalesce(F.array_min(F.transform(F.filter("rows", differs), lambda r: r["turn"])),
-                                                F.expr("9223372036854775807")))
+        F.struct(safe(F.coalesce("role", F.lit("user"))).alias("role"), safe(F.coalesce("text", F.lit(""))).alias("text")).alias("said"))
+    said = cleaned.groupBy("pair_id", "side", "turn").agg(F.min("said").alias("said"))
+    # Nulls, the other side's turns, are not collected.
+    in_order = lambda side: F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("turn", "said"))))
+    sides = said.groupBy("pair_id").agg(*(F.transform(in_order(side), lambda t: t["said"]).alias(side) for side in ("chosen", "rejected")))
+    differs = F.array_position(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), False)
+    split = sides.withColumn("common", F.when(differs > 0, differs - 1).otherwise(F.size("chosen")).cast("int"))
 
     def rendered(side: str, common: bool) -> Column:
-        here = lambda row: (row["turn"] < F.col("first") if common else row["turn"] >= F.col("first")) & row[side].isNotNull()
-        return F.transform(F.filter("rows", here), lambda row: F.struct(
-            row[side]["role"].alias("role"), F.concat(F.lit(start), row[side]["role"], F.lit("\n")).alias("head"),
-            F.concat(row[side]["text"], F.lit(end)).alias("body")))
+        here = lambda turn, place: place < F.col("common") if common else place >= F.col("common")
+        return F.transform(F.filter(side, here), lambda said: F.struct(
+            said["role"].alias("role"), F.concat(F.lit(start), said["role"], F.lit("\n")).alias("head"),
+            F.concat(said["text"], F.lit(end)).alias("body")))
 
     prompt = rendered("chosen", True)
     return split.select(

@@ -2,8 +2,8 @@
 
 Each rule is a regular expression.  Its parse tree gives a Boolean query of
 three-letter strings that any match must contain.  The texts of a batch
-form an index segment: a posting list per trigram that the rules ask for.
-Combining the postings leaves the candidate texts, and only those run the
+form an index segment: one pass over their bytes gives a posting list for
+each trigram that the rules ask for.  Combining the postings leaves the candidate texts, and only those run the
 expression.  A rule without a mandatory trigram scans every text.
 """
 
@@ -41,11 +41,20 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key from its first to its last line, whatever stands between, such as the headers of an encrypted key or
+# line ends written as \n.  Of one without a last line, what looks like headers and key.
+KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = (rf"-----BEGIN {KEY_NAME}(?:(?:(?!-----BEGIN)[\s\S]){{0,20000}}?-----END {KEY_NAME}"
+               r"|(?:\s|\\[nr]|[A-Z][A-Za-z-]+: [^\n\\]*|[A-Za-z0-9+/=]{16,})*)")
 # Published formats of well-known credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{36,}|glpat-[A-Za-z0-9_-]{20,}"),
+    SecretRule("package_host", r"npm_[A-Za-z0-9]{36}|pypi-[A-Za-z0-9_-]{50,}"),
+    SecretRule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("payment", r"[sr]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("mail_service", r"SG\.[A-Za-z0-9_-]{22}\.[A-Za-z0-9_-]{43}"),
     SecretRule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
 )
@@ -67,8 +76,8 @@ def _one_of(queries: list[Query]) -> Query:
 
 
 def _contains(strings: set[str]) -> Query:
-    """The text holds one of `strings`."""
-    return _one_of([_all_of([s[k:k + 3].lower() for k in range(len(s) - 2)]) for s in sorted(strings)])
+    """The text holds one of `strings`.  Trigrams beyond ASCII aren't indexed."""
+    return _one_of([_all_of([t.lower() for t in (s[k:k + 3] for k in range(len(s) - 2)) if t.isascii()]) for s in sorted(strings)])
 
 
 def _query(tree) -> tuple[set[str] | None, Query]:
@@ -110,20 +119,39 @@ def trigram_query(pattern: str) -> Query:
     return query if strings is None else _contains(strings)
 
 
-class _Segment:
-    """Posting lists (as masks) of the texts of one batch, made on demand."""
+def _trigrams(query: Query) -> set[str]:
+    return {query} if isinstance(query, str) else set().union(*map(_trigrams, query[1]))
+
 
-    def __init__(self, texts: pa.Array):
-        self.lower = pc.ascii_lower(texts)
-        self.postings: dict[str, np.ndarray] = {}
+class _Segment:
+    """The inverted index of one batch: the texts that hold each wanted trigram."""
+
+    def __init__(self, texts: pa.Array, trigrams: list[str]):
+        self.size = len(texts)
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        begin = int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[begin:begin + bounds[-1]]
+        code = np.where((raw >= 65) & (raw <= 90), raw + 32, raw).astype(np.uint32)
+        code = code[:-2] << 16 | code[1:-1] << 8 | code[2:]
+        wanted = np.zeros(1 << 24, np.uint16)
+        for number, trigram in enumerate(trigrams, 1):
+            wanted[int.from_bytes(trigram.encode("ascii"))] = number
+        numbers = wanted[code]
+        at = np.flatnonzero(numbers)
+        text = np.searchsorted(bounds, at, side="right") - 1
+        inside = at + 3 <= bounds[text + 1]
+        pairs = np.unique(numbers[at[inside]].astype(np.int64) * self.size + text[inside])
+        ends = np.searchsorted(pairs, self.size * np.arange(1, len(trigrams) + 2))
+        self.postings = {t: pairs[a:b] % self.size for t, a, b in zip(trigrams, ends[:-1], ends[1:], strict=True)}
 
     def select(self, query: Query) -> np.ndarray:
+        """Which texts fulfil `query`."""
         if isinstance(query, str):
-            if query not in self.postings:
-                self.postings[query] = pc.match_substring(self.lower, query).to_numpy(zero_copy_only=False)
-            return self.postings[query]
+            found = np.zeros(self.size, bool)
+            found[self.postings[query]] = True
+            return found
         how, parts = query
-        found = np.full(len(self.lower), how == "and")
+        found = np.full(self.size, how == "and")
         for part in parts:
             found = found & self.select(part) if how == "and" else found | self.select(part)
         return found
@@ -137,9 +165,10 @@ def _scan(texts: pa.Array, rules: tuple[SecretRule, ...]) -> pa.Array:
     # re.ASCII keeps look-alikes such as the Kelvin sign out of case folding.
     compiled = [(r, trigram_query(r.pattern), re.compile(r.pattern, re.ASCII | (re.IGNORECASE if r.any_case else 0)))
                 for r in rules]
+    trigrams = sorted(set().union(*(_trigrams(query) for _, query, _ in compiled)))
     spans: list[list[tuple]] = []
     for _, part in text_slices(texts, 1 << 24):
-        segment = _Segment(part)
+        segment = _Segment(part, trigrams)
         found: dict[int, list[tuple]] = {}
         for rank, (rule, query, expression) in enumerate(compiled):
             for row in np.flatnonzero(segment.select(query)).tolist():
