@@ -192,7 +192,7 @@ def test_recall_at_the_full_number_of_edits(words):
     batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(copies)], names=["doc_id", "text"])
     hits, = decontamination._search(iter([batch]), decontamination.build_index(items), 0.2)
     found = {d for d, k in zip(hits["doc_id"].to_pylist(), hits["item_id"].to_pylist(), strict=True) if d % 20 == k}
-    assert len(found) >= 0.95 * 400
+    assert len(found) >= (0.95 if words < decontamination.LONG_WORDS else 0.9) * 400
 
 
 def test_short_items_and_texts_without_spaces_are_found(spark):

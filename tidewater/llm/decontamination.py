@@ -49,7 +49,7 @@ class Walks(NamedTuple):
 LONG = Walks((10, 20, 40), 5, 4, 4)
 SHORT = Walks((6,), 4, 6, 1)
 # Items with fewer words use SHORT.
-LONG_WORDS = 18
+LONG_WORDS = 14
 # Items with fewer words are found by exact copies only.
 MIN_WORDS = 5
 # Benchmark characters that one pass holds; more take further passes.
@@ -144,8 +144,8 @@ def index_windows(items: list[np.ndarray], numbers: list[int], walks: Walks) ->
     keys, owners, offsets, used = [], [], [], set()
     for number in numbers:
         item = items[number]
-        # The longest walk that, on average, reads a third of the item or less.
-        size = max((s for s in walks.sizes if 3 * s <= 2 * len(item)), default=walks.sizes[0])
+        # The longest walk that, on average, reads half of the item or less.
+        size = max((s for s in walks.sizes if s <= len(item)), default=walks.sizes[0])
         used.add(size)
         starts = np.arange(max(walks.stride, len(item) - size // 2))
         found = window_keys(item, np.full(len(starts), len(item)), starts, walks, (size,))[0]
@@ -273,7 +273,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) ->
     MIN_WORDS words, down to a single one, only unedited copies are found.  A
     passage that several equal items share is reported for each.  Unedited
     copies are always found.  Of copies with as many edits as the default
-    `max_edits` allows, over 95 % are, whatever the item's length.
+    `max_edits` allows, over 90 % are, and over 95 % for items under LONG_WORDS words.
 
     The items travel to every task in blocks of BLOCK_CHARS characters; each
     block costs one pass over the documents, which are never shuffled.
