@@ -251,7 +251,7 @@ def test_packing_round_trip(spark, data_root):
         for offset, length in sorted(parts):
             assert offset == at
             at += length
-        assert at <= 1024
+        assert at <= 1024 and at & (at - 1) == 0
 
 
 def test_tokens_of_long_white_space_and_special_strings():
@@ -266,19 +266,27 @@ def test_tokens_of_long_white_space_and_special_strings():
         assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_first_fit_decreasing_equals_a_plain_scan():
+@pytest.mark.parametrize(("least", "most", "length"), [(1, 250, 100), (520, 900, 1024), (1, 3, 1024), (1024, 1024, 1024), (1, 3000, 1024)])
+def test_first_fit_decreasing_equals_a_plain_scan(least, most, length):
     rng = random.Random(6)
-    lengths = [rng.randint(1, 250) for _ in range(300)]
-    pieces, used = packing.pack_lengths(lengths, 100)
-    free, want = [], []
-    for size, doc in sorted((-(n % 100), d) for d, n in enumerate(lengths) if n % 100):
-        k = next((k for k, room in enumerate(free) if room >= -size), len(free))
-        free += [100] * (k == len(free))
-        want.append((doc, k, 100 - free[k]))
-        free[k] += size
-    whole = sum(n // 100 for n in lengths)
-    assert [(d, s - whole, o) for d, _, n, s, o in pieces if n < 100] == want
-    assert used == whole + len(free)
+    lengths = [rng.randint(least, most) for _ in range(300)]
+    pieces, used = packing.pack_lengths(lengths, length)
+    whole = sum(n // length for n in lengths)
+    room = packing.sequence_lengths(sum(n % length for n in lengths), length)
+    free, want = list(room), []
+    rest = [(-(n % length), d, n - n % length) for d, n in enumerate(lengths) if n % length]
+    while rest:
+        size, doc, start = piece = min(rest)
+        rest.remove(piece)
+        placed = min(-size, max(free))
+        k = next(k for k, left in enumerate(free) if left >= placed)
+        want.append((doc, start, placed, whole + k, room[k] - free[k]))
+        free[k] -= placed
+        rest += [(size + placed, doc, start + placed)] * (placed < -size)
+    assert pieces[whole:] == want and used == whole + len(room)
+    # Nothing is left to pad, and each cut fills a sequence.
+    assert not any(free) and all(n == length or n & (n - 1) == 0 for n in room)
+    assert len(want) <= len(lengths) + len(room)
 
 
 # The credentials below are made up for the test.
@@ -321,13 +329,13 @@ def test_surrogates(spark):
     name, surname = re.match(r"Mr (\w+) (\w+), [a-z]\.[a-z]{5}@example\.org, \+\d \(\d{3}\) \d{3}-\d{4}\.$", got[1].text).groups()
     card = re.match(rf"Mr {surname} and Mrs {surname.upper()}; (\d{{4}} \d{{4}} \d{{4}} \d{{4}}) (\d{{16}})$", got[2].text)
     assert name.endswith("n") and card[1].replace(" ", "") == card[2]
-    assert re.match(r"Госпожа [А-Я][а-я]+на [А-Я][а-я]+ 10\.\d+\.\d+\.\d+$", got[3].text)
+    assert re.match(r"Госпожа [А-Я][а-я]+на [А-Я][а-я]+ 2[45]\d\.\d+\.\d+\.\d+$", got[3].text)
     assert got[4].text == rows[3][1] and got[4].n_replaced == 0
 
 
 # The addresses and numbers below are made up for the test.
 def test_surrogates_in_text_without_spaces(spark):
-    mail, ip = r"[a-z.]+@example\.org", r"10\.\d+\.\d+\.\d+"
+    mail, ip = r"[a-z.]+@example\.org", r"2[45]\d\.\d+\.\d+\.\d+"
     cases = [("请联系john@mail.test谢谢", f"请联系{mail}谢谢"), ("服务器192.168.1.77已停止", f"服务器{ip}已停止"), ("サーバーjohn@mail.testへ", f"サーバー{mail}へ"),
              ("Write to josé.diaz@mail.test!", f"Write to {mail}!"), ("Почта иван@mail.test", f"Почта {mail}"),
              ("写信 张三@mail.test。", f"写信 {mail}。"), ("电话555-7713。", r"电话\d{3}-\d{4}。"), ("卡4111111111111111号", r"卡\d{16}号"),
@@ -340,6 +348,42 @@ def test_surrogates_in_text_without_spaces(spark):
     assert [got[len(cases) + k].text for k in range(len(plain))] == plain
 
 
+# The people and numbers below are made up for the test.
+def test_surrogates_keep_one_name_per_person(spark):
+    rows = ["Dr Jane Smith|Ms Jane Smith|Jane Smith", "Mr. J. Smith|Smith's", "Mr Smith's house|Mr Smith", "Mr Korvin Holt|Dr Korvin Holt",
+            "Ms Γεωργία Παππά", "John Smith met MARY"]
+    docs = spark.createDataFrame([(k, text, 1, 2, 3) for k, text in enumerate(rows)], "doc_id long, text string, found int, row int, draws int")
+    got = {r.doc_id: r for r in surrogates.replace_private(docs, "k").collect()}
+    doctor, ms, plain = (name.split() for name in got[0].text.split("|"))
+    assert doctor[1:] == ms[1:] == plain and plain[0].endswith("na") and plain[1] != "Smith"
+    assert got[1].text == f"Mr. J. {plain[1]}|Smith's" and got[2].text == f"Mr {plain[1]}'s house|Mr {plain[1]}"
+    known, neutral = (name.split() for name in got[3].text.split("|"))
+    assert known[1:] == neutral[1:] and known[1].endswith("n")
+    assert re.fullmatch("Ms [Α-Ω][α-ω]+να [Α-Ω][α-ω]+", got[4].text)
+    assert re.fullmatch(f"[A-Z][a-z]+n {plain[1]} met MARY", got[5].text)
+    assert (got[0].found, got[0].row, got[0].draws) == (1, 2, 3)
+
+
+# The numbers below are made up for the test, or published examples.
+def test_surrogates_leave_ordinary_numbers_alone(spark):
+    plain = ["It weighs 359.9876 g", "rows 100-2000", "version 1.2.3.4", "release 10.120.3.4", "see 4.3.2.1", "AB12 THIS WORD GOES HERE NOW",
+             "1234 5678 9012 3456", "GB82 WEST 1234 5698 7654 33", "100 200 3000", "Browser/120.0.0.0", "1.2.3.4.555", "+5 100 200"]
+    private = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000 2024", "4111-1111-1111-1111", "3782 822463 10005", "+44 20 7946 0958",
+               "(017) 555-7713", "017-555-7713", "call 555-7713", "server 1.2.3.4", "from 10.0.0.255"]
+    docs = spark.createDataFrame(list(enumerate(plain + private)), "doc_id long, text string")
+    got = [r for r in surrogates.replace_private(docs, "k").orderBy("doc_id").collect()]
+    assert [r.text for r in got[:len(plain)]] == plain and {r.n_replaced for r in got[:len(plain)]} == {0}
+    assert {r.n_replaced for r in got[len(plain):]} == {1}
+    number = lambda text: int("".join(str(int(c, 36)) for c in text))
+    for row, old in zip(got[len(plain):], private, strict=True):
+        assert row.text != old and (re.sub("[0-9A-Z]", "x", row.text) == re.sub("[0-9A-Z]", "x", old) or "." in old)
+    for account in (got[len(plain)].text.replace(" ", ""), got[len(plain) + 1].text.split()[0]):
+        assert number(account[4:] + account[:4]) % 97 == 1
+    for row in got[len(plain) + 2:len(plain) + 4]:
+        digits = [int(c) for c in reversed(row.text) if c.isdigit()]
+        assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(k, f"Call 55{k % 10}-{k:04d} or a{chr(97 + k % 26)}@mail{k}.test") for k in range(4000)]
     got = surrogates.replace_private(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()

@@ -3,13 +3,19 @@
 Documents are dealt out in random groups, and each group is packed on its
 own.  A document longer than a sequence fills whole sequences first.  What
 remains is placed longest first, each piece into the first sequence with
-room (first-fit decreasing).  A tournament tree over the free space of all
-open sequences finds that sequence in logarithmic time.
+room (first-fit decreasing).  A piece that fits nowhere is cut: it fills the
+sequence with the most room, and its rest is placed like any other piece.  A
+tournament tree over the free space of all sequences finds both in logarithmic
+time.
+
+A group gets as many whole sequences as its tokens fill, and for what is left
+shorter ones, each a power of two long.  So no sequence needs padding.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -70,30 +76,38 @@ class Encoder:
 
 
 class FirstFit:
-    """Sequences in the order they were opened, under a tournament tree that
-    holds the largest free space of each subtree."""
-
-    def __init__(self, most: int, length: int):
-        self.length = length
-        self.leaves = 1 << max(0, most - 1).bit_length()
-        self.free = [length] * (2 * self.leaves)
-        self.opened = 0
-
-    def place(self, size: int) -> tuple[int, int]:
-        """Put `size` into the first sequence with room: its number and offset."""
+    """Sequences of given lengths under a tournament tree that holds the
+    largest free space of each subtree."""
+
+    def __init__(self, lengths: list[int]):
+        self.lengths = lengths
+        self.leaves = 1 << max(0, len(lengths) - 1).bit_length()
+        self.free = [0] * self.leaves + lengths + [0] * (self.leaves - len(lengths))
+        for at in range(self.leaves - 1, 0, -1):
+            self.free[at] = max(self.free[2 * at], self.free[2 * at + 1])
+
+    def place(self, size: int) -> tuple[int, int, int]:
+        """Put `size` into the first sequence with room, or as much of it as
+        fits into the one with the most room: sequence, offset and size."""
         free, at = self.free, 1
+        size = min(size, free[1])
         while at < self.leaves:
             at *= 2
             if free[at] < size:
                 at += 1
-        offset = self.length - free[at]
-        free[at] -= size
         found = at - self.leaves
-        self.opened = max(self.opened, found + 1)
+        offset = self.lengths[found] - free[at]
+        free[at] -= size
         while at > 1:
             at //= 2
             free[at] = max(free[2 * at], free[2 * at + 1])
-        return found, offset
+        return found, offset, size
+
+
+def sequence_lengths(tokens: int, length: int) -> list[int]:
+    """Lengths of the sequences that `tokens` fill: whole ones, then powers of two."""
+    whole, left = divmod(tokens, length)
+    return [length] * whole + [1 << k for k in reversed(range(left.bit_length())) if left >> k & 1]
 
 
 def pack_lengths(lengths: list[int], length: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
@@ -106,11 +120,15 @@ def pack_lengths(lengths: list[int], length: int) -> tuple[list[tuple[int, int,
         used += whole
         if size % length:
             rest.append((-(size % length), doc, whole * length))
-    tree = FirstFit(len(rest), length)
-    for size, doc, start in sorted(rest):
-        sequence, offset = tree.place(-size)
-        pieces.append((doc, start, -size, used + sequence, offset))
-    return pieces, used + tree.opened
+    tree = FirstFit(sequence_lengths(-sum(size for size, _, _ in rest), length))
+    heapq.heapify(rest)
+    while rest:
+        size, doc, start = heapq.heappop(rest)
+        sequence, offset, placed = tree.place(-size)
+        pieces.append((doc, start, placed, used + sequence, offset))
+        if placed < -size:
+            heapq.heappush(rest, (size + placed, doc, start + placed))
+    return pieces, used + len(tree.lengths)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int, group_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -161,7 +179,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (position in the
     sequence).  Every document ends with token 0.  The pieces of a sequence
-    leave no gap; padding follows the last one.
+    leave no gap, and it is `length` tokens long or a power of two.
 
     Defined cases: a null or empty text is the end token alone.  Repeated
     rows are packed as often as they occur.  Strings that look like special
@@ -169,8 +187,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
 
     A spread over all partitions deals the documents out, so a group mixes
     all sources and a hot one can't fill a task.  A group ends at
-    `group_tokens`; the last, part-filled sequence of each is the only
-    padding that larger groups would save.
+    `group_tokens`; larger groups have fewer short sequences.
     """
     spark = docs.sparkSession
     ship_package(spark)
