@@ -234,6 +234,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([(r.score >= 0.7) == (r.label == 1) for r in got]) > 0.98
 
 
+def test_licence_notices_with_inserted_words_and_of_many_kinds(spark):
+    first = lambda label: license_scan.TEMPLATES[label] if isinstance(license_scan.TEMPLATES[label], str) else license_scan.TEMPLATES[label][0]
+    mit = first("mit").replace("to deal in", "to the best of our knowledge to deal in")
+    cases = [(label, f"Some words before. {text} and some words after.") for label, texts in license_scan.TEMPLATES.items()
+             for text in ((texts,) if isinstance(texts, str) else texts)]
+    cases += [("mit", mit), ("mit", f"{mit} {mit}"), ("", "This work is licensed to nobody under any terms of the kind"), ("", first("mit")[:150])]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = license_scan.find_licenses(docs, phrases={"no such phrase": "none"}).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [label for label, _ in cases]
+    assert all((r.score >= 0.8) == bool(label) for r, (label, _) in zip(got, cases, strict=True))
+
+
 def test_packing_round_trip(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     pieces = packing.pack_documents(docs, group_tokens=20_000).collect()

@@ -3,8 +3,8 @@
 Every run of K words in a document is joined, by hash, to the places where
 the licence templates have the same run.  Matches of one copied passage
 share an offset between document and template: a diagonal.  Votes are
-counted per diagonal, neighbouring diagonals are merged (a word added or
-lost moves the offset), and each span is verified word by word: the runs that
+counted per diagonal, neighbouring diagonals are merged (words added or
+lost move the offset), and each span is verified word by word: the runs that
 match say which words of the template it has.
 """
 
@@ -17,15 +17,20 @@ from pyspark.sql.window import Window
 from tidewater.sources.tables import read_table
 
 K = 4
-# Offsets that lie this close belong to one span.
+# Offsets that lie this close belong to one span.  Spans are also formed with offsets up to a share of the template's
+# length apart, for passages with several words inserted; the better span counts.
 GAP = 3
-MAX_TEMPLATE_WORDS = 500_000
+GAP_SHARE = 0.2
+# Templates of more words are joined by shuffle.
+MAX_BROADCAST_WORDS = 500_000
 
 # Phrases that name a licence, by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Standard notices, as their authors ask to reproduce them.
-TEMPLATES = {
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -33,18 +38,31 @@ TEMPLATES = {
            "following conditions:",
     "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
               "compliance with the License. You may obtain a copy of the License at",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-           "option) any later version.",
+    "gpl": _GNU.format("program", "", 3),
+    "agpl": _GNU.format("program", "Affero ", 3),
+    "lgpl": (_GNU.format("library", "Lesser ", "2.1"), _GNU.format("program", "Lesser ", 3)),
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+           "distributed with this file, You can obtain one at",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+           "which is available at",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
            "that the following conditions are met:",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "cc-by": "Licensed under CC BY 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-nd": "Licensed under CC BY-ND 4.0",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+            "liable for any damages arising from the use of this software.",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+                 "use, compile, sell, or distribute this software, either in source code form or as a compiled binary",
+    "cc0": "waived all copyright and related or neighboring rights to",
 }
+# Terms that a Creative Commons licence adds to attribution.
+CREATIVE_COMMONS = {"": "", "-sa": "-ShareAlike", "-nc": "-NonCommercial", "-nd": "-NoDerivatives",
+                    "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}
+TEMPLATES |= {f"cc-by{short}": (f"Licensed under CC BY{short.upper()} 4.0",
+                                f"licensed under a Creative Commons Attribution{terms} 4.0 International License",
+                                f"licensed under the Creative Commons Attribution{terms} 4.0 International License")
+              for short, terms in CREATIVE_COMMONS.items()}
 
 BASE_SQL = r"""
 WITH d AS (SELECT doc_id, regexp_extract_all(
@@ -96,46 +114,55 @@ def _phrase_places(column: str, phrases: dict[str, str]) -> Column:
                   F.filter(places, lambda p: p["label"].isNotNull()))
 
 
-def template_runs(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """(label, size, at, run) of every run of K words of the templates; size
-    is the template's number of words."""
-    table = spark.createDataFrame(list(templates.items()), "label string, text string").withColumn("body", words(F.col("text")))
-    return table.select("label", F.size("body").alias("size"), F.posexplode(_runs("body")).alias("at", "run"))
+def template_runs(spark: SparkSession, templates: dict[str, str | tuple[str, ...]]) -> DataFrame:
+    """(template, label, size, at, run) of every run of K words of the
+    templates; size is the template's number of words."""
+    texts = [(label, text) for label, some in templates.items() for text in ((some,) if isinstance(some, str) else some)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "template int, label string, text string")
+    runs = table.withColumn("body", words(F.col("text"))).select(
+        "template", "label", F.size("body").alias("size"), F.posexplode(_runs("body")).alias("at", "run"))
+    return F.broadcast(runs) if sum(len(text.split()) for _, text in texts) <= MAX_BROADCAST_WORDS else runs
 
 
-def find_passages(docs: DataFrame, templates: dict[str, str], min_similarity: float = 0.8) -> DataFrame:
+def find_passages(docs: DataFrame, templates: dict[str, str | tuple[str, ...]], min_similarity: float = 0.8) -> DataFrame:
     """Passages of `docs` that copy a template.
 
     docs: ``key`` (any type, unique per distinct text) and ``words``.
+    templates: one text or several for each label.
     Returns ``key``, ``label``, ``start`` and ``end`` (words, end exclusive)
     and ``similarity``: the share of words that lie in a matching run, of the
     template or of the passage, whichever is longer.
     Of several templates at one place the most similar counts.  A template
     shorter than K words is never found.
     """
-    if sum(len(text.split()) for text in templates.values()) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"templates of more than {MAX_TEMPLATE_WORDS} words don't fit into every task")
-    runs = template_runs(docs.sparkSession, templates)
     # Only runs that a template has pass the join, so what follows is small.
     votes = (docs.select("key", F.posexplode(_runs("words")).alias("place", "run"))
-             .join(F.broadcast(runs), "run")
-             .groupBy("key", "label", "size", (F.col("place") - F.col("at")).alias("diagonal"))
+             .join(template_runs(docs.sparkSession, templates), "run")
+             .groupBy("key", "template", "label", "size", (F.col("place") - F.col("at")).alias("diagonal"))
              .agg(F.collect_set("at").alias("matched"), F.min("place").alias("start"), F.max("place").alias("end")))
-    order = Window.partitionBy("key", "label").orderBy("diagonal")
-    fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > GAP, F.lit(True)).cast("int")
-    spans = (votes.withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(order))
-             .groupBy("key", "label", "size", "span")
+    gaps = F.array_distinct(F.array(F.lit(GAP), F.greatest(F.lit(GAP), (F.col("size") * GAP_SHARE).cast("int"))))
+    order = Window.partitionBy("key", "template", "gap").orderBy("diagonal")
+    fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.col("gap"), F.lit(True)).cast("int")
+    spans = (votes.withColumn("gap", F.explode(gaps)).withColumn("fresh", fresh).withColumn("span", F.sum("fresh").over(order))
+             .groupBy("key", "template", "label", "size", "gap", "span")
              .agg(F.flatten(F.collect_list("matched")).alias("matched"), F.min("start").alias("start"),
                   (F.max("end") + K).alias("end")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("matched", lambda at: F.sequence(at, at + K - 1)))))
     close = (spans.withColumn("similarity", covered / F.greatest("size", F.col("end") - F.col("start")))
              .where(F.col("similarity") >= min_similarity))
-    best = F.max_by(F.struct("label", "end", "similarity"), F.struct("similarity", "label"))
-    return close.groupBy("key", "start").agg(best.alias("best")).select("key", "start", "best.*")
+    # Similar templates match at one place: passages whose middle halves overlap, of which the best counts.
+    middle = F.struct((F.col("start") + (F.col("end") - F.col("start")) / 4).alias("from"),
+                      (F.col("end") - (F.col("end") - F.col("start")) / 4).alias("to"))
+    order = Window.partitionBy("key").orderBy("middle")
+    before = F.max("middle.to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("middle.from") >= before, F.lit(True)).cast("int")
+    best = F.max_by(F.struct("label", "start", "end", "similarity"), F.struct("similarity", "size", "label"))
+    return (close.withColumn("middle", middle).withColumn("apart", apart).withColumn("spot", F.sum("apart").over(order))
+            .groupBy("key", "spot").agg(best.alias("best")).select("key", "best.*"))
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """Licences that documents name or reproduce.
 
     docs: ``doc_id`` and ``text``; other columns are ignored.  Returns per
