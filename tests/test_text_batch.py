@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
 from tidewater.functions import text as tokens
+from tidewater.operators import parallelism
 from tidewater.plans import text_batch as tb
 
 
@@ -84,3 +85,33 @@ def test_read_lines_names_the_file(spark, tmp_path):
     got = sorted((r.file_path.rsplit("/", 1)[-1], r.line)
                  for r in read_lines(spark, str(tmp_path), with_file=True).collect())
     assert got == [("a.TXT", "x"), ("a.TXT", "y"), ("b.txt", "z")]
+
+
+def test_words_per_file_are_counted_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    """Three times the text gives more tasks, not larger ones."""
+    monkeypatch.setattr(parallelism, "TASK_TEXT_BYTES", 20_000)
+    largest = {}
+    for files in (50, 150):
+        lines = spark.range(files * 40).select(
+            F.col("id").alias("line_id"), F.concat(F.lit("f"), F.col("id") % files).alias("file_path"),
+            F.floor(F.col("id") / files).cast("int").alias("line_no"),
+            F.concat_ws(" ", *(F.concat(F.lit(f"w{i}x"), F.col("id")) for i in range(10))).alias("line"))
+        lines.write.parquet(f"{tmp_path}/{files}/text_lines.parquet")
+        counts = tb.word_count_per_file(spark, f"{tmp_path}/{files}")
+        sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == files * 400
+        largest[files] = max(sizes)
+    assert largest[150] < 1.5 * largest[50]
+
+
+def test_words_of_a_file_in_several_blocks_are_added_up(spark, tmp_path):
+    rows = [(i, "long.txt", n, line) for i, (n, line) in enumerate(
+        [(1, "Tide wind"), (999, "tide"), (1000, "tide sand"), (12000, "wind TIDE"), (12000, "sand wind reef")])]
+    rows += [(9, "short.txt", 1, "reef"), (10, "empty.txt", 1, " ")]
+    spark.createDataFrame(rows, "line_id bigint, file_path string, line_no int, line string").write.parquet(
+        f"{tmp_path}/text_lines.parquet")
+    got = sorted(tuple(r) for r in tb.top_words_per_file(spark, str(tmp_path)).collect())
+    assert got == [("long.txt", 1, "tide", 4), ("long.txt", 2, "wind", 3), ("long.txt", 3, "sand", 2),
+                   ("short.txt", 1, "reef", 1)]
+    profile = {r.file_path: (r.tokens, r.distinct_words) for r in tb.text_file_profile(spark, str(tmp_path)).collect()}
+    assert profile == {"long.txt": (10, 4), "short.txt": (1, 1), "empty.txt": (0, 0)}

@@ -4,6 +4,9 @@ All counting is a native ``explode`` followed by ``groupBy().count()``:
 Spark aggregates partially inside each scan task before the shuffle, so a
 word that makes up a large share of the text is collapsed to one row per
 task and never concentrates in one reducer.
+
+Counts per file have nearly as many rows as the files have different words,
+so `word_count_per_file` also bounds how much text each task counts.
 """
 
 from __future__ import annotations
@@ -13,6 +16,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text as tokens
 from tidewater.operators import ranking
+from tidewater.operators.parallelism import text_partitions
+
+# Neighbouring lines of a file that are counted together before the shuffle.
+BLOCK_LINES = 1000
+# Tasks that share the words of one file at most.  Later steps per file (its
+# first words, its totals) get a few rows from each of them.
+FILE_SLICES = 16
 
 
 def explode_tokens(df: DataFrame, tokens_col: Column, keep: list[str] | None = None,
@@ -30,6 +40,26 @@ def word_count(df: DataFrame, text_col: str = "line", tokenizer=tokens.words,
     return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias(count_name))
 
 
+def word_count_per_file(lines: DataFrame, file_col: str = "file_path", text_col: str = "line",
+                        line_no_col: str = "line_no") -> DataFrame:
+    """(`file_col`, word, count) for every lower-cased word of every file.
+
+    Words are first counted in blocks of neighbouring lines, then the blocks
+    of a file are added up word by word.  Both steps run in as many tasks as
+    the amount of text asks for, so a task's memory does not grow with the
+    number of files, and neither a large file nor a frequent word ends up in
+    one task.
+    """
+    partitions = text_partitions(lines, text_col)
+    blocks = lines.select(file_col, text_col, F.floor(F.col(line_no_col) / BLOCK_LINES).alias("_block"))
+    exploded = explode_tokens(blocks.repartition(partitions, file_col, "_block"), tokens.words(text_col),
+                              keep=[file_col, "_block"])
+    counted = exploded.groupBy(file_col, "_block", "word").agg(F.count(F.lit(1)).alias("count"))
+    sliced = counted.withColumn("_slice", F.pmod(F.hash("word"), F.lit(FILE_SLICES)))
+    return (sliced.repartition(partitions, file_col, "_slice").groupBy(file_col, "_slice", "word")
+            .agg(F.sum("count").alias("count")).drop("_slice"))
+
+
 def search_weights(counts: DataFrame, documents: DataFrame, by: str) -> DataFrame:
     """Add ``files``, how many documents have the word, and ``weight``,
     count * ln((N + 1) / (files + 1)) for N documents.
@@ -69,7 +99,8 @@ def vocabulary(df: DataFrame, text_col: str = "line", tokenizer=tokens.word_toke
     return explode_tokens(df, tokenizer(F.col(text_col)), name=name).distinct()
 
 
-def file_profile(df: DataFrame, file_col: str = "file_path", text_col: str = "line") -> DataFrame:
+def file_profile(df: DataFrame, file_col: str = "file_path", text_col: str = "line",
+                 line_no_col: str = "line_no") -> DataFrame:
     """Per-file quality profile: lines, empty and blank lines, longest line,
     tokens and distinct lower-cased words.
 
@@ -84,7 +115,7 @@ def file_profile(df: DataFrame, file_col: str = "file_path", text_col: str = "li
         F.sum((line == "").cast("long")).alias("empty_lines"),
         F.sum(blank.cast("long")).alias("blank_lines"),
         F.max(F.char_length(line)).cast("int").alias("max_chars"))
-    per_word = word_count(df, text_col, by=[file_col])
+    per_word = word_count_per_file(df, file_col, text_col, line_no_col)
     word_stats = per_word.groupBy(file_col).agg(
         F.sum("count").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"))

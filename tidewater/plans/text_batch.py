@@ -155,7 +155,7 @@ def partition_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """(file_path, word, count) for every word of every file."""
-    return words.word_count(_text(spark, data_dir, "file_path", "line"), by=["file_path"])
+    return words.word_count_per_file(_lines(spark, data_dir, "file_path", "line_no", "line"))
 
 
 def file_search_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file quality profile of the text input."""
-    return words.file_profile(_text(spark, data_dir, "file_path", "line"))
+    return words.file_profile(_text(spark, data_dir, "file_path", "line_no", "line"))
 
 
 def write_counted(df: DataFrame, path: str, text_col: str = "line") -> int:
