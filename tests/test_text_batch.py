@@ -5,6 +5,8 @@ Lines built here are made up for the tests.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_views
@@ -115,3 +117,15 @@ def test_words_of_a_file_in_several_blocks_are_added_up(spark, tmp_path):
                    ("short.txt", 1, "reef", 1)]
     profile = {r.file_path: (r.tokens, r.distinct_words) for r in tb.text_file_profile(spark, str(tmp_path)).collect()}
     assert profile == {"long.txt": (10, 4), "short.txt": (1, 1), "empty.txt": (0, 0)}
+
+
+def test_search_weights_cut_and_count_the_text_once(spark, tmp_path):
+    rows = [("f", 1, "a b A"), ("f", 1, "a b A"), ("f", 2500, "b"), ("g", 1, None), ("g", 2, "b"), ("h", 1, "")]
+    spark.createDataFrame(rows, "file_path string, line_no int, line string").write.parquet(str(tmp_path / "text_lines.parquet"))
+    weights = tb.file_search_weights(spark, str(tmp_path))
+    got = {(r.file_path, r.word): (r["count"], r.files, round(r.weight, 9)) for r in weights.collect()}
+    once, twice = round(4 * math.log(4 / 2), 9), math.log(4 / 3)
+    assert got == {("f", "a"): (4, 1, once), ("f", "b"): (3, 2, round(3 * twice, 9)), ("g", "b"): (1, 2, round(twice, 9))}
+    plan = weights._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan
+    assert plan.count("Generate explode") == 1, plan

Search weights: count the words of each file once, not twice

Symptom: file_search_weights shuffled about six times the bytes it read, and cut and counted all text twice.
Evidence: the totals per word didn't read the count column, so their shuffle of (file, word) rows differed from the one feeding the join, and Spark ran both (81 MB and 20 s of task time for the second).
Fix: the totals per word read the same columns as the rows they are joined to, so Spark reuses one shuffle for both sides.
Effect: at 1 GB of input CPU 810 -> 738 s, shuffle 3.28 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 506 -> 506 MB; at 6 GB of input CPU 4560 -> 3157 s, shuffle 19.55 -> 15.31 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 1 GB of input CPU 976 -> 753 s, shuffle 3.28 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 506 -> 506 MB.

@@ -67,10 +67,11 @@ def search_weights(counts: DataFrame, documents: DataFrame, by: str) -> DataFram
     counts: one row per (`by`, word) with ``count``; documents: one row per
     document, those without words included.  The word totals are joined
     back, not taken from a window, so a word that every document has can be
-    split over tasks.
+    split over tasks.  They are taken from the same columns as the rows they
+    are joined to: Spark then counts and shuffles the words once for both.
     """
     total = documents.agg(F.count(F.lit(1))).scalar()
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    files = counts.groupBy("word").agg(F.count("count").alias("files"))
     weight = F.col("count") * F.log((total + 1) / (F.col("files") + 1))
     return counts.join(files, "word").select(by, "word", "count", "files", weight.alias("weight"))
 
