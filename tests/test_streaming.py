@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import socket_tokens
 from tidewater.operators import event_time
 from tidewater.operators.running import prior_max
 from tidewater.plans import rules
@@ -503,3 +504,20 @@ def test_list_push_replayed_batch_replaces_its_records(spark, tmp_path):
     kv_list.push_lists(spark.createDataFrame([("l", "c", 3)], schema), 1, "k", "line", ["seq"], factory)
     got = sorted((r.position, r.value) for r in kv_list.list_contents(spark, folder).collect())
     assert got == [(0, "c"), (1, "b"), (2, "a")]
+
+
+@pytest.mark.parametrize("size, slide", [("2 seconds", "1 second"), ("1 minute", "20 seconds"), ("2 days", "1 day")])
+def test_a_batch_shuffles_window_starts_only(spark, size, slide):
+    lines = spark.createDataFrame([
+        (1, at_ms(-1), "a b a"), (2, at_ms(0), "a"), (2, at_ms(0), "a"), (3, at_ms(1000), ""), (4, at_ms(2500), " b"),
+        (5, at_ms(3000), None), (6, None, "a")], LINES_SCHEMA)
+    tokens = lines.select("arrived_at", F.explode(socket_tokens("line")).alias("word"))
+    direct = tokens.groupBy(F.window("arrived_at", size, slide).alias("w"), "word").count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        counts = sliding_word_counts(lines, size=size, slide=slide)
+        assert same(counts, direct.select("w.start", "w.end", "word", "count"))
+        assert "hashpartitioning(window#" not in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

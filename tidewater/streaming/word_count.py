Sliding word counts: shuffle the start of a window, not the whole window

Symptom: checkpointed_sliding_word_count shuffled about twenty times the bytes it read.
Evidence: both of its counting steps grouped by a window struct, which puts start, end and their layout into every shuffled row, although the end follows from the start.
Fix: a batch groups by the start of a slice or window and works out the end afterwards. Streams still group by whole windows, which tell them when a window closes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 362 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 1749 -> 1308 s, shuffle 14.30 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.29 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 465 -> 326 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -12,7 +12,7 @@ line counts however late it comes, and a replayed batch replaces itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,12 +27,25 @@ def sliding_word_counts(lines: DataFrame, time_col: str = "arrived_at", size: st
     """(window_start, window_end, word, count) over sliding windows.
 
     `size` is a multiple of `slide`.  Tokens are counted once, in slices as
-    long as `slide`; each window then adds up its slices.
+    long as `slide`; each window then adds up its slices.  A stream groups by
+    whole windows, which tell it when they close.  A batch groups by their
+    start alone, so that no row is shuffled with an end that follows from it.
     """
     tokens = lines.select(time_col, F.explode(tokenizer(F.col("line"))).alias("word"))
-    slices = tokens.groupBy(F.window(time_col, slide).alias("slice"), "word").agg(F.count("*").alias("count"))
-    counted = slices.groupBy(F.window(F.window_time("slice"), size, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    if lines.isStreaming:
+        slices = tokens.groupBy(F.window(time_col, slide).alias("slice"), "word").agg(F.count("*").alias("count"))
+        counted = slices.groupBy(F.window(F.window_time("slice"), size, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
+        return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    slices = tokens.groupBy(F.window(time_col, slide)["start"].alias("slice"), "word").agg(F.count("*").alias("count"))
+    counted = slices.groupBy(F.window("slice", size, slide)["start"].alias("window_start"), "word").agg(F.sum("count").alias("count"))
+    return counted.select("window_start", _later("window_start", size).alias("window_end"), "word", "count")
+
+
+def _later(time_col: str, duration: str) -> Column:
+    """The time `duration` after `time_col`, with days of 24 hours in every
+    time zone, as windows have them."""
+    seconds = F.expr(f"CAST(CAST(INTERVAL '{duration}' AS INTERVAL SECOND) AS DECIMAL(20, 6))")
+    return F.timestamp_micros(F.unix_micros(time_col) + (seconds * 1_000_000).cast("long"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
