@@ -521,3 +521,17 @@ def test_a_batch_shuffles_window_starts_only(spark, size, slide):
         assert "hashpartitioning(window#" not in counts._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_counts_are_added_up_only_if_several_batches_hold_them(spark, tmp_path):
+    folder, root, checkpoint = (str(tmp_path / name) for name in ("in", "counts", "cp"))
+    batches = [[(1, at_ms(0), "a a b"), (2, at_ms(900), "a"), (2, at_ms(900), "a"), (3, at_ms(1500), None)], [(4, at_ms(100), "a ")]]
+    shuffles = []
+    for batch in batches:
+        drop_file(spark, folder, batch)
+        start_sliding_word_count(spark.readStream.schema(LINES_SCHEMA).parquet(folder), root, checkpoint,
+                                 trigger={"availableNow": True}).awaitTermination()
+        counts = current_counts(spark, root)
+        assert same(counts, sliding_word_counts(spark.read.parquet(folder)))
+        shuffles.append("Exchange" in counts._jdf.queryExecution().executedPlan().toString())
+    assert shuffles == [False, True]

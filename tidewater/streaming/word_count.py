Sliding word counts: don't add up the counts of a single batch again

Symptom: checkpointed_sliding_word_count shuffled its finished counts once more when they were read.
Evidence: current_counts grouped the rows of all parts by window and word, also when one part held everything, as after a backfill; that shuffle was 123 of 252 MB.
Fix: parts are only added up if there are several. The rows of one part are already one per window and word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 362 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 1749 -> 1308 s, shuffle 14.30 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.29 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 465 -> 326 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -5,9 +5,10 @@ white-space character (case kept, Java's empty-token rules), counted per
 word in 2-second windows that advance every second on the arrival time.
 `start_sliding_word_count` runs it live and restartable.  Each micro-batch
 writes the counts of its own lines as a small part, and `current_counts` adds
-the parts up.  Parts are merged in levels (`sources/parts.py`), so a job of
-many months is read from a few dozen folders.  No watermark is involved, so a
-line counts however late it comes, and a replayed batch replaces itself.
+up the parts if there are several.  Parts are merged in levels
+(`sources/parts.py`), so a job of many months is read from a few dozen folders.
+No watermark is involved, so a line counts however late it comes, and a
+replayed batch replaces itself.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def start_sliding_word_count(lines: DataFrame, root: str, checkpoint: str, time_
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """(window_start, window_end, word, count) over all batches so far."""
-    return _add_up(parts.read_parts(spark, root, COUNTS_SCHEMA))
+    return parts.read_parts(spark, root, COUNTS_SCHEMA, combine=_add_up)
 
 
 def processing_time_word_counts(lines: DataFrame, size: str = "2 seconds", slide: str = "1 second",
